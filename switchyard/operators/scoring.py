@@ -61,7 +61,8 @@ def health_grade(score: Column) -> Column:
     return F.when(score > 80, "excellent").when(score > 60, "good").otherwise("poor")
 
 
-def live_health_score(signals: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def live_health_score(signals: DataFrame, keys: Sequence[str], order: Sequence[str],
+                      identity: Sequence[str] = ("seq", "variable")) -> DataFrame:
     """Fold each key's signals, in ``order``, into a live score and worst level.
 
     The first raise sets ``worst = level`` and ``score = 100 - penalty(level)``; rows before
@@ -79,7 +80,10 @@ def live_health_score(signals: DataFrame, keys: Sequence[str], order: Sequence[s
     """
     from switchyard.operators.ordered import running
 
+    from switchyard.operators.ordered import drop_copies
+
     rows = signals.where(F.col("level").isNotNull() & F.col("value").isNotNull())
+    rows = drop_copies(rows, keys, order, identity)
     ordering = F.struct(*order)
     raised = F.col("value") == 1
     first_raise = F.when(raised, F.struct(ordering.alias("o0"), F.col("level").alias("l0")))
