@@ -49,6 +49,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _canon(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if v is None:
         return (0, "")
     if isinstance(v, bool):
