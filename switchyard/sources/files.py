@@ -38,7 +38,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
 
 def read_text_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every text file below ``root``, at any depth, with its file path."""
-    return (spark.read.option("recursiveFileLookup", "true").text(root)
+    return (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
             .select(F.col("value").alias("line"), F.input_file_name().alias("path")))
 
 
