@@ -45,21 +45,25 @@ def parse_envelopes(raw: DataFrame, payload: str = "payload") -> DataFrame:
     text = _trimmed(F.col(payload))
     obj = F.when(text.startswith("{") & text.endswith("}"),
                  F.from_json(text, "map<string,string>"))
-    params_text = _field(obj, "iedparam")
-    elements = F.from_json(params_text, "array<map<string,string>>")
-    params = F.transform(elements, lambda p: F.struct(
-        _field(p, "variablename").alias("variable"), _field(p, "value").alias("value")))
-    col_time = _field(obj, "coltime")
-    event_time = F.when(col_time.rlike(_TIME_SHAPE),
-                        F.try_to_timestamp(col_time, F.lit(TIME_FORMAT)))
+    # Each step reads the column made by the step before, so the payload is parsed once.
     out = (raw.withColumn("_obj", obj)
            .withColumn("device_id", _field(F.col("_obj"), "iedname"))
            .withColumn("kind", _field(F.col("_obj"), "cktype"))
-           .withColumn("event_time", event_time)
-           .withColumn("params", params))
+           .withColumn("_time", _field(F.col("_obj"), "coltime"))
+           .withColumn("_params", _field(F.col("_obj"), "iedparam")))
+    elements = F.from_json(F.col("_params"), "array<map<string,string>>")
+    params = F.transform(elements, lambda p: F.struct(
+        _field(p, "variablename").alias("variable"), _field(p, "value").alias("value")))
+    event_time = F.when(F.col("_time").rlike(_TIME_SHAPE),
+                        F.try_to_timestamp(F.col("_time"), F.lit(TIME_FORMAT)))
+    out = out.withColumn("event_time", event_time).withColumn("params", params)
     valid = (F.col("_obj").isNotNull() & (F.length("device_id") > 0)
              & F.col("kind").isNotNull() & F.col("event_time").isNotNull())
-    return out.withColumn("is_valid", F.coalesce(valid, F.lit(False))).drop("_obj")
+    out = out.withColumn("is_valid", F.coalesce(valid, F.lit(False)))
+    # The typed columns leave through a one-row generator: filters on them (validity, the
+    # join key) then stay above it instead of being pushed down into a second JSON parse.
+    typed = F.struct("device_id", "kind", "event_time", "params", "is_valid")
+    return out.select(*raw.columns, F.inline(F.array(typed)))
 
 
 def dead_letters(parsed: DataFrame) -> DataFrame:
