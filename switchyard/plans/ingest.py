@@ -93,14 +93,16 @@ def message_to_mv_health_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_to_live_health_score(spark: SparkSession, folder: str) -> DataFrame:
     """From raw messages to each device's live health score and worst level. A payload
-    delivered again at a later offset counts once (its first delivery)."""
-    topic = read_table(spark, folder, "device_messages")
-    first = first_by(topic.where(F.col("payload").isNotNull()), ["payload"],
-                     ["topic_partition", "topic_offset"], ["topic_partition", "topic_offset",
-                                                           "received_at"])
-    parsed = messages.parse_envelopes(first)
-    enriched = messages.enrich(parsed, read_table(spark, folder, "assets"))
-    sig = widen.classify_signals(messages.route_by_kind(enriched)[1])
+    delivered again at a later offset counts once (its first delivery): signal messages are
+    keyed by a SHA-256 of their payload, so only small rows cross the de-duplicating
+    shuffle."""
+    topic = read_table(spark, folder, "device_messages").withColumn(
+        "_payload_key", F.sha2(F.col("payload"), 256))
+    enriched = messages.enrich(messages.parse_envelopes(topic), read_table(spark, folder, "assets"))
+    yx = messages.route_by_kind(enriched)[1].select(
+        "_payload_key", "topic_partition", "topic_offset", "device_id", "event_time", "params")
+    first = first_by(yx, ["_payload_key"], ["topic_partition", "topic_offset"])
+    sig = widen.classify_signals(first)
     return fold_health(sig, ["device_id"], SIGNAL_ORDER).select("device_id", "score",
                                                                 "worst_level")
 

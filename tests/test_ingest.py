@@ -119,9 +119,45 @@ def test_mv_rows_pivot_first_metric_with_zero_fill(spark, folder):
     assert_same_rows([tuple(r) for r in got], want)
 
 
-def test_live_score_from_messages_counts_redeliveries_once(spark):
-    rows = {r["device_id"]: r for r in ingest.message_to_live_health_score(spark, SMALL).collect()}
-    assert rows and all(r["worst_level"] in (1, 2, 3) for r in rows.values())
+def _fold_by_hand(folder):
+    """Live scores by a plain sequential fold over first deliveries of signal messages."""
+    from switchyard.functions.catalogue import FLOOR, PENALTY
+
+    known = assets(folder)
+    seen, events = set(), {}
+    for p, o, _, payload in sorted(topic(folder), key=lambda r: (r[0], r[1])):
+        if payload is None or payload in seen:
+            continue
+        seen.add(payload)
+        m = parse(payload)
+        if not m or m[0] not in known or m[1] != "YX" or not m[3]:
+            continue
+        var, val = m[3][0]
+        level = LEVELS.get(var)
+        value = int(val) if val is not None and re.fullmatch(r"[+-]?\d+", val) else None
+        if level is not None and value is not None:
+            events.setdefault(m[0], []).append((m[2], o, var, value, level))
+    scores = {}
+    for device, rows in events.items():
+        started = False
+        for _, _, _, value, level in sorted(rows):
+            if not started:
+                if value == 1:
+                    started, worst, score = True, level, 100 - PENALTY[level]
+                continue
+            h = min(worst, level)
+            score = score - PENALTY[h] if value == 1 else score + PENALTY[h]
+            score, worst = max(score, FLOOR[h]), h
+        if started:
+            scores[device] = (score, worst)
+    return scores
+
+
+@pytest.mark.parametrize("folder", [SMALL, ODD], ids=["small", "odd"])
+def test_live_score_from_messages_equals_sequential_fold(spark, folder):
+    got = {r["device_id"]: (r["score"], r["worst_level"])
+           for r in ingest.message_to_live_health_score(spark, folder).collect()}
+    assert got == _fold_by_hand(folder)
 
 
 @pytest.mark.parametrize("folder", [SMALL, ODD], ids=["small", "odd"])
