@@ -45,3 +45,24 @@ def read_text_tree(spark: SparkSession, root: str) -> DataFrame:
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = False) -> None:
     """Write rows as delimited text files."""
     df.write.mode("overwrite").option("sep", sep).option("header", header).csv(path)
+
+
+def write_delimited_stream(df: DataFrame, path: str, checkpoint: str, sep: str = ","):
+    """Start a query appending a stream's rows to delimited text files."""
+    return (df.writeStream.format("csv").option("sep", sep).option("path", path)
+            .option("checkpointLocation", checkpoint).outputMode("append").start())
+
+
+def lines_to_table(lines: DataFrame, schema: T.StructType, column: str = "line",
+                   sep: str = ",") -> DataFrame:
+    """Split delimited text lines into the named, typed columns of ``schema``; a field that
+    does not parse as its type is null."""
+    parts = F.split(F.col(column), sep, -1)
+    return lines.select(*[F.get(parts, i).try_cast(f.dataType).alias(f.name)
+                          for i, f in enumerate(schema.fields)])
+
+
+def filter_above(df: DataFrame, column: str, limit: float) -> DataFrame:
+    """Rows whose ``column`` is strictly above ``limit`` (null fails); the comparison is
+    pushed into the scan."""
+    return df.where(F.col(column) > F.lit(limit))
