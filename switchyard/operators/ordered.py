@@ -27,7 +27,10 @@ def slice_of(ts: Column) -> Column:
     return F.to_date(ts)
 
 
-def _with_slice(df: DataFrame, order: Sequence[str], slicer) -> DataFrame:
+def _with_slice(df: DataFrame, keys: Sequence[str], order: Sequence[str], slicer) -> DataFrame:
+    """Rows with their slice column (kept if a helper already added it)."""
+    if SLICE in df.columns:
+        return df
     return df.withColumn(SLICE, (slicer or slice_of)(F.col(order[0])))
 
 
@@ -36,7 +39,7 @@ def drop_copies(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """Drop stored copies of a row: rows equal in ``identity`` (say ``seq``) that sit next to
     each other in ``order``. Copies share their event time, so they meet in one slice and no
     extra shuffle is needed. The slice column is kept for the helpers below."""
-    df = df if SLICE in df.columns else _with_slice(df, order, slicer)
+    df = _with_slice(df, keys, order, slicer)
     w = Window.partitionBy(*keys, SLICE).orderBy(*order)
     ident = F.struct(*identity)
     return (df.withColumn("_prev_ident", F.lag(ident).over(w))
@@ -50,7 +53,7 @@ def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """Add ``prev_<c>`` and ``next_<c>`` for each of ``columns``: the values of the previous
     and next row of the same key in ``order`` (null at the ends), plus the booleans
     ``is_first`` and ``is_last``."""
-    df = df if SLICE in df.columns else _with_slice(df, order, slicer)
+    df = _with_slice(df, keys, order, slicer)
     part = [*keys, SLICE]
     w = Window.partitionBy(*part).orderBy(*order)
     row = F.struct(*columns)
@@ -96,7 +99,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     row backwards, which gives suffix aggregates. With ``peers`` rows tied on the first order
     column are included, as in a RANGE frame; then ``order`` must hold that column only.
     """
-    df = df if SLICE in df.columns else _with_slice(df, order, slicer)
+    df = _with_slice(df, keys, order, slicer)
     part = [*keys, SLICE]
     sort = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
     w = Window.partitionBy(*part).orderBy(*sort)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchyard.functions.catalogue import FLOOR, PENALTY, floor_of
@@ -70,44 +70,90 @@ def live_health_score(signals: DataFrame, keys: Sequence[str], order: Sequence[s
     for a raise or adds it for a clear, floors the score at ``floor(h)`` and sets
     ``worst = h``. There is no cap at 100.
 
-    The fold has a closed form, so it runs as running aggregates instead of a sequential
-    loop: ``h`` is the running minimum of the levels since the first raise, and with ``P``
-    the running sum of the signed penalties the score after row ``n`` is
-    ``P_n + max(s_0, max_k (floor(h_k) - P_k))``. Running minimum and sum come from
-    :func:`switchyard.operators.ordered.running`, which keeps a hot key spread over slices.
-    Rows need non-null ``level`` and ``value``; returns the final state per key with the
-    variable, value and time of the last row counted.
+    Runs in one pass over (key, day) slices, so a hot key is spread over its days. A step is
+    ``s -> max(s + d, f)``; a run of steps composes to ``s -> D + max(s, M)`` with ``D`` the
+    sum of the signed penalties and ``M`` the largest ``floor - running sum``. ``h`` only
+    depends on the incoming worst level (1, 2 or 3, or no raise yet), so each slice computes
+    its ``(D, M)`` for every possible incoming level with window functions, is aggregated in
+    place, and the small per-slice table is composed in slice order per key. Rows need
+    non-null ``level`` and ``value``; returns the final state per key with the variable,
+    value and time of its last row.
     """
-    from switchyard.operators.ordered import running
-
-    from switchyard.operators.ordered import drop_copies
+    from switchyard.operators.ordered import SLICE, drop_copies
 
     rows = signals.where(F.col("level").isNotNull() & F.col("value").isNotNull())
     rows = drop_copies(rows, keys, order, identity)
+    part = [*keys, SLICE]
+    ordered = Window.partitionBy(*part).orderBy(*order)
+    w = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    level, raised = F.col("level"), F.col("value") == 1
+    rows = (rows.withColumn("_c", F.sum(raised.cast("int")).over(w))
+            .withColumn("_m", F.min(level).over(w)))
+    rows = (rows.withColumn("_m0", F.min(F.when(F.col("_c") >= 1, level)).over(w))
+            .withColumn("_k0", (F.col("_c") == 1) & raised
+                        & (F.coalesce(F.lag("_c").over(ordered), F.lit(0)) == 0)))
+    after = (F.col("_c") >= 1) & ~F.col("_k0")
+
+    def signed(h):
+        return F.when(raised, -_penalty(h)).otherwise(_penalty(h))
+
+    for lv in (1, 2, 3):
+        rows = rows.withColumn(f"_d{lv}", signed(F.least(F.lit(lv), F.col("_m"))))
+    rows = rows.withColumn("_d0", F.when(after, signed(F.col("_m0"))).otherwise(F.lit(0)))
+    for v in (0, 1, 2, 3):
+        rows = rows.withColumn(f"_p{v}", F.sum(f"_d{v}").over(w))
     ordering = F.struct(*order)
-    raised = F.col("value") == 1
-    first_raise = F.when(raised, F.struct(ordering.alias("o0"), F.col("level").alias("l0")))
-    rows = running(rows, keys, order, [("_start", "min", first_raise)])
-    rows = rows.where(F.col("_start").isNotNull())
-    rows = rows.withColumn("_is_start", ordering == F.col("_start.o0"))
-    rows = running(rows, keys, order, [("_h", "min", F.col("level"))])
-    pen = (F.when(F.col("_h") == 1, PENALTY[1]).when(F.col("_h") == 2, PENALTY[2])
-           .otherwise(PENALTY[3]))
-    rows = rows.withColumn("_d", F.when(F.col("_is_start"), F.lit(0))
-                           .when(raised, -pen).otherwise(pen))
-    rows = running(rows, keys, order, [("_p", "sum", F.col("_d"))])
-    s0 = F.lit(100) - (F.when(F.col("_start.l0") == 1, PENALTY[1])
-                       .when(F.col("_start.l0") == 2, PENALTY[2]).otherwise(PENALTY[3]))
-    base = F.when(F.col("_is_start"), s0).otherwise(
-        F.when(F.col("_h") == 1, FLOOR[1]).when(F.col("_h") == 2, FLOOR[2])
-        .otherwise(FLOOR[3])) - F.col("_p")
-    last = F.struct(F.col("_p").alias("p"), F.col("_h").alias("h"),
-                    F.col("variable").alias("variable"), F.col("value").alias("value"),
+    last = F.struct(F.col("variable").alias("variable"), F.col("value").alias("value"),
                     F.col(order[0]).alias("event_time"))
-    g = rows.groupBy(*keys).agg(F.max(base).alias("_best"),
-                                F.max_by(last, ordering).alias("_last"))
-    return g.select(*keys, (F.col("_last.p") + F.col("_best")).cast("int").alias("score"),
-                    F.col("_last.h").cast("int").alias("worst_level"),
-                    F.col("_last.variable").alias("variable"),
-                    F.col("_last.value").alias("value"),
-                    F.col("_last.event_time").alias("event_time"))
+    per_slice = rows.groupBy(*part).agg(
+        F.max(raised.cast("int")).alias("has_raise"),
+        F.min_by(level, F.when(raised, ordering)).alias("l0"),
+        F.min(level).alias("min_level"),
+        F.min("_m0").alias("w0"),
+        *[F.sum(f"_d{v}").alias(f"D{v}") for v in (0, 1, 2, 3)],
+        *[F.max(_floor(F.least(F.lit(lv), F.col("_m"))) - F.col(f"_p{lv}")).alias(f"M{lv}")
+          for lv in (1, 2, 3)],
+        F.max(F.when(after, _floor(F.col("_m0")) - F.col("_p0"))).alias("M0"),
+        F.max_by(last, ordering).alias("last"))
+    return _compose_slices(per_slice, keys)
+
+
+def _penalty(h: Column) -> Column:
+    return F.when(h == 1, PENALTY[1]).when(h == 2, PENALTY[2]).otherwise(PENALTY[3])
+
+
+def _floor(h: Column) -> Column:
+    return F.when(h == 1, FLOOR[1]).when(h == 2, FLOOR[2]).otherwise(FLOOR[3])
+
+
+def _compose_slices(per_slice: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Compose per-slice score transforms in slice order per key (one row per key-day)."""
+    from switchyard.operators.ordered import SLICE
+
+    wk = Window.partitionBy(*keys)
+    before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    s = per_slice.withColumn("_first", F.min(F.when(F.col("has_raise") == 1, F.col(SLICE))).over(wk))
+    s = s.where(F.col(SLICE) >= F.col("_first"))
+    is_first = F.col(SLICE) == F.col("_first")
+    start_score = F.col("D0") + F.greatest(100 - _penalty(F.col("l0")), F.col("M0"))
+    s = (s.withColumn("_sf", F.max(F.when(is_first, start_score)).over(wk))
+         .withColumn("_wf", F.max(F.when(is_first, F.col("w0"))).over(wk)))
+    s = s.withColumn("_win", F.least(F.col("_wf"), F.min(F.when(~is_first, F.col("min_level")))
+                                     .over(before)))
+    def pick(name: str) -> Column:
+        """The slice's value for its incoming worst level."""
+        return (F.when(F.col("_win") == 1, F.col(f"{name}1"))
+                .when(F.col("_win") == 2, F.col(f"{name}2")).otherwise(F.col(f"{name}3")))
+
+    s = s.withColumn("_D", F.when(is_first, F.lit(0)).otherwise(pick("D"))).withColumn(
+        "_M", F.when(~is_first, pick("M")))
+    s = s.withColumn("_Dbefore", F.coalesce(F.sum("_D").over(before), F.lit(0)))
+    g = s.groupBy(*keys).agg(
+        F.sum("_D").alias("_total"), F.max(F.col("_M") - F.col("_Dbefore")).alias("_best"),
+        F.max("_sf").alias("_sf"), F.max("_wf").alias("_wf"),
+        F.min(F.when(~is_first, F.col("min_level"))).alias("_later_min"),
+        F.max_by("last", F.col(SLICE)).alias("last"))
+    return g.select(*keys, (F.col("_total") + F.greatest("_sf", "_best")).cast("int").alias("score"),
+                    F.least("_wf", "_later_min").cast("int").alias("worst_level"),
+                    F.col("last.variable").alias("variable"), F.col("last.value").alias("value"),
+                    F.col("last.event_time").alias("event_time"))

@@ -118,10 +118,10 @@ def purchase_paths(events: DataFrame, configs: DataFrame,
     rows = events.where(F.col("event_type").isin(*kinds))
     keys = ["user_id", "channel"]
     is_purchase = F.col("event_type") == purchase
-    rows = rows.withColumn(SLICE, F.to_date(F.timestamp_millis(F.col("event_time"))))
     rows = running(rows, keys, ["event_time"],
                    [("_close", "min", F.when(is_purchase, F.col("event_time")))],
-                   descending=True, peers=True)
+                   descending=True, peers=True,
+                   slicer=lambda ms: F.to_date(F.timestamp_millis(ms)))
     paths = rows.where(F.col("_close").isNotNull()).groupBy(
         *keys, F.col("_close").alias("purchase_time")).agg(
         F.count(F.lit(1)).cast("int").alias("path_length"),
