@@ -137,3 +137,22 @@ def purchase_paths(events: DataFrame, configs: DataFrame,
     return paths.where((F.col("path_length") > limit) & (past < max_past)).select(
         "user_id", "channel", "purchase_time", "path_length", "view_count", "add_count",
         "remove_count", "purchase_count")
+
+
+def list_entries(df: DataFrame, keys: Sequence[str], order: Sequence[str], item: Column) -> DataFrame:
+    """Appendable list entries ``(keys, order..., item)``: each event appends one row, so a
+    stream can write them as they come."""
+    return df.select(*keys, *order, item.alias("item"))
+
+
+def read_lists(entries: DataFrame, keys: Sequence[str], order: Sequence[str],
+               cap: int | None = None) -> DataFrame:
+    """Lists newest first per key from appended entries; with ``cap`` only the ``cap``
+    newest items (the top-k per key is a window group limit, not a full sort)."""
+    from pyspark.sql import Window
+
+    rows = entries.dropDuplicates([*keys, *order])
+    if cap is not None:
+        w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+        rows = rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= cap)
+    return newest_first_lists(rows, keys, order, F.col("item"), list(order))

@@ -87,6 +87,18 @@ def cdc_apply(routed: DataFrame) -> DataFrame:
     key text, ``_``, the key text, where the key text joins the flow's key columns' values
     by ``|`` (null or missing as empty). Every non-null entry is a cell, its qualifier
     upper-cased when the flow says so. The last write by (change_id, position) wins."""
+    cells = cell_writes(routed)
+    return last_write(cells)
+
+
+def last_write(cells: DataFrame) -> DataFrame:
+    """One value per cell: the write with the greatest (change_id, position)."""
+    return (cells.groupBy("target", "row_key", "family", "qualifier")
+            .agg(F.max_by("value", F.struct("change_id", "pos")).alias("value")))
+
+
+def cell_writes(routed: DataFrame) -> DataFrame:
+    """Every cell write of routed INSERT changes, with its (change_id, pos) version."""
     inserts = routed.where((F.upper("change_type") == "INSERT") & ~F.col("is_ddl")
                            & F.col("flow_id").isNotNull())
     rows = inserts.select("change_id", "target", "family", "uppercase", "key_columns",
@@ -96,10 +108,9 @@ def cdc_apply(routed: DataFrame) -> DataFrame:
                                                key_text))
     cells = rows.select("change_id", "pos", "target", "family", "uppercase", "row_key",
                         F.explode("row").alias("qualifier", "value"))
-    cells = cells.where(F.col("value").isNotNull()).withColumn(
-        "qualifier", F.when(F.col("uppercase"), F.upper("qualifier")).otherwise(F.col("qualifier")))
-    return (cells.groupBy("target", "row_key", "family", "qualifier")
-            .agg(F.max_by("value", F.struct("change_id", "pos")).alias("value")))
+    return cells.where(F.col("value").isNotNull()).withColumn(
+        "qualifier", F.when(F.col("uppercase"), F.upper("qualifier")).otherwise(F.col("qualifier"))
+    ).drop("uppercase")
 
 
 def write_cells(cells: DataFrame, path: str, tables: Sequence[str] | None = None) -> None:
