@@ -134,3 +134,11 @@ def asset_publish(spark: SparkSession, folder: str) -> DataFrame:
     value = F.to_json(F.struct("device_id", "asset_type", "model"),
                       {"ignoreNullFields": "false"})
     return assets.select(F.col("device_id").alias("key"), value.alias("value"))
+
+
+def ats_current_reading(spark: SparkSession, folder: str) -> DataFrame:
+    """Current transfer-switch reading per device: the logged reading with the greatest
+    (collection time, offset); a late message never replaces a newer one."""
+    log = ats_reading_log(spark, folder)
+    return latest_by(log, ["device_id"], ["event_time", "seq"],
+                     [c for c in log.columns if c != "device_id"])

@@ -244,3 +244,16 @@ def tx_fleet_fan_runtime(spark: SparkSession, folder: str) -> DataFrame:
     keys = [*BUS, "rating"]
     g = rows.groupBy(*keys, *GRAIN_KEYS).agg(F.sum("run_min").alias("run_min"))
     return compare_periods(g, keys, "run_min")
+
+
+def tx_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and maximum of the four winding temperatures per transformer every 8 hours,
+    from transformer reading messages (absent readings count as 0, as stored)."""
+    from switchyard.functions.metrics import TX_METRICS
+    from switchyard.functions.periods import subday_bucket
+    from switchyard.plans.ingest import tx_reading_ingest
+
+    rows = tx_reading_ingest(spark, folder).withColumn(
+        "bucket", subday_bucket(F.col("event_time"), 8))
+    aggs = [a for t in TX_METRICS for a in (F.avg(t).alias(f"avg_{t}"), F.max(t).alias(f"max_{t}"))]
+    return rows.groupBy("device_id", "bucket").agg(*aggs)

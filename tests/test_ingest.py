@@ -180,3 +180,31 @@ def test_lv_alarm_live_score_covers_lv_devices_only(spark):
     ids = {r["device_id"] for r in ingest.lv_alarm_live_score(spark, SMALL).collect()}
     types = {k: v[1] for k, v in assets(SMALL).items()}
     assert ids and all(types[i] == "ATS" or types[i].startswith("LV Switchgear") for i in ids)
+
+
+def test_current_transfer_switch_reading_is_the_newest_logged(spark):
+    log = [r.asDict() for r in ingest.ats_reading_log(spark, SMALL).collect()]
+    newest = {}
+    for r in log:
+        if r["device_id"] not in newest or (r["event_time"], r["seq"]) > (
+                newest[r["device_id"]]["event_time"], newest[r["device_id"]]["seq"]):
+            newest[r["device_id"]] = r
+    got = {r["device_id"]: r.asDict() for r in ingest.ats_current_reading(spark, SMALL).collect()}
+    assert got == newest
+
+
+def test_transformer_temperatures_per_8_hours(spark):
+    from switchyard.plans import tx
+
+    rows = [r.asDict() for r in ingest.tx_reading_ingest(spark, SMALL).collect()]
+    buckets = {}
+    for r in rows:
+        t = r["event_time"]
+        end = t.replace(hour=t.hour // 8 * 8 + 7, minute=59, second=59, microsecond=0)
+        buckets.setdefault((r["device_id"], end.strftime("%Y-%m-%d %H:%M:%S")), []).append(
+            r["a_phase_temperature"])
+    got = {(r["device_id"], r["bucket"]): (r["avg_a_phase_temperature"], r["max_a_phase_temperature"])
+           for r in tx.tx_temperature(spark, SMALL).collect()}
+    assert set(got) == set(buckets)
+    for k, v in buckets.items():
+        assert abs(got[k][0] - sum(v) / len(v)) < 1e-9 and got[k][1] == max(v)
