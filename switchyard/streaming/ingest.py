@@ -6,9 +6,9 @@ to later messages), routed by kind and written as:
 
 * ``dead_letters``, ``mv_history``, ``tx_history``, ``lv_history``, ``ats_log`` and
   ``signal_history`` (derived LV threshold alarms included), partitioned by event date;
-* ``mv_current``, ``lv_current`` and ``signal_current``: the latest row per key within the
-  batch. The current state is the latest row per key over all batches
-  (:func:`current_state`).
+* ``mv_current``, ``tx_current``, ``lv_current``, ``ats_current`` and ``signal_current``:
+  the latest row per key within the batch. The current state is the latest row per key over
+  all batches (:func:`current_state`).
 
 Every output of batch ``N`` goes to ``.../batch=N`` with overwrite, so a batch replayed after
 a failure replaces its own rows: the sink is idempotent and the checkpoint gives exactly-once
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from switchyard.functions.metrics import LV_METRICS, MV_METRICS
+from switchyard.functions.metrics import ATS_METRICS, LV_METRICS, MV_METRICS, TX_METRICS
 from switchyard.operators import widen
 from switchyard.operators.alarms import derive_alarms
 from switchyard.operators.latest import latest_by
@@ -78,16 +78,22 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, assets_p
         sig = widen.classify_signals(signals)
         alarms = derive_alarms(lv.where(F.col("cabinet").isNotNull()))
         all_signals = sig.unionByName(alarms).withColumn("ingest_time", stamp)
+        tx = widen.widen_tx(readings).withColumn("ingest_time", stamp)
+        ats = widen.widen_ats(readings).withColumn("ingest_time", stamp)
         _write(mv, out, "mv_history", batch_id)
-        _write(widen.widen_tx(readings).withColumn("ingest_time", stamp), out, "tx_history", batch_id)
+        _write(tx, out, "tx_history", batch_id)
         _write(lv, out, "lv_history", batch_id)
-        _write(widen.widen_ats(readings).withColumn("ingest_time", stamp), out, "ats_log", batch_id)
+        _write(ats, out, "ats_log", batch_id)
         _write(all_signals, out, "signal_history", batch_id)
         order = ["event_time", "seq"]
         _write(latest_by(mv, ["device_id"], order, ["event_time", "seq", *MV_METRICS]), out,
                "mv_current", batch_id, by_date=False)
         _write(latest_by(lv, ["device_id"], order, ["event_time", "seq", *LV_METRICS]), out,
                "lv_current", batch_id, by_date=False)
+        _write(latest_by(tx, ["device_id"], order, ["event_time", "seq", *TX_METRICS]), out,
+               "tx_current", batch_id, by_date=False)
+        _write(latest_by(ats, ["device_id"], order, ["event_time", "seq", *ATS_METRICS]), out,
+               "ats_current", batch_id, by_date=False)
         _write(latest_by(all_signals, ["device_id", "variable"], order,
                          ["value", "level", "event_time", "seq"]), out, "signal_current",
                batch_id, by_date=False)

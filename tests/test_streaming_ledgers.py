@@ -1,0 +1,60 @@
+"""Streaming ledgers and delimited sinks equal their batch forms."""
+
+import csv
+import glob
+import os
+import tempfile
+
+from switchyard.operators.ledgers import seed_fault_ledger
+from switchyard.plans import state, text, tx
+from switchyard.sources import files
+from switchyard.streaming import ledgers as stream_ledgers
+from tests.conftest import SMALL, assert_same_rows
+from tests.test_streaming_sequences import _run, _stream
+
+
+def _final(sink, keys=2):
+    out = {}
+    for _, row in sorted(sink, key=lambda x: x[0]):
+        out[row[:keys]] = row
+    return list(out.values())
+
+
+def test_run_ledger_stream_equals_batch(spark):
+    sink = _run(spark, stream_ledgers.run_ledger_stream(_stream(spark, "mv_history", "event_time", 4)),
+                "update")
+    want = [tuple(r) for r in state.mv_run_ledger_month(spark, SMALL).collect()]
+    assert_same_rows(_final(sink), want)
+
+
+def test_fan_ledger_stream_settles_to_batch(spark):
+    sink = _run(spark, stream_ledgers.fault_ledger_stream(
+        _stream(spark, "signal_history", "event_time", 4), "FanOperationStatus"), "update")
+    faults = spark.createDataFrame(_final(sink), "device_id string, period string, down_min double, "
+                                                 "status int")
+    seed = seed_fault_ledger(spark.read.parquet(os.path.join(SMALL, "assets.parquet"))
+                             .where("asset_type = 'Transformer'").select("device_id"))
+    got = [tuple(r) for r in stream_ledgers.settle(seed, faults).collect()]
+    want = [tuple(r) for r in tx.tx_fan_ledger(spark, SMALL).collect()]
+    assert_same_rows(got, want)
+
+
+def test_word_counts_written_as_delimited_text(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="words-out-"), "counts")
+    counts = text.word_count(spark, SMALL)
+    text.write_word_counts(counts, path)
+    back = spark.read.schema("word string, n long").csv(path)
+    assert back.exceptAll(counts).count() == 0 and counts.exceptAll(back).count() == 0
+
+
+def test_delimited_stream_sink(spark):
+    work = tempfile.mkdtemp(prefix="csv-stream-")
+    stream = _stream(spark, "user_actions", "event_time").select("user_id", "channel", "event_time")
+    q = files.write_delimited_stream(stream, os.path.join(work, "out"), os.path.join(work, "ckpt"))
+    q.processAllAvailable()
+    q.stop()
+    rows = []
+    for f in glob.glob(os.path.join(work, "out", "*.csv")):
+        with open(f, newline="") as fh:
+            rows.extend(csv.reader(fh))
+    assert len(rows) == spark.read.parquet(os.path.join(SMALL, "user_actions.parquet")).count()
