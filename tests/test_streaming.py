@@ -27,7 +27,11 @@ def _land(table, column, folder, parts, start=0, stop=None):
         mask = pc.greater_equal(table.column(column), edges[i])
         if edges[i + 1] is not None:
             mask = pc.and_(mask, pc.less(table.column(column), edges[i + 1]))
-        pq.write_table(table.filter(mask), os.path.join(folder, f"part-{i:03d}.parquet"))
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        pq.write_table(table.filter(mask), path)
+        # files are picked up in modification-time order: give each its own second
+        stamp = 1_700_000_000 + i
+        os.utime(path, (stamp, stamp))
 
 
 def test_ingest_stream_equals_batch_across_restart(spark):
