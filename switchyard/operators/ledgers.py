@@ -40,8 +40,8 @@ def _run_rows(readings: DataFrame, scope: Column) -> DataFrame:
             .where(F.col("m").isNotNull())
             .withColumn("_scope", scope))
     keys = ["device_id", "_scope"]
-    rows = drop_copies(rows, keys, ORDER, ["seq"])
-    rows = neighbours(rows, keys, ORDER, ["event_time"])
+    unique = drop_copies(rows, keys, ORDER, ["seq"])
+    rows = neighbours(unique, keys, ORDER, ["event_time"], edges_from=rows)
     running = F.when(F.col("is_first"), F.col("m") > 1).otherwise(F.col("m") >= 1)
     return (rows.withColumn("running", running)
             .withColumn("gap", F.when(F.col("next_event_time").isNotNull(),
@@ -123,8 +123,8 @@ def fault_ledger(signals: DataFrame, seed: DataFrame, variable: str) -> DataFram
             .select("device_id", "event_time", "seq", "value")
             .withColumn("period", month_label(F.col("event_time"))))
     keys = ["device_id", "period"]
-    rows = drop_copies(rows, keys, ORDER, ["seq"])
-    rows = neighbours(rows, keys, ORDER, ["event_time"], prev=False)
+    unique = drop_copies(rows, keys, ORDER, ["seq"])
+    rows = neighbours(unique, keys, ORDER, ["event_time"], prev=False, edges_from=rows)
     gap = _fractional(F.col("event_time"), F.col("next_event_time"), 60_000_000.0)
     moved = (rows.groupBy(*keys)
              .agg(F.sum(F.when((F.col("value") == 1) & F.col("next_event_time").isNotNull(), gap))
@@ -146,8 +146,8 @@ def transfer_switch_ledger(signals: DataFrame, quick_break: str = "ATSQuickBreak
                           & F.col("value").isNotNull())
             .select("device_id", "variable", "event_time", "seq", "value"))
     keys = ["device_id", "variable"]
-    rows = drop_copies(rows, keys, ORDER, ["seq"])
-    rows = neighbours(rows, keys, ORDER, ["event_time"], prev=False)
+    unique = drop_copies(rows, keys, ORDER, ["seq"])
+    rows = neighbours(unique, keys, ORDER, ["event_time"], prev=False, edges_from=rows)
     has_next = F.col("next_event_time").isNotNull()
     hours = _fractional(F.col("event_time"), F.col("next_event_time"), 3_600_000_000.0)
     is_qb, is_pos = F.col("variable") == quick_break, F.col("variable") == position

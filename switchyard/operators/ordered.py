@@ -49,11 +49,16 @@ def drop_copies(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                columns: Sequence[str], prev: bool = True, nxt: bool = True,
-               slicer=None) -> DataFrame:
+               slicer=None, edges_from: DataFrame | None = None) -> DataFrame:
     """Add ``prev_<c>`` and ``next_<c>`` for each of ``columns``: the values of the previous
     and next row of the same key in ``order`` (null at the ends), plus the booleans
-    ``is_first`` and ``is_last``."""
+    ``is_first`` and ``is_last``.
+
+    ``edges_from`` may give the rows before :func:`drop_copies`: copies do not change a
+    slice's first and last row, and the slice summary then aggregates partially at the scan
+    instead of shuffling the rows a second time."""
     df = _with_slice(df, keys, order, slicer)
+    source = df if edges_from is None else _with_slice(edges_from, keys, order, slicer)
     part = [*keys, SLICE]
     w = Window.partitionBy(*part).orderBy(*order)
     row = F.struct(*columns)
@@ -63,7 +68,7 @@ def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         out = out.withColumn("_p", F.lag(row).over(w))
     if nxt:
         out = out.withColumn("_n", F.lead(row).over(w))
-    edges = (df.groupBy(*part)
+    edges = (source.groupBy(*part)
              .agg(F.min_by(row, ordering).alias("_first"), F.max_by(row, ordering).alias("_last")))
     wk = Window.partitionBy(*keys).orderBy(SLICE)
     edges = edges.select(*part, F.lag("_last").over(wk).alias("_pl"),

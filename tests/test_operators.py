@@ -240,3 +240,27 @@ def test_first_metric_wins_and_absent_is_zero(spark):
     assert [r["topic_offset"] for r in enriched.collect()] == [1]
     mv = widen.widen_mv(enriched).first()
     assert (mv["a_phase_current"], mv["b_phase_current"], mv["model"]) == (7.0, 0.0, "MX")
+
+
+def test_slices_spread_a_device_holding_most_rows(spark):
+    # made-up readings: one device holds 90% of the rows, spread over 60 days
+    from switchyard.operators.ordered import drop_copies
+
+    n = 6000
+    rows = spark.range(n).selectExpr(
+        "CASE WHEN id % 10 = 0 THEN concat('cold', id % 7) ELSE 'hot' END AS device_id",
+        "timestamp_seconds(1704067200 + id * 864) AS event_time", "id AS seq")
+    sliced = drop_copies(rows, ["device_id"], ["event_time", "seq"], ["seq"])
+    # at this size adaptive execution would merge every shuffle partition into one
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["n"] for r in sliced.groupBy(F.spark_partition_id().alias("p"))
+                 .agg(F.count(F.lit(1)).alias("n")).collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(sizes) == n and max(sizes) < 0.5 * n
+
+
+def test_ledger_gaps_cross_day_slices(spark):
+    r = ledgers.run_ledger_month(_readings(spark, [(0, 5), (1440 * 2, 0), (1440 * 5, 3)])).first()
+    assert (r["run_min"], r["down_min"], r["status"]) == (2880, 4320, 0)
