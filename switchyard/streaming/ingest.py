@@ -17,6 +17,8 @@ results across restarts.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,40 +66,47 @@ def _write(df: DataFrame, root: str, name: str, batch_id: int, by_date: bool = T
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, assets_path: str,
-                  out: str) -> None:
-    """Ingest one micro-batch of topic rows into the tables under ``out``."""
+                  out: str, parallel_writes: int = 8) -> None:
+    """Ingest one micro-batch of topic rows into the tables under ``out``.
+
+    The batch is parsed and enriched once (cached); its thirteen outputs are independent
+    writes and run as concurrent jobs, so a short batch costs about one write, not thirteen
+    in a row. Any failed write fails the batch, which the stream then retries."""
     parsed = messages.parse_envelopes(batch).persist()
+    enriched = messages.enrich(parsed, spark.read.parquet(assets_path)).persist()
     try:
         stamp = F.current_timestamp()
-        _write(messages.dead_letters(parsed).withColumn("ingest_time", stamp), out,
-               "dead_letters", batch_id, by_date=False)
-        enriched = messages.enrich(parsed, spark.read.parquet(assets_path))
         readings, signals = messages.route_by_kind(enriched)
         mv = widen.widen_mv(readings).withColumn("ingest_time", stamp)
         lv = widen.widen_lv(readings).withColumn("ingest_time", stamp)
+        tx = widen.widen_tx(readings).withColumn("ingest_time", stamp)
+        ats = widen.widen_ats(readings).withColumn("ingest_time", stamp)
         sig = widen.classify_signals(signals)
         alarms = derive_alarms(lv.where(F.col("cabinet").isNotNull()))
         all_signals = sig.unionByName(alarms).withColumn("ingest_time", stamp)
-        tx = widen.widen_tx(readings).withColumn("ingest_time", stamp)
-        ats = widen.widen_ats(readings).withColumn("ingest_time", stamp)
-        _write(mv, out, "mv_history", batch_id)
-        _write(tx, out, "tx_history", batch_id)
-        _write(lv, out, "lv_history", batch_id)
-        _write(ats, out, "ats_log", batch_id)
-        _write(all_signals, out, "signal_history", batch_id)
         order = ["event_time", "seq"]
-        _write(latest_by(mv, ["device_id"], order, ["event_time", "seq", *MV_METRICS]), out,
-               "mv_current", batch_id, by_date=False)
-        _write(latest_by(lv, ["device_id"], order, ["event_time", "seq", *LV_METRICS]), out,
-               "lv_current", batch_id, by_date=False)
-        _write(latest_by(tx, ["device_id"], order, ["event_time", "seq", *TX_METRICS]), out,
-               "tx_current", batch_id, by_date=False)
-        _write(latest_by(ats, ["device_id"], order, ["event_time", "seq", *ATS_METRICS]), out,
-               "ats_current", batch_id, by_date=False)
-        _write(latest_by(all_signals, ["device_id", "variable"], order,
-                         ["value", "level", "event_time", "seq"]), out, "signal_current",
-               batch_id, by_date=False)
+        outputs = [
+            (messages.dead_letters(parsed).withColumn("ingest_time", stamp), "dead_letters", False),
+            (mv, "mv_history", True), (tx, "tx_history", True), (lv, "lv_history", True),
+            (ats, "ats_log", True), (all_signals, "signal_history", True),
+            (latest_by(mv, ["device_id"], order, ["event_time", "seq", *MV_METRICS]),
+             "mv_current", False),
+            (latest_by(lv, ["device_id"], order, ["event_time", "seq", *LV_METRICS]),
+             "lv_current", False),
+            (latest_by(tx, ["device_id"], order, ["event_time", "seq", *TX_METRICS]),
+             "tx_current", False),
+            (latest_by(ats, ["device_id"], order, ["event_time", "seq", *ATS_METRICS]),
+             "ats_current", False),
+            (latest_by(all_signals, ["device_id", "variable"], order,
+                       ["value", "level", "event_time", "seq"]), "signal_current", False),
+        ]
+        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+            jobs = [pool.submit(_write, df, out, name, batch_id, by_date)
+                    for df, name, by_date in outputs]
+            for job in jobs:
+                job.result()
     finally:
+        enriched.unpersist()
         parsed.unpersist()
 
 
