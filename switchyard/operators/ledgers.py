@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from switchyard.functions.periods import month_label, month_sequence, quarter_label
+from switchyard.functions.periods import month_label, month_sequence
 from switchyard.operators.ordered import drop_copies, neighbours
 
 ORDER = ("event_time", "seq")
@@ -159,7 +159,3 @@ def transfer_switch_ledger(signals: DataFrame, quick_break: str = "ATSQuickBreak
     return g.select("device_id", F.coalesce("run_hours", F.lit(0.0)).alias("run_hours"),
                     F.coalesce("down_hours", F.lit(0.0)).alias("down_hours"),
                     F.col("off_count").cast("long"), F.col("on_count").cast("long"))
-
-
-def quarter_of(ts: Column) -> Column:
-    return quarter_label(ts)

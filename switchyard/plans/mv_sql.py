@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from switchyard.plans.sqlparts import (LEVEL_FLAGS, change, grains, month, prev_period,
-                                       profile, quarter, rated_amps, score, utc)
+from switchyard.plans.sqlparts import (LEVEL_FLAGS, change, grains, month, profile,
+                                       rated_amps, score, utc)
 
 _MV = ("mv AS (SELECT device_id, asset_type, trim(model) AS model, location, section, rating, "
        "score_weight, load_weight FROM assets WHERE asset_type = 'MV Switchgear')")
@@ -208,4 +208,3 @@ MV_RUN_LEDGER_QUARTER_SQL = (
     + ", CAST(arg_max(CASE WHEN running THEN 0 ELSE 1 END, (event_time, seq)) AS INTEGER) AS status, "
     "arg_max(m, (event_time, seq)) AS last_current FROM ls GROUP BY device_id, y")
 
-del prev_period, quarter

@@ -8,8 +8,6 @@ INSERTs of the shop databases to the cell tables named by the replication flows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -113,7 +111,7 @@ def cell_writes(routed: DataFrame) -> DataFrame:
     ).drop("uppercase")
 
 
-def write_cells(cells: DataFrame, path: str, tables: Sequence[str] | None = None) -> None:
+def write_cells(cells: DataFrame, path: str) -> None:
     """Store cells partitioned by target table; a replay of the same changes rewrites the
     same cells, so writing is idempotent."""
     (cells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

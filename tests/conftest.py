@@ -15,9 +15,9 @@ import tempfile
 import duckdb
 import pytest
 
-os.environ.setdefault("TZ", "UTC")
+from switchyard.session import build_session
 
-from switchyard.session import build_session  # noqa: E402
+os.environ.setdefault("TZ", "UTC")
 
 DATA = os.environ["TEST_DATA_DIR"]
 SMALL = os.path.join(DATA, "sf0.001")
