@@ -79,3 +79,42 @@ def month_sequence(first: str, last: str) -> Column:
     """Array of month-start dates from ``first`` to ``last`` (``yyyy-MM``), inclusive."""
     return F.sequence(F.to_date(F.lit(first + "-01")), F.to_date(F.lit(last + "-01")),
                       F.expr("INTERVAL 1 MONTH"))
+
+
+# Grains of ``assign_period``: sub-day buckets from UTC midnight and calendar periods.
+SUBDAY_HOURS = {"6h": 6, "8h": 8}
+
+
+def period_start(ts: Column, grain: str) -> Column:
+    """Start of the period of ``grain`` holding ``ts``."""
+    if grain in SUBDAY_HOURS:
+        n = SUBDAY_HOURS[grain]
+        return F.date_trunc("day", ts) + F.make_dt_interval(
+            F.lit(0), F.floor(F.hour(ts) / n) * n, F.lit(0), F.lit(0))
+    return F.date_trunc(grain, ts)
+
+
+def period_label(ts: Column, grain: str) -> Column:
+    """Label of the period of ``grain`` holding ``ts`` (sub-day buckets by their last
+    second, months ``yyyy-MM``, quarters ``yyyy-q``, years ``yyyy``)."""
+    if grain in SUBDAY_HOURS:
+        return subday_bucket(ts, SUBDAY_HOURS[grain])
+    return {"month": month_label, "quarter": quarter_label, "year": year_label}[grain](ts)
+
+
+def assign_period(df, grain: str, ts: str = "event_time", as_of: str | None = None):
+    """Add ``period`` (and ``period_start``) of ``grain`` to each row. With ``as_of``
+    (``yyyy-MM-dd HH:mm:ss`` UTC) only rows of the last period completed at that instant
+    are kept, the period a scheduled report covers."""
+    out = df.withColumn("period_start", period_start(F.col(ts), grain)).withColumn(
+        "period", period_label(F.col(ts), grain))
+    if as_of is None:
+        return out
+    current = period_start(F.to_timestamp(F.lit(as_of)), grain)
+    if grain in SUBDAY_HOURS:
+        previous = current - F.make_dt_interval(F.lit(0), F.lit(SUBDAY_HOURS[grain]),
+                                                 F.lit(0), F.lit(0))
+    else:
+        months = {"month": 1, "quarter": 3, "year": 12}[grain]
+        previous = F.add_months(current, -months).cast("timestamp")
+    return out.where((F.col(ts) >= previous) & (F.col(ts) < current))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from switchyard.operators.dims import bounded_broadcast
+from switchyard.operators import relational as rel
 from switchyard.sources import cells as wide
 from switchyard.sources.tables import read_table
 
@@ -39,42 +39,38 @@ def _orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _goods(spark: SparkSession, folder: str) -> DataFrame:
-    return bounded_broadcast(read_table(spark, folder, "goods").select("goods_id", "name"))
-
-
-def _goods_without_orders(spark: SparkSession, folder: str) -> DataFrame:
-    ordered = _orders(spark, folder).where(F.col("goods_id").isNotNull()).select("goods_id").distinct()
-    goods = read_table(spark, folder, "goods").select("goods_id", "name")
-    return goods.join(ordered, "goods_id", "left_anti").select(
-        F.lit(None).cast("long").alias("order_id"), "goods_id", "name")
+    return read_table(spark, folder, "goods").select("goods_id", "name")
 
 
 def orders_goods_inner_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each order with its goods record."""
-    return _orders(spark, folder).join(_goods(spark, folder), "goods_id", "inner").select(
+    return rel.join_inner(_orders(spark, folder), _goods(spark, folder), "goods_id").select(
         "order_id", "goods_id", "name")
 
 
 def orders_goods_left_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every order with its goods name, or the text ``null`` without one."""
-    return _orders(spark, folder).join(_goods(spark, folder), "goods_id", "left").select(
-        "order_id", "goods_id", F.coalesce("name", F.lit("null")).alias("name"))
+    return rel.join_left(_orders(spark, folder), _goods(spark, folder), "goods_id",
+                         ["name"]).select("order_id", "goods_id", "name")
 
 
 def orders_goods_right_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every goods record with each of its orders, goods without orders kept."""
-    return orders_goods_inner_join(spark, folder).unionByName(_goods_without_orders(spark, folder))
+    return rel.join_right(_orders(spark, folder), _goods(spark, folder), "goods_id").select(
+        "order_id", "goods_id", "name")
 
 
 def orders_goods_full_join(spark: SparkSession, folder: str) -> DataFrame:
     """Full outer join of orders and goods; the key comes from whichever side exists."""
-    return orders_goods_left_join(spark, folder).unionByName(_goods_without_orders(spark, folder))
+    return rel.join_full(_orders(spark, folder), _goods(spark, folder), "goods_id",
+                         ["name"]).select("order_id", "goods_id", "name")
 
 
 def orders_goods_name_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each order with its goods id replaced by the goods name (null when unknown)."""
-    return _orders(spark, folder).join(_goods(spark, folder), "goods_id", "left").select(
-        "order_id", "user_id", "total_money", F.col("name").alias("goods_name"))
+    return rel.broadcast_lookup(_orders(spark, folder), _goods(spark, folder), "goods_id",
+                                "name", "goods_name").select(
+        "order_id", "user_id", "total_money", "goods_name")
 
 
 # Income per user over all orders.

@@ -14,6 +14,7 @@ from switchyard.functions.metrics import LV_METRICS, MV_CURRENTS, MV_METRICS
 from switchyard.functions.periods import month_label
 from switchyard.operators import ledgers, sequences
 from switchyard.operators.latest import first_by, latest_by
+from switchyard.operators.relational import filter_above
 from switchyard.operators.scoring import live_health_score as fold_health
 from switchyard.plans.common import ORDER, attach, devices, signals
 from switchyard.session import scratch_path
@@ -141,7 +142,7 @@ def signal_counts_range(spark: SparkSession, folder: str, start: str = "2024-01-
 
 def readings_above_limit(spark: SparkSession, folder: str, limit: float = 440.0) -> DataFrame:
     """LV readings whose first line voltage exceeds ``limit`` (strict)."""
-    return (_table(spark, folder, "lv_history").where(F.col("phase_l1_l2_voltage") > F.lit(limit))
+    return (filter_above(_table(spark, folder, "lv_history"), "phase_l1_l2_voltage", limit)
             .select("device_id", "event_time", "seq",
                     F.col("phase_l1_l2_voltage").alias("value")))
 

@@ -21,8 +21,15 @@ def lines_of(documents: DataFrame, text: str = "text") -> DataFrame:
     return documents.select(F.explode(F.split(F.col(text), "\n", -1)).alias("line"))
 
 
-def words_of(lines: DataFrame) -> DataFrame:
-    words = lines.select(F.explode(F.split(F.lower(F.col("line")), " ", -1)).alias("word"))
+def words_of(lines: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Lower-cased tokens of each line split on single spaces. Empty tokens are dropped;
+    with ``keep_empty`` leading and inner empty tokens are kept and only trailing ones
+    dropped, as a plain split on a space does in the JVM."""
+    line = F.lower(F.col("line"))
+    if keep_empty:
+        return lines.select(F.explode(F.split(F.regexp_replace(line, " +$", ""), " ", -1))
+                            .alias("word"))
+    words = lines.select(F.explode(F.split(line, " ", -1)).alias("word"))
     return words.where(F.col("word") != "")
 
 

@@ -61,8 +61,3 @@ def lines_to_table(lines: DataFrame, schema: T.StructType, column: str = "line",
     return lines.select(*[F.get(parts, i).try_cast(f.dataType).alias(f.name)
                           for i, f in enumerate(schema.fields)])
 
-
-def filter_above(df: DataFrame, column: str, limit: float) -> DataFrame:
-    """Rows whose ``column`` is strictly above ``limit`` (null fails); the comparison is
-    pushed into the scan."""
-    return df.where(F.col(column) > F.lit(limit))
