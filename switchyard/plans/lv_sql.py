@@ -116,3 +116,23 @@ def _utilisation(keys: list[str]) -> str:
 
 LV_UTILISATION_SQL = _utilisation(["device_id"])
 LV_FLEET_UTILISATION_SQL = _utilisation(_GROUP)
+
+LV_HEALTH_MONTH_SQL = (
+    f"WITH {_LV}, s AS (SELECT device_id, {month()} AS period, level FROM signal_history "
+    f"WHERE value = 1 AND level IS NOT NULL), "
+    f"g AS (SELECT device_id, period, max(CASE WHEN level = 1 THEN 1 ELSE 0 END) AS h1, "
+    f"max(CASE WHEN level = 2 THEN 1 ELSE 0 END) AS h2, max(CASE WHEN level = 3 THEN 1 ELSE 0 END) AS h3, "
+    f"min(level) AS worst FROM s JOIN lv USING (device_id) GROUP BY ALL) "
+    f"SELECT g.device_id, period, CAST(greatest(100 - 40 * h1 - 10 * h2 - 5 * h3, "
+    f"CASE worst WHEN 1 THEN 0 WHEN 2 THEN 70 ELSE 80 END) AS INTEGER) AS score, asset_type, location, section "
+    f"FROM g JOIN lv USING (device_id)")
+
+LV_ENERGY_SQL = (
+    f"WITH {_LV}, h AS (SELECT DISTINCT device_id, event_time, seq, active_electric_degree, "
+    f"reactive_electric_degree FROM lv_history), r AS (SELECT h.* FROM h JOIN lv USING (device_id)), "
+    f"e AS (SELECT device_id, grain, period, max(active_electric_degree) - min(active_electric_degree) AS active, "
+    f"max(reactive_electric_degree) - min(reactive_electric_degree) AS reactive FROM r, {grains()} GROUP BY ALL), "
+    f"b AS (SELECT *, active + reactive AS total, reactive / (active + reactive + 0.01) AS share, "
+    f"CASE WHEN reactive / (active + reactive + 0.01) > 0.1 THEN 'attention' ELSE 'reasonable' END AS label FROM e) "
+    + change("b", ["device_id"], "total",
+             ["device_id", "grain", "period", "active", "reactive", "total", "share", "label"]))

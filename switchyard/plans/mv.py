@@ -309,3 +309,15 @@ def mv_fleet_usage_stats(spark: SparkSession, folder: str) -> DataFrame:
         F.max("max_current").alias("max_current"), F.min("min_current").alias("min_current"),
         F.avg("mean_current").alias("mean_current"))
     return months.join(stats, [*BUS, *GRAIN_KEYS], "inner")
+
+
+def mv_most_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    """Per MV site, period and alarm level, the device with the most raised alarms of that
+    level (ties to the smaller device id) and its count; stored copies count once."""
+    rows = _alarm_rows(spark, folder, SITE).where(F.col("level").isNotNull())
+    per_device = rows.groupBy(*SITE, *GRAIN_KEYS, "level", "device_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    g = per_device.groupBy(*SITE, *GRAIN_KEYS, "level").agg(
+        F.min_by(F.struct("device_id", "n"), F.struct(-F.col("n"), F.col("device_id"))).alias("top"))
+    return g.select(*SITE, *GRAIN_KEYS, F.col("level").cast("int").alias("level"),
+                    F.col("top.device_id").alias("device_id"), F.col("top.n").alias("n"))

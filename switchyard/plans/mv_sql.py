@@ -208,3 +208,10 @@ MV_RUN_LEDGER_QUARTER_SQL = (
     + ", CAST(arg_max(CASE WHEN running THEN 0 ELSE 1 END, (event_time, seq)) AS INTEGER) AS status, "
     "arg_max(m, (event_time, seq)) AS last_current FROM ls GROUP BY device_id, y")
 
+
+MV_MOST_ALARMS_SQL = (
+    f"WITH {_ALARMS}, pd AS (SELECT asset_type, model, location, grain, period, level, device_id, "
+    f"count(*) AS n FROM a WHERE level IS NOT NULL GROUP BY ALL) "
+    f"SELECT asset_type, model, location, grain, period, CAST(level AS INTEGER) AS level, "
+    f"arg_min(device_id, (-n, device_id)) AS device_id, CAST(arg_min(n, (-n, device_id)) AS BIGINT) AS n "
+    f"FROM pd GROUP BY ALL")

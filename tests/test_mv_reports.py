@@ -25,6 +25,7 @@ CASES = [
     ("mv_fleet_utilisation", mv_sql.MV_FLEET_UTILISATION_SQL),
     ("mv_fleet_utilisation_grades", mv_sql.MV_FLEET_UTILISATION_GRADES_SQL),
     ("mv_usage_stats", mv_sql.MV_USAGE_STATS_SQL),
+    ("mv_most_alarms", mv_sql.MV_MOST_ALARMS_SQL),
 ]
 
 
