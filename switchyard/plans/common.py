@@ -41,14 +41,17 @@ def attach(df: DataFrame, dim: DataFrame, columns: Sequence[str] = ASSET_KEYS) -
 
 
 def history(spark: SparkSession, folder: str, table: str, columns: Sequence[str],
-            where: Column | None = None) -> DataFrame:
+            where: Column | None = None, dedup: bool = True) -> DataFrame:
     """Rows of a history table with the columns asked for, stored copies (same device and
-    ``seq``) counted once. Filters and the projection reach the Parquet scan."""
+    ``seq``) counted once. Filters and the projection reach the Parquet scan.
+
+    Jobs that only take maxima and minima pass ``dedup=False``: a copy cannot change them,
+    and the de-duplicating shuffle of every row is saved."""
     df = read_table(spark, folder, table)
     if where is not None:
         df = df.where(where)
-    return df.select("device_id", "event_time", "seq", *columns).dropDuplicates(
-        ["device_id", "seq"])
+    df = df.select("device_id", "event_time", "seq", *columns)
+    return df.dropDuplicates(["device_id", "seq"]) if dedup else df
 
 
 def signals(spark: SparkSession, folder: str, where: Column | None = None,

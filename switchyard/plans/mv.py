@@ -116,9 +116,11 @@ def mv_fleet_alarm_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------- readings
-def mv_readings(spark: SparkSession, folder: str, columns, asset_columns=BUS) -> DataFrame:
-    """MV history of MV devices, copies once, with the asked asset columns."""
-    rows = history(spark, folder, "mv_history", columns)
+def mv_readings(spark: SparkSession, folder: str, columns, asset_columns=BUS,
+                dedup: bool = True) -> DataFrame:
+    """MV history of MV devices, copies once (unless only extremes are taken), with the asked
+    asset columns."""
+    rows = history(spark, folder, "mv_history", columns, dedup=dedup)
     return attach(rows, devices(spark, folder, "mv"), asset_columns)
 
 
@@ -151,7 +153,8 @@ def mv_temperature(spark: SparkSession, folder: str) -> DataFrame:
 
 def device_energy(spark: SparkSession, folder: str) -> DataFrame:
     """Active and reactive energy (meter range) per MV device and period."""
-    rows = by_grain(mv_readings(spark, folder, ("positive_active", "positive_reactive")))
+    rows = by_grain(mv_readings(spark, folder, ("positive_active", "positive_reactive"),
+                                dedup=False))
     g = rows.groupBy("device_id", *BUS, *GRAIN_KEYS).agg(
         (F.max("positive_active") - F.min("positive_active")).alias("active"),
         (F.max("positive_reactive") - F.min("positive_reactive")).alias("reactive"))

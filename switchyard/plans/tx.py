@@ -106,7 +106,8 @@ def tx_load_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def _child_energy(spark: SparkSession, folder: str) -> DataFrame:
     """Sum of the LV children's active-energy meter ranges per transformer and period."""
-    rows = by_grain(history(spark, folder, "lv_history", ("active_electric_degree",)))
+    rows = by_grain(history(spark, folder, "lv_history", ("active_electric_degree",),
+                            dedup=False))
     per_child = rows.groupBy("device_id", *GRAIN_KEYS).agg(
         (F.max("active_electric_degree") - F.min("active_electric_degree")).alias("_range"))
     parents = read_table(spark, folder, "assets").where(F.col("parent_id").isNotNull()).select(
