@@ -70,54 +70,76 @@ def live_health_score(signals: DataFrame, keys: Sequence[str], order: Sequence[s
     for a raise or adds it for a clear, floors the score at ``floor(h)`` and sets
     ``worst = h``. There is no cap at 100.
 
-    Runs in one pass over (key, day) slices, so a hot key is spread over its days. A step is
+    Runs over (key, day) slices, so a hot key is spread over its days. A step is
     ``s -> max(s + d, f)``; a run of steps composes to ``s -> D + max(s, M)`` with ``D`` the
-    sum of the signed penalties and ``M`` the largest ``floor - running sum``. ``h`` only
-    depends on the incoming worst level (1, 2 or 3, or no raise yet), so each slice computes
-    its ``(D, M)`` for every possible incoming level with window functions, is aggregated in
-    place, and the small per-slice table is composed in slice order per key. Rows need
-    non-null ``level`` and ``value``; returns the final state per key with the variable,
-    value and time of its last row.
+    sum of the signed penalties and ``M`` the largest ``floor - running sum``. ``h`` depends
+    only on the worst level coming into a slice, which a small per-slice summary (aggregated
+    at the scan) gives before the rows are sorted; each slice then computes its ``(D, M)``
+    with window functions, and the per-slice table is composed in slice order per key. Rows
+    need non-null ``level`` and ``value``; returns the final state per key with the
+    variable, value and time of its last row.
     """
-    from switchyard.operators.ordered import SLICE, drop_copies
+    from switchyard.operators.ordered import SLICE, drop_copies, slice_of
 
-    rows = signals.where(F.col("level").isNotNull() & F.col("value").isNotNull())
-    rows = drop_copies(rows, keys, order, identity)
+    rows = signals.where(F.col("level").isNotNull() & F.col("value").isNotNull()).withColumn(
+        SLICE, slice_of(F.col(order[0])))
     part = [*keys, SLICE]
+    entry = _slice_entry(rows, keys, order)
+    rows = drop_copies(rows, keys, order, identity).join(entry, part, "inner")
     ordered = Window.partitionBy(*part).orderBy(*order)
     w = ordered.rowsBetween(Window.unboundedPreceding, 0)
     level, raised = F.col("level"), F.col("value") == 1
-    rows = (rows.withColumn("_c", F.sum(raised.cast("int")).over(w))
-            .withColumn("_m", F.min(level).over(w)))
-    rows = (rows.withColumn("_m0", F.min(F.when(F.col("_c") >= 1, level)).over(w))
-            .withColumn("_k0", (F.col("_c") == 1) & raised
-                        & (F.coalesce(F.lag("_c").over(ordered), F.lit(0)) == 0)))
-    after = (F.col("_c") >= 1) & ~F.col("_k0")
-
-    def signed(h):
-        return F.when(raised, -_penalty(h)).otherwise(_penalty(h))
-
-    for lv in (1, 2, 3):
-        rows = rows.withColumn(f"_d{lv}", signed(F.least(F.lit(lv), F.col("_m"))))
-    rows = rows.withColumn("_d0", F.when(after, signed(F.col("_m0"))).otherwise(F.lit(0)))
-    for v in (0, 1, 2, 3):
-        rows = rows.withColumn(f"_p{v}", F.sum(f"_d{v}").over(w))
-    ordering = F.struct(*order)
+    rows = rows.withColumn("_c", F.sum(raised.cast("int")).over(w))
+    started = ~F.col("_is_first") | (F.col("_c") >= 1)
+    k0 = (F.col("_is_first") & raised & (F.col("_c") == 1)
+          & (F.coalesce(F.lag("_c").over(ordered), F.lit(0)) == 0))
+    rows = (rows.withColumn("_m", F.min(F.when(started, level)).over(w))
+            .withColumn("_counted", started & ~k0))
+    h = F.least(F.col("_w_in"), F.col("_m"))
+    rows = rows.withColumn("_h", h).withColumn(
+        "_d", F.when(F.col("_counted"), F.when(raised, -_penalty(F.col("_h")))
+                     .otherwise(_penalty(F.col("_h")))).otherwise(F.lit(0)))
+    rows = rows.withColumn("_p", F.sum("_d").over(w))
     last = F.struct(F.col("variable").alias("variable"), F.col("value").alias("value"),
                     F.col(order[0]).alias("event_time"))
     per_slice = rows.groupBy(*part).agg(
-        F.max(raised.cast("int")).alias("has_raise"),
-        F.min_by(level, F.when(raised, ordering)).alias("l0"),
-        F.min(level).alias("min_level"),
-        F.min("_m0").alias("w0"),
-        *[F.sum(f"_d{v}").alias(f"D{v}") for v in (0, 1, 2, 3)],
-        *[F.max(_floor(F.least(F.lit(lv), F.col("_m"))) - F.col(f"_p{lv}")).alias(f"M{lv}")
-          for lv in (1, 2, 3)],
-        F.max(F.when(after, _floor(F.col("_m0")) - F.col("_p0"))).alias("M0"),
-        F.max_by(last, ordering).alias("last"))
+        F.sum("_d").alias("D"),
+        F.max(F.when(F.col("_counted"), _floor(F.col("_h")) - F.col("_p"))).alias("M"),
+        F.max_by(last, F.struct(*order)).alias("last"),
+        *[F.max(c).alias(c) for c in ("_is_first", "_l0", "_w_first", "_min_level")])
     return _compose_slices(per_slice, keys)
 
 
+def _slice_entry(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per (key, slice) from the first slice with a raise on: whether it is that first
+    slice, the first raise's level there, the worst level the fold brings into later slices
+    and the slice's lowest level. Copies change none of these, so the aggregate runs before
+    any de-duplication, partially at the scan."""
+    from switchyard.operators.ordered import SLICE
+
+    part = [*keys, SLICE]
+    ordering = F.struct(*order)
+    raised = F.col("value") == 1
+    s = rows.groupBy(*part).agg(
+        F.max(raised.cast("int")).alias("_has_raise"),
+        F.min(F.when(raised, ordering)).alias("_o0"),
+        F.min_by(F.col("level"), F.when(raised, ordering)).alias("_l0"),
+        F.min("level").alias("_min_level"),
+        *[F.max(F.when(F.col("level") == lv, ordering)).alias(f"_last{lv}") for lv in (1, 2, 3)])
+    wk = Window.partitionBy(*keys)
+    before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    s = s.withColumn("_first", F.min(F.when(F.col("_has_raise") == 1, F.col(SLICE))).over(wk))
+    s = s.where(F.col(SLICE) >= F.col("_first")).withColumn("_is_first", F.col(SLICE) == F.col("_first"))
+    # worst level at the end of the first slice: the lowest level seen from its first raise on
+    first_out = (F.when(F.col("_last1") >= F.col("_o0"), 1).when(F.col("_last2") >= F.col("_o0"), 2)
+                 .otherwise(3))
+    s = s.withColumn("_w_first", F.max(F.when(F.col("_is_first"), first_out)).over(wk))
+    w_in = F.least(F.col("_w_first"),
+                   F.min(F.when(~F.col("_is_first"), F.col("_min_level"))).over(before))
+    s = s.withColumn("_w_in", F.when(~F.col("_is_first"), w_in))
+    return s.select(*part, "_is_first", "_l0", "_w_in", "_w_first", "_min_level")
+
+
 def _penalty(h: Column) -> Column:
     return F.when(h == 1, PENALTY[1]).when(h == 2, PENALTY[2]).otherwise(PENALTY[3])
 
@@ -130,28 +152,16 @@ def _compose_slices(per_slice: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Compose per-slice score transforms in slice order per key (one row per key-day)."""
     from switchyard.operators.ordered import SLICE
 
-    wk = Window.partitionBy(*keys)
     before = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    s = per_slice.withColumn("_first", F.min(F.when(F.col("has_raise") == 1, F.col(SLICE))).over(wk))
-    s = s.where(F.col(SLICE) >= F.col("_first"))
-    is_first = F.col(SLICE) == F.col("_first")
-    start_score = F.col("D0") + F.greatest(100 - _penalty(F.col("l0")), F.col("M0"))
-    s = (s.withColumn("_sf", F.max(F.when(is_first, start_score)).over(wk))
-         .withColumn("_wf", F.max(F.when(is_first, F.col("w0"))).over(wk)))
-    s = s.withColumn("_win", F.least(F.col("_wf"), F.min(F.when(~is_first, F.col("min_level")))
-                                     .over(before)))
-    def pick(name: str) -> Column:
-        """The slice's value for its incoming worst level."""
-        return (F.when(F.col("_win") == 1, F.col(f"{name}1"))
-                .when(F.col("_win") == 2, F.col(f"{name}2")).otherwise(F.col(f"{name}3")))
-
-    s = s.withColumn("_D", F.when(is_first, F.lit(0)).otherwise(pick("D"))).withColumn(
-        "_M", F.when(~is_first, pick("M")))
+    first = F.col("_is_first")
+    s = per_slice.withColumn("_D", F.when(first, F.lit(0)).otherwise(F.col("D"))).withColumn(
+        "_M", F.when(~first, F.col("M")))
     s = s.withColumn("_Dbefore", F.coalesce(F.sum("_D").over(before), F.lit(0)))
+    start_score = F.col("D") + F.greatest(100 - _penalty(F.col("_l0")), F.col("M"))
     g = s.groupBy(*keys).agg(
         F.sum("_D").alias("_total"), F.max(F.col("_M") - F.col("_Dbefore")).alias("_best"),
-        F.max("_sf").alias("_sf"), F.max("_wf").alias("_wf"),
-        F.min(F.when(~is_first, F.col("min_level"))).alias("_later_min"),
+        F.max(F.when(first, start_score)).alias("_sf"), F.max("_w_first").alias("_wf"),
+        F.min(F.when(~first, F.col("_min_level"))).alias("_later_min"),
         F.max_by("last", F.col(SLICE)).alias("last"))
     return g.select(*keys, (F.col("_total") + F.greatest("_sf", "_best")).cast("int").alias("score"),
                     F.least("_wf", "_later_min").cast("int").alias("worst_level"),
