@@ -215,3 +215,19 @@ MV_MOST_ALARMS_SQL = (
     f"SELECT asset_type, model, location, grain, period, CAST(level AS INTEGER) AS level, "
     f"arg_min(device_id, (-n, device_id)) AS device_id, CAST(arg_min(n, (-n, device_id)) AS BIGINT) AS n "
     f"FROM pd GROUP BY ALL")
+
+MV_FLEET_USAGE_STATS_SQL = (
+    f"WITH {_MONTH_RUN}, mb AS (SELECT mg.*, asset_type, model, location, section FROM mg JOIN mv USING (device_id)), "
+    f"mx AS (SELECT asset_type, model, location, section, grain, period, "
+    f"arg_min(mon, (run_min, mon, device_id)) AS min_month, arg_min(mon, (-run_min, mon, device_id)) AS max_month "
+    f"FROM mb GROUP BY ALL), "
+    f"h2 AS (SELECT DISTINCT h.device_id, event_time, seq, a_phase_current, b_phase_current, c_phase_current "
+    f"FROM mv_history h JOIN mv USING (device_id)), "
+    f"cs AS (SELECT device_id, grain, period, greatest(max(a_phase_current), max(b_phase_current), max(c_phase_current)) AS max_current, "
+    f"least(min(a_phase_current), min(b_phase_current), min(c_phase_current)) AS min_current, "
+    f"(avg(a_phase_current) + avg(b_phase_current) + avg(c_phase_current)) / 3 AS mean_current "
+    f"FROM h2, {grains()} GROUP BY ALL), "
+    f"fs AS (SELECT asset_type, model, location, section, grain, period, max(max_current) AS max_current, "
+    f"min(min_current) AS min_current, avg(mean_current) AS mean_current FROM cs JOIN mv USING (device_id) GROUP BY ALL) "
+    f"SELECT mx.*, max_current, min_current, mean_current FROM mx "
+    f"JOIN fs USING (asset_type, model, location, section, grain, period)")

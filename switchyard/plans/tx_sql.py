@@ -180,3 +180,17 @@ def _fan_runtime(keys: list[str], extra: str) -> str:
 
 TX_FAN_RUNTIME_SQL = _fan_runtime(["device_id"], "")
 TX_FLEET_FAN_RUNTIME_SQL = _fan_runtime(_BUS + ["rating"], "")
+
+TX_FLEET_USAGE_STATS_SQL = (
+    f"WITH {_LOAD_MONTH}, mg AS (SELECT device_id, asset_type, section, lm.period AS mon, load, grain, gp.period "
+    f"FROM lm, (VALUES ('quarter', substr(lm.period, 1, 4) || '-' || CAST((CAST(substr(lm.period, 6, 2) AS INT) + 2) // 3 AS VARCHAR)), "
+    f"('year', substr(lm.period, 1, 4))) AS gp(grain, period)), "
+    f"cx AS (SELECT asset_type, section, grain, period, arg_min(mon, (load, mon, device_id)) AS min_month, "
+    f"arg_min(mon, (-load, mon, device_id)) AS max_month FROM mg WHERE load IS NOT NULL GROUP BY ALL), "
+    f"dx AS (SELECT device_id, grain, period FROM mg WHERE load IS NOT NULL GROUP BY ALL), "
+    f"fp AS ({_feeder('grain, period', f'fh, {grains()}')}), "
+    f"st AS (SELECT tx.device_id, tx.asset_type, tx.section, grain, period, max_current, min_current, cur AS mean_current "
+    f"FROM fp JOIN tx ON tx.parent_id = fp.device_id), "
+    f"cs AS (SELECT asset_type, section, grain, period, max(max_current) AS max_current, min(min_current) AS min_current, "
+    f"avg(mean_current) AS mean_current FROM st JOIN dx USING (device_id, grain, period) GROUP BY ALL) "
+    f"SELECT cx.*, max_current, min_current, mean_current FROM cx JOIN cs USING (asset_type, section, grain, period)")

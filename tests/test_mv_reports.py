@@ -26,6 +26,7 @@ CASES = [
     ("mv_fleet_utilisation_grades", mv_sql.MV_FLEET_UTILISATION_GRADES_SQL),
     ("mv_usage_stats", mv_sql.MV_USAGE_STATS_SQL),
     ("mv_most_alarms", mv_sql.MV_MOST_ALARMS_SQL),
+    ("mv_fleet_usage_stats", mv_sql.MV_FLEET_USAGE_STATS_SQL),
 ]
 
 

@@ -22,6 +22,7 @@ CASES = [
     ("fault_ledger_seed", tx_sql.FAULT_LEDGER_SEED_SQL),
     ("tx_fan_runtime", tx_sql.TX_FAN_RUNTIME_SQL),
     ("tx_fleet_fan_runtime", tx_sql.TX_FLEET_FAN_RUNTIME_SQL),
+    ("tx_fleet_usage_stats", tx_sql.TX_FLEET_USAGE_STATS_SQL),
 ]
 
 
