@@ -50,16 +50,18 @@ def cabinet_of(asset_type: Column) -> Column:
             .when(asset_type.endswith("-Drawer"), "drawer"))
 
 
-def metric_value(params: Column, wire: str) -> Column:
-    """Number of the first parameter named ``wire``; 0.0 when absent or not a number."""
-    hit = F.get(F.filter(params, lambda p: p["variable"] == wire), 0)["value"]
-    return F.coalesce(hit.try_cast("double"), F.lit(0.0))
+def metric_value(params: Column, wire: str, fill: float | None = 0.0) -> Column:
+    """Number of the first parameter named ``wire``; ``fill`` (0.0 by default, as the
+    devices' own store does) when absent or not a number, or null with ``fill=None``."""
+    hit = F.get(F.filter(params, lambda p: p["variable"] == wire), 0)["value"].try_cast("double")
+    return hit if fill is None else F.coalesce(hit, F.lit(float(fill)))
 
 
 def _widen(readings: DataFrame, metrics: Sequence[str], head: Sequence[str],
-           wires: dict[str, str] | None = None) -> DataFrame:
+           wires: dict[str, str] | None = None, fill: float | None = 0.0) -> DataFrame:
     wires = wires or {}
-    cols = [metric_value(F.col("params"), wires.get(m, wire_name(m))).alias(m) for m in metrics]
+    cols = [metric_value(F.col("params"), wires.get(m, wire_name(m)), fill).alias(m)
+            for m in metrics]
     return readings.select(*head, *cols)
 
 
@@ -67,27 +69,27 @@ def _head() -> tuple:
     return ("device_id", "event_time", F.col("topic_offset").alias("seq"), *ASSET_COLUMNS)
 
 
-def widen_mv(readings: DataFrame) -> DataFrame:
-    """MV readings (44 metrics) of MV switchgear."""
-    return _widen(readings.where(is_mv(F.col("asset_type"))), MV_METRICS, _head())
+def widen_mv(readings: DataFrame, fill: float | None = 0.0) -> DataFrame:
+    """MV readings (44 metrics) of MV switchgear; ``fill`` as in :func:`metric_value`."""
+    return _widen(readings.where(is_mv(F.col("asset_type"))), MV_METRICS, _head(), fill=fill)
 
 
-def widen_tx(readings: DataFrame) -> DataFrame:
+def widen_tx(readings: DataFrame, fill: float | None = 0.0) -> DataFrame:
     """Transformer readings: four winding temperatures."""
-    return _widen(readings.where(is_tx(F.col("asset_type"))), TX_METRICS, _head())
+    return _widen(readings.where(is_tx(F.col("asset_type"))), TX_METRICS, _head(), fill=fill)
 
 
-def widen_lv(readings: DataFrame) -> DataFrame:
+def widen_lv(readings: DataFrame, fill: float | None = 0.0) -> DataFrame:
     """LV cabinet readings (11 metrics) tagged with the cabinet kind; the operation counter
     is truncated toward zero to an integer."""
     lv = readings.where(F.col("asset_type").startswith(LV_PREFIX))
     head = ("device_id", "event_time", F.col("topic_offset").alias("seq"),
             cabinet_of(F.col("asset_type")).alias("cabinet"), *ASSET_COLUMNS)
-    out = _widen(lv, LV_METRICS, head)
+    out = _widen(lv, LV_METRICS, head, fill=fill)
     return out.withColumn("operation_number", F.col("operation_number").try_cast("int"))
 
 
-def widen_ats(readings: DataFrame) -> DataFrame:
+def widen_ats(readings: DataFrame, fill: float | None = 0.0) -> DataFrame:
     """Transfer-switch readings: voltages ua..uc and currents ia..ic. The type splits at the
     first ``-`` into class and subclass (no subclass for the plain ``ATS`` type)."""
     ats = readings.where(is_ats(F.col("asset_type")))
@@ -96,7 +98,7 @@ def widen_ats(readings: DataFrame) -> DataFrame:
             F.split_part(t, F.lit("-"), F.lit(1)).alias("asset_class"),
             F.when(F.instr(t, "-") > 0,
                    F.substring(t, F.instr(t, "-") + 1, F.length(t))).alias("asset_subclass"))
-    return _widen(ats, ATS_METRICS, head, {m: m.capitalize() for m in ATS_METRICS})
+    return _widen(ats, ATS_METRICS, head, {m: m.capitalize() for m in ATS_METRICS}, fill)
 
 
 def classify_signals(signals: DataFrame) -> DataFrame:

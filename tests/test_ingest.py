@@ -208,3 +208,50 @@ def test_transformer_temperatures_per_8_hours(spark):
     assert set(got) == set(buckets)
     for k, v in buckets.items():
         assert abs(got[k][0] - sum(v) / len(v)) < 1e-9 and got[k][1] == max(v)
+
+
+def test_ingest_keeps_asset_weights(spark):
+    stored = assets(SMALL)
+    for r in ingest.mv_reading_ingest(spark, SMALL).select("device_id", "score_weight",
+                                                            "load_weight").distinct().collect():
+        assert (r["score_weight"], r["load_weight"]) == (stored[r["device_id"]][7],
+                                                         stored[r["device_id"]][8])
+
+
+def _made_up_readings(spark):
+    # made-up messages and assets for the test: two transfer switches typed both ways, one
+    # MV cabinet whose message lacks a metric
+    import datetime as dt
+
+    from switchyard.sources import messages
+
+    t = dt.datetime(2024, 1, 1)
+    raw = spark.createDataFrame([
+        (0, 1, t, '{"IEDName":"s1","CKType":"YC","ColTime":"2024-01-05 08:00:00","IEDParam":[{"VariableName":"Ua","Value":"230"}]}'),
+        (0, 2, t, '{"IEDName":"s2","CKType":"YC","ColTime":"2024-01-05 08:00:00","IEDParam":[{"VariableName":"Ia","Value":5}]}'),
+        (0, 3, t, '{"IEDName":"m1","CKType":"YC","ColTime":"2024-01-05 08:00:00","IEDParam":[{"VariableName":"APhaseCurrent","Value":"7"}]}'),
+    ], "topic_partition int, topic_offset long, received_at timestamp, payload string")
+    reg = spark.createDataFrame([
+        ("s1", "ATS", "A", None, "x", "400A", "I", None, None),
+        ("s2", "LV Switchgear-ATS", "B", None, "x", "400A", "I", None, None),
+        ("m1", "MV Switchgear", "C", None, "x", "630A", "I", 0.1, 0.2)],
+        "device_id string, asset_type string, model string, parent_id string, location string, "
+        "rating string, section string, score_weight double, load_weight double")
+    return messages.route_by_kind(messages.enrich(messages.parse_envelopes(raw), reg))[0]
+
+
+def test_both_transfer_switch_types_are_logged(spark):
+    from switchyard.operators import widen
+
+    rows = {r["device_id"]: r for r in widen.widen_ats(_made_up_readings(spark)).collect()}
+    assert (rows["s1"]["asset_class"], rows["s1"]["asset_subclass"], rows["s1"]["ua"]) == ("ATS", None, 230.0)
+    assert (rows["s2"]["asset_class"], rows["s2"]["asset_subclass"], rows["s2"]["ia"]) == (
+        "LV Switchgear", "ATS", 5.0)
+
+
+def test_absent_metrics_can_stay_null(spark):
+    from switchyard.operators import widen
+
+    readings = _made_up_readings(spark)
+    assert widen.widen_mv(readings).first()["b_phase_current"] == 0.0
+    assert widen.widen_mv(readings, fill=None).first()["b_phase_current"] is None
