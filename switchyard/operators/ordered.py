@@ -4,8 +4,10 @@ Ledgers, folds and count windows need each device's rows in time order. A window
 whole device would put a hot device (a third of all rows, say) into one task, so every helper
 here sorts rows inside *slices*: (key, day of the event time) by default. What crosses a slice
 edge (the neighbour row, a running total) comes from a summary with one row per slice, which
-is small and ordered per key cheaply. The large side is shuffled once, on (key, slice), and
-every later window, aggregate and join of a helper reuses that partitioning.
+is small and ordered per key cheaply. The rows are shuffled once, on (key, slice), and the
+windows, slice aggregates and the join back of the summary reuse that partitioning; the
+summary itself reads the input a second time, narrowly and partially aggregated before its
+small shuffle.
 
 All helpers take ``order``: the columns that fix the order inside a key, ending in a unique
 tie-breaker such as ``seq``. The first order column must be a timestamp; the slice is derived

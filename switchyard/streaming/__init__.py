@@ -1 +1,2 @@
-"""streaming package."""
+"""Structured Streaming forms: the ingest pipeline, change capture, and state-store
+operators for live scores, ledgers and event sequences."""
