@@ -78,3 +78,15 @@ def test_json_stream_with_declared_schema_and_stream_sql(spark):
          .foreachBatch(lambda df, bid: sink.extend(tuple(r) for r in df.collect())).start())
     q.awaitTermination()
     assert sink == [("u1", "APP")]
+
+
+def test_word_count_reports_lines_read_in_the_same_pass(spark):
+    from tests.conftest import SMALL, duck
+
+    docs = spark.read.parquet(f"{SMALL}/documents.parquet")
+    counts, observation = text.word_count_with_lines(docs)
+    counts.write.format("noop").mode("overwrite").save()
+    want = duck(SMALL).execute(
+        "SELECT count(*) FROM (SELECT unnest(string_split(text, chr(10))) FROM documents "
+        "WHERE text IS NOT NULL)").fetchall()[0][0]
+    assert observation.get["lines"] == want
