@@ -24,16 +24,30 @@ from pyspark.sql import functions as F
 SLICE = "_slice"
 
 
-def slice_of(ts: Column) -> Column:
-    """Default slice of a row: the UTC day of its event time."""
-    return F.to_date(ts)
+SLICE_UNITS = ("hour", "day", "week")
+SLICE_SETTING = "switchyard.slice"
+
+
+def slice_of(ts: Column, unit: str = "day") -> Column:
+    """Slice of a row: the UTC ``hour``, ``day`` (default) or ``week`` of its event time."""
+    if unit not in SLICE_UNITS:
+        raise ValueError(f"slice unit must be one of {SLICE_UNITS}, not {unit!r}")
+    return F.date_trunc(unit, ts)
+
+
+def slice_unit(df: DataFrame) -> str:
+    """The slice width set for the session (``switchyard.slice``), a day by default; finer
+    slices spread a very dense device over more tasks."""
+    return df.sparkSession.conf.get(SLICE_SETTING, "day")
 
 
 def _with_slice(df: DataFrame, keys: Sequence[str], order: Sequence[str], slicer) -> DataFrame:
     """Rows with their slice column (kept if a helper already added it)."""
     if SLICE in df.columns:
         return df
-    return df.withColumn(SLICE, (slicer or slice_of)(F.col(order[0])))
+    if slicer is not None:
+        return df.withColumn(SLICE, slicer(F.col(order[0])))
+    return df.withColumn(SLICE, slice_of(F.col(order[0]), slice_unit(df)))
 
 
 def drop_copies(df: DataFrame, keys: Sequence[str], order: Sequence[str],

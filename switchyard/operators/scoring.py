@@ -79,10 +79,10 @@ def live_health_score(signals: DataFrame, keys: Sequence[str], order: Sequence[s
     need non-null ``level`` and ``value``; returns the final state per key with the
     variable, value and time of its last row.
     """
-    from switchyard.operators.ordered import SLICE, drop_copies, slice_of
+    from switchyard.operators.ordered import SLICE, drop_copies, slice_of, slice_unit
 
-    rows = signals.where(F.col("level").isNotNull() & F.col("value").isNotNull()).withColumn(
-        SLICE, slice_of(F.col(order[0])))
+    rows = signals.where(F.col("level").isNotNull() & F.col("value").isNotNull())
+    rows = rows.withColumn(SLICE, slice_of(F.col(order[0]), slice_unit(rows)))
     part = [*keys, SLICE]
     entry = _slice_entry(rows, keys, order)
     rows = drop_copies(rows, keys, order, identity).join(entry, part, "inner")

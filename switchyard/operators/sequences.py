@@ -121,7 +121,7 @@ def purchase_paths(events: DataFrame, configs: DataFrame,
     rows = running(rows, keys, ["event_time"],
                    [("_close", "min", F.when(is_purchase, F.col("event_time")))],
                    descending=True, peers=True,
-                   slicer=lambda ms: F.to_date(F.timestamp_millis(ms)))
+                   slicer=lambda ms: F.date_trunc("day", F.timestamp_millis(ms)))
     paths = rows.where(F.col("_close").isNotNull()).groupBy(
         *keys, F.col("_close").alias("purchase_time")).agg(
         F.count(F.lit(1)).cast("int").alias("path_length"),

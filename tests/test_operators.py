@@ -264,3 +264,18 @@ def test_slices_spread_a_device_holding_most_rows(spark):
 def test_ledger_gaps_cross_day_slices(spark):
     r = ledgers.run_ledger_month(_readings(spark, [(0, 5), (1440 * 2, 0), (1440 * 5, 3)])).first()
     assert (r["run_min"], r["down_min"], r["status"]) == (2880, 4320, 0)
+
+
+def test_results_do_not_depend_on_the_slice_width(spark):
+    from tests.conftest import SMALL
+    from switchyard.plans import clicks, state
+
+    jobs = (state.live_health_score, state.mv_run_ledger_month, state.liveness_merge,
+            state.signal_clear_runs, state.mv_power_count_window_sum, clicks.purchase_paths)
+    by_day = [sorted(map(tuple, job(spark, SMALL).collect())) for job in jobs]
+    spark.conf.set("switchyard.slice", "hour")
+    try:
+        by_hour = [sorted(map(tuple, job(spark, SMALL).collect())) for job in jobs]
+    finally:
+        spark.conf.unset("switchyard.slice")
+    assert by_day == by_hour
