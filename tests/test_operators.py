@@ -267,15 +267,16 @@ def test_ledger_gaps_cross_day_slices(spark):
 
 
 def test_results_do_not_depend_on_the_slice_width(spark):
-    from tests.conftest import SMALL
     from switchyard.plans import clicks, state
+    from tests.conftest import SMALL, assert_same_rows
 
     jobs = (state.live_health_score, state.mv_run_ledger_month, state.liveness_merge,
             state.signal_clear_runs, state.mv_power_count_window_sum, clicks.purchase_paths)
-    by_day = [sorted(map(tuple, job(spark, SMALL).collect())) for job in jobs]
+    by_day = [[tuple(r) for r in job(spark, SMALL).collect()] for job in jobs]
     spark.conf.set("switchyard.slice", "hour")
     try:
-        by_hour = [sorted(map(tuple, job(spark, SMALL).collect())) for job in jobs]
+        by_hour = [[tuple(r) for r in job(spark, SMALL).collect()] for job in jobs]
     finally:
         spark.conf.unset("switchyard.slice")
-    assert by_day == by_hour
+    for day, hour in zip(by_day, by_hour):
+        assert_same_rows(hour, day)
