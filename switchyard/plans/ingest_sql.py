@@ -34,3 +34,26 @@ LV_THRESHOLD_ALARMS_SQL = (
 
 ASSET_PUBLISH_SQL = ("SELECT device_id AS key, to_json({'device_id': device_id, 'asset_type': asset_type, "
                      "'model': model})::VARCHAR AS value FROM assets")
+
+_PEN = "CASE {0} WHEN 1 THEN 40 WHEN 2 THEN 10 ELSE 5 END"
+_FLOOR = "CASE {0} WHEN 1 THEN 0 WHEN 2 THEN 70 ELSE 80 END"
+
+# Sequential fold over LV devices' stored signals together with their derived alarms.
+LV_ALARM_LIVE_SCORE_SQL = (
+    "WITH RECURSIVE derived AS (" + LV_THRESHOLD_ALARMS_SQL + "), "
+    "lvd AS (SELECT device_id FROM assets WHERE asset_type = 'ATS' OR asset_type LIKE 'LV Switchgear%'), "
+    "r AS (SELECT DISTINCT * FROM (SELECT s.device_id, event_time, seq, variable, value, level "
+    "FROM signal_history s JOIN lvd USING (device_id) UNION ALL "
+    "SELECT device_id, event_time, seq, variable, value, level FROM derived) "
+    "WHERE level IS NOT NULL AND value IS NOT NULL), "
+    "o AS (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY event_time, seq, variable) AS rn FROM r), "
+    "f0 AS (SELECT device_id, min(rn) AS rn FROM o WHERE value = 1 GROUP BY device_id), "
+    "fold(device_id, rn, score, worst) AS ("
+    f"SELECT o.device_id, o.rn, 100 - {_PEN.format('o.level')}, o.level FROM o JOIN f0 USING (device_id, rn) "
+    "UNION ALL "
+    f"SELECT o.device_id, o.rn, greatest(fold.score + CASE WHEN o.value = 1 THEN -1 ELSE 1 END * "
+    f"{_PEN.format('least(fold.worst, o.level)')}, {_FLOOR.format('least(fold.worst, o.level)')}), "
+    "least(fold.worst, o.level) FROM fold JOIN o ON o.device_id = fold.device_id AND o.rn = fold.rn + 1) "
+    "SELECT fold.device_id, CAST(fold.score AS INTEGER) AS score, CAST(fold.worst AS INTEGER) AS worst_level, "
+    "o.variable, o.value, o.event_time FROM fold JOIN o USING (device_id, rn) "
+    "QUALIFY row_number() OVER (PARTITION BY fold.device_id ORDER BY fold.rn DESC) = 1")

@@ -176,6 +176,11 @@ def test_asset_messages_round_trip(spark):
         assert (obj["device_id"], obj["asset_type"], obj["model"]) == (a[0], a[1], a[2])
 
 
+@pytest.mark.parametrize("folder", [SMALL, ODD], ids=["small", "odd"])
+def test_lv_alarm_live_score_matches_sequential_sql_fold(spark, folder):
+    check_against_sql(spark, ingest.lv_alarm_live_score, ingest_sql.LV_ALARM_LIVE_SCORE_SQL, folder)
+
+
 def test_lv_alarm_live_score_covers_lv_devices_only(spark):
     ids = {r["device_id"] for r in ingest.lv_alarm_live_score(spark, SMALL).collect()}
     types = {k: v[1] for k, v in assets(SMALL).items()}
