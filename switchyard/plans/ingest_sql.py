@@ -57,3 +57,21 @@ LV_ALARM_LIVE_SCORE_SQL = (
     "SELECT fold.device_id, CAST(fold.score AS INTEGER) AS score, CAST(fold.worst AS INTEGER) AS worst_level, "
     "o.variable, o.value, o.event_time FROM fold JOIN o USING (device_id, rn) "
     "QUALIFY row_number() OVER (PARTITION BY fold.device_id ORDER BY fold.rn DESC) = 1")
+
+
+def _key(name: str) -> str:
+    """The first key of ``obj`` equal to ``name`` ignoring case, as a JSON path."""
+    return (f"'$.\"' || list_filter(json_keys(obj), lambda x: lower(x) = '{name}')[1] || '\"'")
+
+
+DEVICE_DEAD_LETTERS_SQL = (
+    "WITH t AS (SELECT *, trim(payload) AS p FROM device_messages), "
+    "j AS (SELECT *, CASE WHEN p LIKE '{%}' AND json_valid(p) AND json_type(CAST(p AS JSON)) = 'OBJECT' "
+    "THEN CAST(p AS JSON) END AS obj FROM t), "
+    f"f AS (SELECT *, json_extract_string(obj, {_key('iedname')}) AS name, "
+    f"json_extract_string(obj, {_key('cktype')}) AS kind, "
+    f"json_extract_string(obj, {_key('coltime')}) AS ct FROM j) "
+    "SELECT topic_partition, topic_offset, payload AS content, received_at FROM f "
+    "WHERE NOT coalesce(obj IS NOT NULL AND length(name) > 0 AND kind IS NOT NULL "
+    "AND regexp_full_match(ct, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}') "
+    "AND try_strptime(ct, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false)")

@@ -72,6 +72,11 @@ def test_dead_letters_are_exactly_the_invalid_rows(spark, folder):
     assert_same_rows(got, want)
 
 
+@pytest.mark.parametrize("folder", [SMALL, ODD], ids=["small", "odd"])
+def test_dead_letters_match_reference_sql(spark, folder):
+    check_against_sql(spark, ingest.device_dead_letters, ingest_sql.DEVICE_DEAD_LETTERS_SQL, folder)
+
+
 @pytest.mark.parametrize("folder", [SMALL, ODD], ids=["small", "odd"])
 def test_ingest_keeps_valid_rows_of_known_devices(spark, folder):
     known = assets(folder)
