@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from switchyard.functions.catalogue import LEVELS
+
 _R = "CASE WHEN rating LIKE '%A' THEN TRY_CAST(substr(rating, 1, length(rating) - 1) AS DOUBLE) END"
 _CAB = ("CASE WHEN asset_type LIKE '%-Incoming' OR asset_type LIKE '%-Coupler' OR asset_type LIKE '%-Feeder' "
         "THEN 'acb' WHEN asset_type = 'ATS' OR asset_type LIKE '%-ATS' THEN 'ats' "
@@ -75,3 +77,37 @@ DEVICE_DEAD_LETTERS_SQL = (
     "WHERE NOT coalesce(obj IS NOT NULL AND length(name) > 0 AND kind IS NOT NULL "
     "AND regexp_full_match(ct, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}') "
     "AND try_strptime(ct, '%Y-%m-%d %H:%M:%S') IS NOT NULL, false)")
+
+
+_VALID = (
+    "WITH t AS (SELECT *, trim(payload) AS p FROM device_messages), "
+    "j AS (SELECT *, CASE WHEN p LIKE '{%}' AND json_valid(p) AND json_type(CAST(p AS JSON)) = 'OBJECT' "
+    "THEN CAST(p AS JSON) END AS obj FROM t), "
+    f"f AS (SELECT *, json_extract_string(obj, {_key('iedname')}) AS name, "
+    f"json_extract_string(obj, {_key('cktype')}) AS kind, "
+    f"json_extract_string(obj, {_key('coltime')}) AS ct, json_extract(obj, {_key('iedparam')}) AS params FROM j), "
+    "v AS (SELECT * FROM f WHERE obj IS NOT NULL AND length(name) > 0 AND kind IS NOT NULL "
+    "AND regexp_full_match(ct, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}') "
+    "AND try_strptime(ct, '%Y-%m-%d %H:%M:%S') IS NOT NULL)")
+
+_LEVEL_CASE = "CASE " + " ".join(f"WHEN variable = '{name}' THEN {lv}" for name, lv in LEVELS.items()) + " END"
+
+_SIGNALS = (
+    f"{_VALID}, y AS (SELECT name AS device_id, CAST(strptime(ct, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS event_time, "
+    f"topic_offset AS seq, json_extract(params, '$[0]') AS e FROM v JOIN assets a ON a.device_id = v.name "
+    f"WHERE kind = 'YX' AND json_type(params) = 'ARRAY' AND json_array_length(params) > 0), "
+    f"z AS (SELECT device_id, event_time, seq, "
+    f"json_extract_string(e, '$.\"' || list_filter(json_keys(e), lambda x: lower(x) = 'variablename')[1] || '\"') AS variable, "
+    f"TRY_CAST(json_extract_string(e, '$.\"' || list_filter(json_keys(e), lambda x: lower(x) = 'value')[1] || '\"') AS INTEGER) AS value "
+    f"FROM y), sg AS (SELECT device_id, event_time, seq, variable, value, {_LEVEL_CASE} AS level FROM z)")
+
+SIGNAL_INGEST_SQL = f"{_SIGNALS} SELECT * FROM sg"
+
+MESSAGE_TO_MV_HEALTH_MONTH_SQL = (
+    f"{_SIGNALS}, g AS (SELECT sg.device_id, strftime(event_time, '%Y-%m') AS period, "
+    "max(CASE WHEN level = 1 THEN 1 ELSE 0 END) AS h1, max(CASE WHEN level = 2 THEN 1 ELSE 0 END) AS h2, "
+    "max(CASE WHEN level = 3 THEN 1 ELSE 0 END) AS h3, min(level) AS worst FROM sg "
+    "JOIN assets a ON a.device_id = sg.device_id AND a.asset_type = 'MV Switchgear' "
+    "WHERE value = 1 AND level IS NOT NULL GROUP BY ALL) "
+    "SELECT device_id, period, CAST(greatest(100 - 40 * h1 - 10 * h2 - 5 * h3, "
+    "CASE worst WHEN 1 THEN 0 WHEN 2 THEN 70 ELSE 80 END) AS INTEGER) AS score FROM g")

@@ -73,8 +73,9 @@ def test_dead_letters_are_exactly_the_invalid_rows(spark, folder):
 
 
 @pytest.mark.parametrize("folder", [SMALL, ODD], ids=["small", "odd"])
-def test_dead_letters_match_reference_sql(spark, folder):
-    check_against_sql(spark, ingest.device_dead_letters, ingest_sql.DEVICE_DEAD_LETTERS_SQL, folder)
+@pytest.mark.parametrize("name", ["device_dead_letters", "signal_ingest", "message_to_mv_health_month"])
+def test_message_jobs_match_reference_sql(spark, folder, name):
+    check_against_sql(spark, getattr(ingest, name), getattr(ingest_sql, name.upper() + "_SQL"), folder)
 
 
 @pytest.mark.parametrize("folder", [SMALL, ODD], ids=["small", "odd"])
