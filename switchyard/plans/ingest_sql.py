@@ -111,3 +111,20 @@ MESSAGE_TO_MV_HEALTH_MONTH_SQL = (
     "WHERE value = 1 AND level IS NOT NULL GROUP BY ALL) "
     "SELECT device_id, period, CAST(greatest(100 - 40 * h1 - 10 * h2 - 5 * h3, "
     "CASE worst WHEN 1 THEN 0 WHEN 2 THEN 70 ELSE 80 END) AS INTEGER) AS score FROM g")
+
+MESSAGE_TO_LIVE_HEALTH_SCORE_SQL = (
+    "WITH RECURSIVE " + _SIGNALS[len("WITH "):].replace(
+        "t AS (SELECT *, trim(payload) AS p FROM device_messages)",
+        "t AS (SELECT *, trim(payload) AS p FROM device_messages WHERE payload IS NOT NULL "
+        "QUALIFY row_number() OVER (PARTITION BY payload ORDER BY topic_partition, topic_offset) = 1)", 1)
+    + ", r AS (SELECT * FROM sg WHERE level IS NOT NULL AND value IS NOT NULL), "
+    "o AS (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY event_time, seq, variable) AS rn FROM r), "
+    "f0 AS (SELECT device_id, min(rn) AS rn FROM o WHERE value = 1 GROUP BY device_id), "
+    "fold(device_id, rn, score, worst) AS ("
+    f"SELECT o.device_id, o.rn, 100 - {_PEN.format('o.level')}, o.level FROM o JOIN f0 USING (device_id, rn) "
+    "UNION ALL "
+    f"SELECT o.device_id, o.rn, greatest(fold.score + CASE WHEN o.value = 1 THEN -1 ELSE 1 END * "
+    f"{_PEN.format('least(fold.worst, o.level)')}, {_FLOOR.format('least(fold.worst, o.level)')}), "
+    "least(fold.worst, o.level) FROM fold JOIN o ON o.device_id = fold.device_id AND o.rn = fold.rn + 1) "
+    "SELECT device_id, CAST(score AS INTEGER) AS score, CAST(worst AS INTEGER) AS worst_level FROM fold "
+    "QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY rn DESC) = 1")

@@ -73,7 +73,8 @@ def test_dead_letters_are_exactly_the_invalid_rows(spark, folder):
 
 
 @pytest.mark.parametrize("folder", [SMALL, ODD], ids=["small", "odd"])
-@pytest.mark.parametrize("name", ["device_dead_letters", "signal_ingest", "message_to_mv_health_month"])
+@pytest.mark.parametrize("name", ["device_dead_letters", "signal_ingest", "message_to_mv_health_month",
+                                  "message_to_live_health_score"])
 def test_message_jobs_match_reference_sql(spark, folder, name):
     check_against_sql(spark, getattr(ingest, name), getattr(ingest_sql, name.upper() + "_SQL"), folder)
 
