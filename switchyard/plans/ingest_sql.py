@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from switchyard.functions.catalogue import LEVELS
+from switchyard.functions.metrics import (ATS_METRICS, LV_METRICS, MV_METRICS, TX_METRICS,
+                                          wire_name)
 
 _R = "CASE WHEN rating LIKE '%A' THEN TRY_CAST(substr(rating, 1, length(rating) - 1) AS DOUBLE) END"
 _CAB = ("CASE WHEN asset_type LIKE '%-Incoming' OR asset_type LIKE '%-Coupler' OR asset_type LIKE '%-Feeder' "
@@ -128,3 +130,59 @@ MESSAGE_TO_LIVE_HEALTH_SCORE_SQL = (
     "least(fold.worst, o.level) FROM fold JOIN o ON o.device_id = fold.device_id AND o.rn = fold.rn + 1) "
     "SELECT device_id, CAST(score AS INTEGER) AS score, CAST(worst AS INTEGER) AS worst_level FROM fold "
     "QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY rn DESC) = 1")
+
+
+def _elem_field(e: str, name: str) -> str:
+    return (f"json_extract_string({e}, '$.\"' || list_filter(json_keys({e}), "
+            f"lambda x: lower(x) = '{name}')[1] || '\"')")
+
+
+def _metric(wire: str) -> str:
+    first = (f"list_filter(els, lambda e: {_elem_field('e', 'variablename')} = '{wire}')[1]")
+    return f"coalesce(TRY_CAST({_elem_field(first, 'value')} AS DOUBLE), 0.0)"
+
+
+_ASSET_COLS = ("a.asset_type, trim(a.model) AS model, a.parent_id, a.location, a.rating, a.section, "
+               "a.score_weight, a.load_weight")
+
+
+def _readings(where: str, metrics, head: str, wires=None) -> str:
+    wires = wires or {}
+    cols = ", ".join(f"{_metric(wires.get(m, wire_name(m)))} AS {m}" for m in metrics)
+    return (f"{_VALID}, y AS (SELECT v.*, a.*, CASE WHEN json_type(params) = 'ARRAY' THEN "
+            f"json_extract(params, '$[*]') END AS els FROM v JOIN assets a ON a.device_id = v.name "
+            f"WHERE kind = 'YC' AND ({where})), "
+            f"w AS (SELECT name AS device_id, CAST(strptime(ct, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS event_time, "
+            f"topic_offset AS seq, {head}, {cols} FROM y)")
+
+
+_HEAD = ("asset_type, trim(model) AS model, parent_id, location, rating, section, score_weight, "
+         "load_weight")
+_CAB = ("CASE WHEN asset_type LIKE '%-Incoming' OR asset_type LIKE '%-Coupler' OR asset_type LIKE '%-Feeder' "
+        "THEN 'acb' WHEN asset_type = 'ATS' OR asset_type LIKE '%-ATS' THEN 'ats' "
+        "WHEN asset_type LIKE '%-Capacitor' THEN 'capacitor' WHEN asset_type LIKE '%-Drawer' THEN 'drawer' END")
+
+MV_READING_INGEST_SQL = _readings("asset_type = 'MV Switchgear'", MV_METRICS, _HEAD) + " SELECT * FROM w"
+TX_READING_INGEST_SQL = _readings("asset_type = 'Transformer'", TX_METRICS, _HEAD) + " SELECT * FROM w"
+LV_READING_INGEST_SQL = (
+    _readings("asset_type LIKE 'LV Switchgear%'", LV_METRICS, f"{_CAB} AS cabinet, {_HEAD}")
+    + " SELECT * REPLACE (TRY_CAST(trunc(operation_number) AS INTEGER) AS operation_number) FROM w")
+ATS_READING_LOG_SQL = (
+    _readings("asset_type = 'ATS' OR asset_type LIKE '%-ATS'", ATS_METRICS,
+              "split_part(asset_type, '-', 1) AS asset_class, CASE WHEN instr(asset_type, '-') > 0 "
+              "THEN substr(asset_type, instr(asset_type, '-') + 1) END AS asset_subclass",
+              {m: m.capitalize() for m in ATS_METRICS})
+    + " SELECT * FROM w")
+MESSAGE_TO_MV_LATEST_READINGS_SQL = (
+    _readings("asset_type = 'MV Switchgear'", MV_METRICS, _HEAD)
+    + " SELECT device_id, event_time, " + ", ".join(MV_METRICS) + " FROM w QUALIFY row_number() OVER "
+    "(PARTITION BY device_id ORDER BY event_time DESC, seq DESC) = 1")
+ATS_CURRENT_READING_SQL = (ATS_READING_LOG_SQL.replace(" SELECT * FROM w", "") +
+                           " SELECT * FROM w QUALIFY row_number() OVER "
+                           "(PARTITION BY device_id ORDER BY event_time DESC, seq DESC) = 1")
+_TX_TEMPS = ", ".join(f"avg({m}) AS avg_{m}, max({m}) AS max_{m}" for m in TX_METRICS)
+TX_TEMPERATURE_SQL = (
+    _readings("asset_type = 'Transformer'", TX_METRICS, _HEAD)
+    + " SELECT device_id, strftime(date_trunc('day', event_time) + INTERVAL "
+    "(CAST(floor(hour(event_time) / 8) * 8 AS INT)) HOUR + INTERVAL 28799 SECOND, '%Y-%m-%d %H:%M:%S') AS bucket, "
+    + _TX_TEMPS + " FROM w GROUP BY ALL")

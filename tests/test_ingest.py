@@ -74,9 +74,14 @@ def test_dead_letters_are_exactly_the_invalid_rows(spark, folder):
 
 @pytest.mark.parametrize("folder", [SMALL, ODD], ids=["small", "odd"])
 @pytest.mark.parametrize("name", ["device_dead_letters", "signal_ingest", "message_to_mv_health_month",
-                                  "message_to_live_health_score"])
+                                  "message_to_live_health_score", "message_to_mv_latest_readings",
+                                  "mv_reading_ingest", "tx_reading_ingest", "lv_reading_ingest",
+                                  "ats_reading_log", "ats_current_reading", "tx_temperature"])
 def test_message_jobs_match_reference_sql(spark, folder, name):
-    check_against_sql(spark, getattr(ingest, name), getattr(ingest_sql, name.upper() + "_SQL"), folder)
+    from switchyard.plans import tx
+
+    job = getattr(ingest, name, None) or getattr(tx, name)
+    check_against_sql(spark, job, getattr(ingest_sql, name.upper() + "_SQL"), folder)
 
 
 @pytest.mark.parametrize("folder", [SMALL, ODD], ids=["small", "odd"])
