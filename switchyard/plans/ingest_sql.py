@@ -186,3 +186,11 @@ TX_TEMPERATURE_SQL = (
     + " SELECT device_id, strftime(date_trunc('day', event_time) + INTERVAL "
     "(CAST(floor(hour(event_time) / 8) * 8 AS INT)) HOUR + INTERVAL 28799 SECOND, '%Y-%m-%d %H:%M:%S') AS bucket, "
     + _TX_TEMPS + " FROM w GROUP BY ALL")
+
+DEVICE_MESSAGE_INGEST_SQL = (
+    f"{_VALID}, y AS (SELECT v.*, a.*, CASE WHEN json_type(params) = 'ARRAY' THEN "
+    f"json_extract(params, '$[*]') END AS els FROM v JOIN assets a ON a.device_id = v.name) "
+    f"SELECT topic_partition, topic_offset, name AS device_id, kind, "
+    f"CAST(strptime(ct, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS event_time, "
+    f"list_transform(els, lambda e: {{'variable': {_elem_field('e', 'variablename')}, "
+    f"'value': {_elem_field('e', 'value')}}}) AS params, {_HEAD} FROM y")

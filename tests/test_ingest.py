@@ -76,7 +76,8 @@ def test_dead_letters_are_exactly_the_invalid_rows(spark, folder):
 @pytest.mark.parametrize("name", ["device_dead_letters", "signal_ingest", "message_to_mv_health_month",
                                   "message_to_live_health_score", "message_to_mv_latest_readings",
                                   "mv_reading_ingest", "tx_reading_ingest", "lv_reading_ingest",
-                                  "ats_reading_log", "ats_current_reading", "tx_temperature"])
+                                  "ats_reading_log", "ats_current_reading", "tx_temperature",
+                                  "device_message_ingest", "asset_publish"])
 def test_message_jobs_match_reference_sql(spark, folder, name):
     from switchyard.plans import tx
 
