@@ -18,6 +18,7 @@ from switchyard.operators.latest import first_by, latest_by
 from switchyard.operators.scoring import health_score
 from switchyard.operators.scoring import live_health_score as fold_health
 from switchyard.plans.common import attach, devices
+from switchyard.session import cut_lineage
 from switchyard.sources import messages
 from switchyard.sources.tables import read_table
 
@@ -102,7 +103,7 @@ def message_to_live_health_score(spark: SparkSession, folder: str) -> DataFrame:
     yx = messages.route_by_kind(enriched)[1].select(
         "_payload_key", "topic_partition", "topic_offset", "device_id", "event_time", "params")
     first = first_by(yx, ["_payload_key"], ["topic_partition", "topic_offset"])
-    sig = widen.classify_signals(first)
+    sig = cut_lineage(widen.classify_signals(first))
     return fold_health(sig, ["device_id"], SIGNAL_ORDER).select("device_id", "score",
                                                                 "worst_level")
 
@@ -124,7 +125,7 @@ def lv_alarm_live_score(spark: SparkSession, folder: str) -> DataFrame:
     stored = attach(read_table(spark, folder, "signal_history").select(
         "device_id", "event_time", "seq", "variable", "value", "level"), lv, ())
     derived = derive_alarms(_lv_readings_with_assets(spark, folder))
-    return fold_health(stored.unionByName(derived), ["device_id"], SIGNAL_ORDER)
+    return fold_health(cut_lineage(stored.unionByName(derived)), ["device_id"], SIGNAL_ORDER)
 
 
 def asset_publish(spark: SparkSession, folder: str) -> DataFrame:
