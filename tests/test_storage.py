@@ -74,3 +74,24 @@ def test_messages_keep_nulls_and_keys(spark):
     msgs = topics.to_messages(assets, "device_id", ["device_id", "asset_type", "parent_id"])
     row = msgs.where(F.col("value").contains('"parent_id":null')).first()
     assert row is not None and row["key"] in row["value"]
+
+
+def test_cell_scan_limited_to_a_key_range(spark):
+    from switchyard.plans.shop import ORDERS_SCHEMA
+
+    cells_df = shop.orders_full_pull_cells(spark, SMALL)
+    part = cells.scan_cells(cells_df, "f", ORDERS_SCHEMA, "order_id", key_range=("1", "2"))
+    ids = [r["order_id"] for r in part.collect()]
+    assert ids and all("1" <= str(i) < "2" for i in ids)
+    orders = spark.read.parquet(os.path.join(SMALL, "shop_orders.parquet"))
+    # the text range ["1", "2") holds exactly the keys whose text starts with "1"
+    assert len(ids) == orders.where(F.col("order_id").cast("string").startswith("1")).count()
+
+
+def test_published_messages_round_trip_as_json_lines(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="topic-"), "assets")
+    assets = spark.read.parquet(os.path.join(SMALL, "assets.parquet"))
+    topics.publish_files(topics.to_messages(assets, "device_id", ["device_id", "model"]), path)
+    back = spark.read.json(path)
+    assert back.count() == assets.count()
+    assert {r["key"] for r in back.collect()} == {r["device_id"] for r in assets.collect()}
