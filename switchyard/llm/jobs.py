@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchyard.llm import bpe, decontaminate
+from switchyard.llm import bpe, decontaminate, quality
+from switchyard.session import cut_lineage
 from switchyard.sources.tables import read_table
 
 
@@ -34,3 +35,11 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
                           F.sha2("ids", 256).alias("ids_sha256"))
     return bpe.decode(kept, tokenizer_file()).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document and whether the quality rules keep it."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
+    measured = cut_lineage(quality.measure(docs).drop("text"))
+    return quality.judge(measured, quality.fit(measured)).select(
+        "doc_id", *quality.COUNTS, "base_failed", "kept")
