@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.llm.frames import without
-from switchyard.operators.dims import bounded_broadcast
+from switchyard.operators.dims import BROADCAST_ROW_LIMIT, bounded_broadcast
 from switchyard.session import cut_lineage
 
 _SPACE = r"[\x20\x09-\x0D]+"
@@ -116,7 +116,7 @@ def _distance(df: DataFrame) -> DataFrame:
 
 
 def fit(measured: DataFrame, by: tuple[str, str] = ("lang", "source"), least: int = 100,
-        rounds: int = 4) -> DataFrame:
+        rounds: int = 3) -> DataFrame:
     """Centre and covariance factor for every (language, source) in ``measured``.
 
     Only documents that pass the fixed limits count. A source with fewer than ``least`` of them in
@@ -135,10 +135,12 @@ def fit(measured: DataFrame, by: tuple[str, str] = ("lang", "source"), least: in
     pools = cut_lineage(counts.join(of_lang, "_lang", "left").select("_group", F.when(~small, F.col("_group"))
                         .when(F.col("_rest") >= least, F.concat(F.lit("lang "), "_lang"))
                         .otherwise(F.lit("all")).alias("_pool")))
-    rows = rows.join(bounded_broadcast(pools), "_group").select("_pool", *_X)
+    few = pools.count() <= BROADCAST_ROW_LIMIT
+    beside = lambda rows, table: rows.join(F.broadcast(table) if few else table, "_pool")
+    rows = rows.join(F.broadcast(pools) if few else pools, "_group").select("_pool", *_X)
 
     middle = rows.groupBy("_pool").agg(*[F.percentile_approx(x, 0.5, 1000).alias(f"_m{k}") for k, x in enumerate(_X)])
-    spread = (rows.join(bounded_broadcast(middle), "_pool").groupBy("_pool")
+    spread = (beside(rows, middle).groupBy("_pool")
               .agg(*[F.first(f"_m{k}").alias(f"_m{k}") for k in range(_SIZE)],
                    *[(F.percentile_approx(F.abs(F.col(x) - F.col(f"_m{k}")), 0.5, 1000) * 1.4826).alias(f"_s{k}")
                      for k, x in enumerate(_X)]))
@@ -147,17 +149,17 @@ def fit(measured: DataFrame, by: tuple[str, str] = ("lang", "source"), least: in
         (F.greatest(F.col(f"_s{k}"), F.lit(floors[k])) ** 2 if i == k else F.lit(0.0)).alias(f"_c{i}{k}")
         for k in range(_SIZE) for i in range(k, _SIZE)])
     for _ in range(rounds):
-        groups = bounded_broadcast(cut_lineage(_factored(groups)))
-        placed = _distance(rows.join(groups, "_pool")).select("_pool", "_d", *_X)
+        groups = cut_lineage(_factored(groups))
+        placed = _distance(beside(rows, groups)).select("_pool", "_d", *_X)
         near = placed.groupBy("_pool").agg(F.percentile_approx("_d", 0.75, 1000).alias("_near"))
-        inner = placed.join(bounded_broadcast(cut_lineage(near)), "_pool").where("_d <= _near")
+        inner = beside(placed, near).where("_d <= _near")
         groups = inner.groupBy("_pool").agg(
             *[F.avg(x).alias(f"_m{k}") for k, x in enumerate(_X)],
             *[(F.covar_pop(_X[i], _X[k]) + (floors[k] ** 2 if i == k else 0.0)).alias(f"_c{i}{k}")
               for k in range(_SIZE) for i in range(k, _SIZE)])
     groups = cut_lineage(_factored(groups))
     # The nearest documents vary less than all do: scale so that the median distance is as expected.
-    scale = (_distance(rows.join(bounded_broadcast(groups), "_pool")).groupBy("_pool")
+    scale = (_distance(beside(rows, groups)).groupBy("_pool")
              .agg((F.percentile_approx("_d", 0.5, 1000) / chi_square(0.5)).alias("_scale")))
     return cut_lineage(pools.join(groups, "_pool").join(scale, "_pool").drop("_pool"))
 
