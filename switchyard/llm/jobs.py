@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchyard.llm import bpe, decontaminate, quality
+from switchyard.llm import bpe, decontaminate, lines, quality
 from switchyard.session import cut_lineage
 from switchyard.sources.tables import read_table
 
@@ -43,3 +43,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     measured = cut_lineage(quality.measure(docs).drop("text"))
     return quality.judge(measured, quality.fit(measured)).select(
         "doc_id", *quality.COUNTS, "base_failed", "kept")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the line runs that an earlier document has too."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return lines.remove_repeated_lines(docs)
