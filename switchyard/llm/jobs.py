@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchyard.llm import bpe, decontaminate, lines, quality
+from switchyard.llm import bpe, decontaminate, lines, quality, similar
 from switchyard.session import cut_lineage
 from switchyard.sources.tables import read_table
 
@@ -49,3 +49,9 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Every document's text without the line runs that an earlier document has too."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return lines.remove_repeated_lines(docs)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its class of copies and near copies and its number of links."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return similar.similar_texts(docs).drop("text_key")
