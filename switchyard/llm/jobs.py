@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchyard.llm import bpe, decontaminate, lines, quality, similar
+from switchyard.llm import bpe, chat, decontaminate, lines, quality, similar
 from switchyard.session import cut_lineage
 from switchyard.sources.tables import read_table
 
@@ -55,3 +55,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its class of copies and near copies and its number of links."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return similar.similar_texts(docs).drop("text_key")
+
+
+def rendered_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The logged conversations that are no beginning of a longer one, rendered for training."""
+    return chat.render_conversations(read_table(spark, folder, "conversations"))
