@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchyard.llm import bpe, chat, decontaminate, lines, quality, similar
+from switchyard.llm import bpe, chat, decontaminate, lines, quality, similar, toxicity
 from switchyard.session import cut_lineage
 from switchyard.sources.tables import read_table
 
@@ -60,3 +60,12 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def rendered_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """The logged conversations that are no beginning of a longer one, rendered for training."""
     return chat.render_conversations(read_table(spark, folder, "conversations"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, by a model that has not seen a fifth of the labels."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(toxicity.fold(F.col("doc_id"), 5) == 0, F.lit(False))
+    model = toxicity.fit_on(docs, read_table(spark, folder, "labels").where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
