@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchyard.llm import bpe, chat, decontaminate, lines, quality, similar, toxicity
+from switchyard.llm import (bpe, chat, decontaminate, licences, lines, quality, similar,
+                            toxicity)
 from switchyard.session import cut_lineage
 from switchyard.sources.tables import read_table
 
@@ -69,3 +70,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit_on(docs, read_table(spark, folder, "labels").where(~held_out))
     return toxicity.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return licences.find_licences(docs).select("doc_id", "licences")
