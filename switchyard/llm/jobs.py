@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchyard.llm import (bpe, chat, decontaminate, licences, lines, quality, similar,
+from switchyard.llm import (bpe, chat, decontaminate, language_model, licences, lines, quality, similar,
                             toxicity)
 from switchyard.session import cut_lineage
 from switchyard.sources.tables import read_table
@@ -76,3 +76,10 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document names."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return licences.find_licences(docs).select("doc_id", "licences")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document by a model of nine tenths of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return language_model.score_texts(docs.withColumn(
+        "held_out", F.coalesce(toxicity.fold(F.col("doc_id"), 10) == 0, F.lit(False))))
