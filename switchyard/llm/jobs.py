@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchyard.llm import (bpe, chat, decontaminate, language_model, licences, lines, quality, similar,
+from switchyard.llm import (bpe, chat, decontaminate, language_model, licences, lines, passages, quality, similar,
                             toxicity)
 from switchyard.session import cut_lineage
 from switchyard.sources.tables import read_table
@@ -83,3 +83,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return language_model.score_texts(docs.withColumn(
         "held_out", F.coalesce(toxicity.fold(F.col("doc_id"), 10) == 0, F.lit(False))))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The passages that documents share, each with the document that keeps it."""
+    return passages.repeated_passages(read_table(spark, folder, "documents"))

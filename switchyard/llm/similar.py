@@ -128,6 +128,27 @@ def _verify(threshold: float):
     return run
 
 
+def candidate_groups(prefixes: DataFrame) -> DataFrame:
+    """``node`` and ``root`` of the keys that share a prefix with others, directly or through others;
+    ``prefixes`` has ``_key`` and ``_prefix``."""
+    shared = (prefixes.groupBy("_prefix").agg(F.min("_key").alias("b"), F.max("_key").alias("_last"))
+              .where("b <> _last").select("_prefix", "b"))
+    return components(prefixes.join(shared, "_prefix").select(F.col("_key").alias("a"), "b"))
+
+
+def compare_groups(members: DataFrame, threshold: float) -> DataFrame:
+    """Compare all sets of each candidate group, block by block: ``members`` has ``_key``, its
+    group's ``root``, the packed ``_set`` and its ``_size``. Each comparison of two blocks gives the
+    keys it linked (``_key``), with the number of links and a key (``_root``) that connects them."""
+    blocks = members.groupBy("root").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("_size") / BLOCK_SHINGLES)).cast("int").alias("_blocks"))
+    placed = members.join(blocks, "root").withColumn("_block", F.pmod(F.xxhash64("_key"), "_blocks").cast("int"))
+    tasks = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_other")).select(
+        "root", F.least("_block", "_other").alias("_i"), F.greatest("_block", "_other").alias("_j"),
+        (F.col("_block") > F.col("_other")).cast("int").alias("_side"), "_key", "_set")
+    return cut_lineage(tasks.groupBy("root", "_i", "_j").applyInArrow(_verify(threshold), _LINKS))
+
+
 def similar_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, text: str = "text",
                   doc_id: str = "doc_id", trees: int = TREES, recall: float = RECALL) -> DataFrame:
     """For every row of ``docs``: ``doc_id``, ``text_key``, ``class_id``, ``n_links``, ``n_copies``.
@@ -147,10 +168,8 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, text:
     texts = sketched.groupBy("text_key").agg(F.min("doc_id").alias("_least"), F.count("*").alias("n_copies"),
                                              F.first("_prefixes").alias("_prefixes"))
     texts = cut_lineage(texts)
-    prefixes = texts.select("text_key", F.explode("_prefixes").alias("_prefix"))
-    shared = (prefixes.groupBy("_prefix").agg(F.min("text_key").alias("b"), F.max("text_key").alias("_last"))
-              .where("b <> _last").select("_prefix", "b"))
-    groups = components(prefixes.join(shared, "_prefix").select(F.col("text_key").alias("a"), "b"))
+    prefixes = texts.select(F.col("text_key").alias("_key"), F.explode("_prefixes").alias("_prefix"))
+    groups = candidate_groups(prefixes)
 
     # One row of each candidate text brings its words.
     chosen = groups.join(texts.select("text_key", "_least"), groups["node"] == texts["text_key"]).select(
@@ -158,13 +177,7 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, text:
     members = (named.join(chosen, (named["text_key"] == chosen["_key"]) & named["doc_id"].eqNullSafe(chosen["_least"]))
                .select("_key", "root", "_body"))
     members = cut_lineage(_with_shingles(members, "_body", words).dropDuplicates(["_key"]))
-    blocks = members.groupBy("root").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("_size") / BLOCK_SHINGLES)).cast("int").alias("_blocks"))
-    placed = members.join(blocks, "root").withColumn("_block", F.pmod(F.xxhash64("_key"), "_blocks").cast("int"))
-    tasks = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_other")).select(
-        "root", F.least("_block", "_other").alias("_i"), F.greatest("_block", "_other").alias("_j"),
-        (F.col("_block") > F.col("_other")).cast("int").alias("_side"), "_key", "_set")
-    found = cut_lineage(tasks.groupBy("root", "_i", "_j").applyInArrow(_verify(threshold), _LINKS))
+    found = compare_groups(members, threshold)
 
     links = found.groupBy("_key").agg(F.sum("_links").alias("n_links"))
     roots = components(found.select(F.col("_key").alias("a"), F.col("_root").alias("b")))
