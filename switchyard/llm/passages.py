@@ -22,9 +22,11 @@ from switchyard.session import cut_lineage
 SHINGLE = 5
 # A paragraph runs from one break to the first that is LEAST words on; breaks are at most GAP apart.
 LEAST, GAP = 20, 12
-# Five bands of two values: paragraphs of similarity 0.8 share one with probability 0.99.
-BANDS, ROWS = 5, 2
-_FACTORS = mix(np.arange(101, 101 + BANDS * ROWS, dtype=np.uint64)) | np.uint64(1)
+# Each band is one MinHash value with a paragraph's first two words (three bands) or last two (two
+# bands), which keeps overlapping neighbours apart. Of paragraphs of similarity 0.8 that begin alike
+# 99 % share a band, of those that end alike 96 %.
+BANDS = 5
+_FACTORS = mix(np.arange(101, 101 + BANDS, dtype=np.uint64)) | np.uint64(1)
 _FOUND = "_key binary, doc_id long, first_word long, n_words long, _prefixes array<long>, _set binary, _size long"
 
 
@@ -73,13 +75,12 @@ def _banded(batch: Batch):
     shingles = _shingled(words)
     keys = np.empty((len(first), BANDS), np.uint64)
     width = LEAST - SHINGLE + 1
-    for band in range(BANDS):
-        key = np.full(len(first), band + 1, np.uint64)
-        for row in range(ROWS):
-            least = _reach(shingles * _FACTORS[band * ROWS + row], width, np.minimum) if len(first) else shingles
-            # two stretches of the least width cover a paragraph
-            key = mix(key * np.uint64(3) + np.minimum(least[first], least[end - SHINGLE + 1 - width]))
-        keys[:, band] = key
+    for band in range(BANDS if len(first) else 0):
+        least = _reach(shingles * _FACTORS[band], width, np.minimum)
+        # two stretches of the least width cover a paragraph
+        value = np.minimum(least[first], least[end - SHINGLE + 1 - width])
+        edge = first if band < 3 else end - 2
+        keys[:, band] = mix(mix(mix(value + np.uint64(band)) + words[edge]) + words[edge + 1])
     return text, first, end, shingles, keys
 
 

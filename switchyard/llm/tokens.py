@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from switchyard.llm.words import Words, split_words, text_blocks
 from switchyard.session import cut_lineage
 
-BATCH_WORDS = 600_000
+BATCH_WORDS = 900_000
 PART_KEYS = 1_500_000
 
 _BATCH = "batch long, held_out boolean, ids array<long>, bounds binary, vocabulary binary, codes binary, n_words long"
