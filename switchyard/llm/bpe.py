@@ -25,7 +25,7 @@ from switchyard.llm.frames import add_block_columns
 from switchyard.llm.words import AS_WRITTEN, BLANK_SEPARATED, split_words
 
 # Words kept with their tokens in each Python process; beyond it the table starts anew.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 120_000
 _END = "\n"  # stands for the end-of-word suffix; no byte is spelled so
 
 
@@ -71,7 +71,7 @@ class Vocabulary:
             self._automaton.add_word(token, (len(token), i))
         self._automaton.make_automaton()
         self._shorter: dict[int, int | None] = {}
-        self._compatible: dict[tuple[int, int], bool] = {}
+        self._compatible: dict[int, bool] = {}
         self._words: dict[bytes, tuple[int, ...]] = {}
         self._spelled: dict[str, tuple[int, ...]] = {}
 
@@ -107,16 +107,17 @@ class Vocabulary:
         It does unless a token at the right edge of ``left`` and one at the left edge of
         ``right``, present at the same time, would merge before either is absorbed. Among equal
         merges the leftmost comes first."""
-        known = self._compatible.get((left, right))
+        pair = left << 32 | right
+        known = self._compatible.get(pair)
         if known is None:
             known = not any(
                 (rank := self.merged.get((a, b))) is not None and rank < a_gone and rank <= b_gone
                 and a_made < b_gone and b_made < a_gone
                 for a, a_made, a_gone in self._edge(left, 1)
                 for b, b_made, b_gone in self._edge(right, 0))
-            if len(self._compatible) > 4 * KNOWN_WORDS:
+            if len(self._compatible) >= 2 * KNOWN_WORDS:
                 self._compatible.clear()
-            self._compatible[left, right] = known
+            self._compatible[pair] = known
         return known
 
     def _encode_spelled(self, word: str) -> tuple[int, ...]:
