@@ -131,9 +131,10 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Rows of the same id are one document and do not repeat each other."""
     stored = store_batches(docs.select("doc_id", "text", F.lit(False).alias("held_out")), LETTERS_AND_DIGITS)
     found = cut_lineage(with_counts(stored, count_keys(stored, _keys), _colliding, _FOUND, 1))
-    contents = found.where("_set is not null").dropDuplicates(["_key"])
-    groups = candidate_groups(contents.select("_key", F.explode("_prefixes").alias("_prefix")))
-    members = contents.join(groups, contents["_key"] == groups["node"]).select("_key", "root", "_set", "_size")
+    # Candidate groups only say what to compare, so a 64-bit name will do for them.
+    contents = found.where("_set is not null").dropDuplicates(["_key"]).withColumn("_name", F.xxhash64("_key"))
+    groups = candidate_groups(contents.select(F.col("_name").alias("_key"), F.explode("_prefixes").alias("_prefix")))
+    members = contents.join(groups, contents["_name"] == groups["node"]).select("_key", "root", "_set", "_size")
     linked = compare_groups(members, threshold)
     roots = components(linked.select(F.col("_key").alias("a"), F.col("_root").alias("b")))
     places = found.select("_key", "doc_id", "first_word", "n_words")
