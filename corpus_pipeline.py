@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.llm import bpe, decontaminate, jobs, lines, quality, similar
-from switchyard.session import scratch_path
+from switchyard.session import cut_lineage, scratch_path
 from switchyard.sources.tables import read_table
 
 
@@ -23,7 +23,7 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the quality rules keep."""
-    counted = quality.measure(docs)
+    counted = cut_lineage(quality.measure(docs))  # the counts are costly and read three times
     judged = quality.judge(counted, quality.fit(counted))
     return judged.where("kept").select(*[F.col(f"`{c}`") for c in docs.columns])
 
