@@ -82,7 +82,7 @@ def _vector() -> list[tuple[Column, float]]:
             (F.sqrt(F.col("n_repeat_words") / words), 0.15)]
 
 
-_SIZE = len(_vector())
+_SIZE = 4
 _X = [f"_x{k}" for k in range(_SIZE)]
 
 
