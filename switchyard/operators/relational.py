@@ -84,3 +84,10 @@ def union_all(*frames: DataFrame) -> DataFrame:
 def filter_above(df: DataFrame, column: str, limit: float) -> DataFrame:
     """Rows with ``column > limit`` (null fails); pushed into the scan."""
     return df.where(F.col(column) > F.lit(limit))
+
+
+def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Two aggregates of the same groups side by side; null keys are groups like any other."""
+    named = right.select(*[F.col(c).alias(f"_right_{c}") if c in keys else F.col(c) for c in right.columns])
+    same = [F.col(c).eqNullSafe(F.col(f"_right_{c}")) for c in keys]
+    return left.join(named, same, "inner").drop(*[f"_right_{c}" for c in keys])

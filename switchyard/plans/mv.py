@@ -15,6 +15,7 @@ from switchyard.functions.metrics import MV_CURRENTS, MV_TEMPERATURES, MV_VOLTAG
 from switchyard.functions.periods import (month_label, month_to_quarter, period_hours,
                                           quarter_to_year, subday_bucket)
 from switchyard.functions.ratings import rated_amps
+from switchyard.operators.relational import join_groups
 from switchyard.operators.compare import compare_periods
 from switchyard.operators.extremes import extreme_months, phase_max, phase_mean, phase_min
 from switchyard.operators.ledgers import run_ledger_month, run_ledger_quarters
@@ -311,7 +312,7 @@ def mv_fleet_usage_stats(spark: SparkSession, folder: str) -> DataFrame:
     stats = dev.groupBy(*BUS, *GRAIN_KEYS).agg(
         F.max("max_current").alias("max_current"), F.min("min_current").alias("min_current"),
         F.avg("mean_current").alias("mean_current"))
-    return months.join(stats, [*BUS, *GRAIN_KEYS], "inner")
+    return join_groups(months, stats, [*BUS, *GRAIN_KEYS])
 
 
 def mv_most_alarms(spark: SparkSession, folder: str) -> DataFrame:

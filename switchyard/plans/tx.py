@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from switchyard.functions.metrics import MV_CURRENTS, MV_VOLTAGES
 from switchyard.functions.periods import month_label
 from switchyard.functions.ratings import rated_kva
+from switchyard.operators.relational import join_groups
 from switchyard.operators.compare import compare_periods
 from switchyard.operators.dims import bounded_broadcast
 from switchyard.operators.extremes import (extreme_months, phase_max, phase_mean, phase_min,
@@ -208,7 +209,7 @@ def tx_fleet_usage_stats(spark: SparkSession, folder: str) -> DataFrame:
     stats = device_usage_stats(spark, folder).groupBy(*TX_CLASS, *GRAIN_KEYS).agg(
         F.max("max_current").alias("max_current"), F.min("min_current").alias("min_current"),
         F.avg("mean_current").alias("mean_current"))
-    return months.join(stats, [*TX_CLASS, *GRAIN_KEYS], "inner")
+    return join_groups(months, stats, [*TX_CLASS, *GRAIN_KEYS])
 
 
 # ----------------------------------------------------------------------------- fan

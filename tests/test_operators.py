@@ -280,3 +280,11 @@ def test_results_do_not_depend_on_the_slice_width(spark):
         spark.conf.unset("switchyard.slice")
     for day, hour in zip(by_day, by_hour):
         assert_same_rows(hour, day)
+
+
+def test_joined_groups_keep_null_keys(spark):
+    from switchyard.operators.relational import join_groups
+
+    left = spark.createDataFrame([(None, 1, "a"), ("I", 1, "b")], "section string, q int, x string")
+    right = spark.createDataFrame([(None, 1, 5), ("I", 1, 6)], "section string, q int, y int")
+    assert {tuple(r) for r in join_groups(left, right, ["section", "q"]).collect()} == {(None, 1, "a", 5), ("I", 1, "b", 6)}
