@@ -75,13 +75,6 @@ class Vocabulary:
         self._words: dict[bytes, tuple[int, ...]] = {}
         self._spelled: dict[str, tuple[int, ...]] = {}
 
-        # Spellings of all ids, each with a blank before it, as one string and their offsets.
-        shown = {i: t.replace(_END, suffix) for i, t in self.spelling.items()}
-        shown |= {i: t for t, i in self.special.items()}
-        texts = [(" " + shown.get(i, "")).encode() for i in range(max(shown) + 1)]
-        self.letters = np.frombuffer(b"".join(texts), np.uint8)
-        self.offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
-
     def shorter(self, token: int) -> int | None:
         """The longest token that is a proper prefix of ``token``."""
         if token not in self._shorter:
@@ -173,11 +166,28 @@ class Vocabulary:
         return known
 
 
+class Spellings:
+    """The spellings of all token ids, each with a blank before it, as one string and their offsets."""
+
+    def __init__(self, description: str):
+        stored = json.loads(description)
+        shown = {i: t for t, i in stored["model"]["vocab"].items()}
+        shown |= {t["id"]: t["content"] for t in stored["added_tokens"]}
+        texts = [(" " + shown.get(i, "")).encode() for i in range(max(shown) + 1)]
+        self.letters = np.frombuffer(b"".join(texts), np.uint8)
+        self.offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+
+
 @functools.lru_cache(maxsize=2)
 def _vocabulary(description: str) -> Vocabulary:
     return Vocabulary(description)
 
 
+@functools.lru_cache(maxsize=2)
+def _spellings(description: str) -> Spellings:
+    return Spellings(description)
+
+
 def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions ``starts[i] .. starts[i] + lengths[i]`` of all runs, one after another."""
     ends = np.cumsum(lengths)
@@ -223,18 +233,18 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
         stored = encoded.sparkSession.sparkContext.broadcast(f.read())
 
     def block(packed: pa.Array) -> list[pa.Array]:
-        vocabulary = _vocabulary(stored.value)
+        spellings = _spellings(stored.value)
         values = packed.fill_null(b"")
         bounds = np.frombuffer(values.buffers()[1], np.int32, len(values) + 1, 4 * values.offset)
         data = values.buffers()[2]
         ids = np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]].view("<u4") if data else np.zeros(0, "<u4")
         of_text = (bounds - bounds[0]) // 4
-        starts, ends = vocabulary.offsets[ids], vocabulary.offsets[ids + np.uint32(1)]
+        starts, ends = spellings.offsets[ids], spellings.offsets[ids + np.uint32(1)]
         heads = of_text[:-1][np.diff(of_text) > 0]
         starts = starts.copy()
         starts[heads] += 1  # no blank before a text's first token
         lengths = ends - starts
         places = np.concatenate([[0], np.cumsum(lengths)])
-        return [_binary(vocabulary.letters[_runs(starts, lengths)], places[of_text], pa.string())]
+        return [_binary(spellings.letters[_runs(starts, lengths)], places[of_text], pa.string())]
 
     return add_block_columns(encoded, "ids", [T.StructField("decoded", T.StringType())], block)
