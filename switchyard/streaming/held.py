@@ -1,0 +1,111 @@
+"""Folding a stream's rows in event-time order although they arrive out of order.
+
+The rows of a key wait in its state until the watermark has passed them. No earlier row can
+arrive then, and they are folded in order. A row delivered again meets its first copy among the
+waiting rows or comes behind the watermark, so it counts once. A key's state holds the rows of
+one watermark delay, never its history.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+AT = "_at_us"
+
+
+def timed(rows: DataFrame, column: str, delay: str) -> DataFrame:
+    """``rows`` with event time ``column``, a watermark ``delay`` behind it and the time in
+    microseconds. Rows without a time have no place in the order and are left out."""
+    return (rows.where(F.col(column).isNotNull()).withWatermark(column, delay)
+            .withColumn(AT, F.unix_micros(column)))
+
+
+def _packed(rows: pd.DataFrame) -> bytes | None:
+    if rows.empty:
+        return None
+    table = pa.Table.from_pandas(rows, preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _in_order(batches: Iterator[pd.DataFrame], held: bytes | None, order: Sequence[str],
+              identity: Sequence[str], done_us: int | None = None) -> tuple[pd.DataFrame, int]:
+    """Waiting and new rows in order, each once, and how many new ones came at or before
+    ``done_us`` and are left out."""
+    frames, late = [], 0
+    for rows in batches:
+        if done_us is not None and len(rows):
+            behind = rows[AT] <= done_us
+            late += int(behind.sum())
+            rows = rows[~behind]
+        if len(rows):
+            frames.append(rows)
+    if held:
+        frames.append(pa.ipc.open_stream(bytes(held)).read_pandas())
+    if not frames:
+        return pd.DataFrame({AT: []}), late
+    rows = pd.concat(frames, ignore_index=True).sort_values(list(order), kind="mergesort")
+    return (rows.drop_duplicates(list(identity)) if identity else rows), late
+
+
+def fold_settled(rows: DataFrame, keys: Sequence[str], fold: Callable, empty: tuple, state: str,
+                 output: str, order: Sequence[str], identity: Sequence[str]) -> DataFrame:
+    """Append-mode results of rows that the watermark has passed.
+
+    ``fold(key, rows, before)`` takes a key's next rows in order and its state (``empty`` at
+    first) and returns the new state and a list of ``output`` rows."""
+    names = T.StructType.fromDDL(output).names
+
+    def run(key: tuple, batches: Iterator[pd.DataFrame], group: GroupState):
+        *before, held = group.get if group.exists else (*empty, None)
+        found, _ = _in_order(batches, held, order, identity)
+        passed = found[AT] <= group.getCurrentWatermarkMs() * 1000
+        ready, waiting = found[passed], found[~passed]
+        after, out = fold(key, ready, tuple(before)) if len(ready) else (before, [])
+        group.update((*after, _packed(waiting)))
+        if len(waiting):
+            group.setTimeoutTimestamp(-(-int(waiting[AT].min()) // 1000))
+        if out:
+            yield pd.DataFrame(out, columns=names)
+
+    return rows.groupBy(*keys).applyInPandasWithState(
+        run, output, f"{state}, held binary", "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def fold_so_far(rows: DataFrame, keys: Sequence[str], fold: Callable, show: Callable, empty: tuple,
+                state: str, output: str, order: Sequence[str], identity: Sequence[str]) -> DataFrame:
+    """Update-mode results of all rows so far, put right whenever a late row arrives.
+
+    ``fold(rows, before)`` returns a key's new state. Only rows that the watermark has passed
+    change the stored one; the waiting rows are folded on top of it for each result.
+    ``show(key, state, last_row, late)`` makes the ``output`` row, or None; ``late`` counts rows
+    that came too late to be put in order, copies included."""
+    names = T.StructType.fromDDL(output).names
+
+    def run(key: tuple, batches: Iterator[pd.DataFrame], group: GroupState):
+        done_us, late, *before, held = group.get if group.exists else (None, 0, *empty, None)
+        found, behind = _in_order(batches, held, order, identity, done_us)
+        late += behind
+        done_us = max(group.getCurrentWatermarkMs() * 1000, done_us or 0)
+        passed = found[AT] <= done_us
+        ready, waiting = found[passed], found[~passed]
+        settled = fold(ready, tuple(before)) if len(ready) else tuple(before)
+        group.update((done_us, late, *settled, _packed(waiting)))
+        if len(found):
+            now = fold(waiting, settled) if len(waiting) else settled
+            row = show(key, now, found.iloc[-1], late)
+            if row is not None:
+                yield pd.DataFrame([row], columns=names)
+
+    return rows.groupBy(*keys).applyInPandasWithState(
+        run, output, f"done_us long, late long, {state}, held binary", "update",
+        GroupStateTimeout.NoTimeout)

@@ -1,48 +1,35 @@
 """Streaming run and fault ledgers, upserted per micro-batch.
 
-State per (device, month) is the last row's time, sequence number and state plus the running
-totals; each new row credits the gap since the previous row to the previous row's state, as
-the batch ledgers in :mod:`switchyard.operators.ledgers` do. Rows at or behind the last
-processed position of their month are late and skipped.
+State per (device, month) is the last settled row's time and state plus the running totals;
+each row credits the gap since the previous row to the previous row's state, as the batch
+ledgers in :mod:`switchyard.operators.ledgers` do. A row that arrives late, but within the
+watermark's delay, still takes its place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from switchyard.functions.periods import month_label
+from switchyard.streaming.held import AT, fold_so_far, timed
+
+LEDGER_STATE = "last_us long, last_flag boolean, on_total double, off_total double"
+NOTHING_YET = (None, None, 0.0, 0.0)
 
-LEDGER_STATE = "last_us long, last_seq long, last_flag boolean, on_total double, off_total double"
-
-
-def _fold(pdf: pd.DataFrame, state: GroupState, flag_of, gap_of):
-    """Credit the gaps of a key's new rows; returns (on_total, off_total, last_flag, last_us)."""
-    pdf = pdf.sort_values(["event_time", "seq"], kind="mergesort").drop_duplicates(["seq"])
-    us = pdf["event_time"].astype("int64").to_numpy() // 1000
-    seqs = pdf["seq"].to_numpy()
-    if state.exists:
-        last_us, last_seq, last_flag, on_total, off_total = state.get
-        keep = (us > last_us) | ((us == last_us) & (seqs > last_seq))
-        pdf, us, seqs = pdf[keep], us[keep], seqs[keep]
-    else:
-        last_us = last_seq = last_flag = None
-        on_total = off_total = 0.0
-    if len(us) == 0:
-        return None
+
+def _fold(pdf: pd.DataFrame, before: tuple, flag_of, gap_of) -> tuple:
+    """Credit the gaps of a key's next rows to the totals in ``before``."""
+    last_us, last_flag, on_total, off_total = before
+    us = pdf[AT].to_numpy()
     flags = flag_of(pdf, last_us is None)
     times = us if last_us is None else np.r_[last_us, us]
-    earlier = flags[:-1] if last_us is None else np.r_[last_flag, flags[:-1]]
+    earlier = flags[:-1] if last_us is None else np.r_[last_flag, flags[:-1]].astype(bool)
     gaps = gap_of(np.diff(times))
-    on_total += float(gaps[earlier].sum())
-    off_total += float(gaps[~earlier].sum())
-    state.update((int(us[-1]), int(seqs[-1]), bool(flags[-1]), on_total, off_total))
-    return on_total, off_total, bool(flags[-1]), int(us[-1])
+    return (int(us[-1]), bool(flags[-1]), on_total + float(gaps[earlier].sum()),
+            off_total + float(gaps[~earlier].sum()))
 
 
 def _run_flags(pdf: pd.DataFrame, first_of_month: bool) -> np.ndarray:
@@ -53,49 +40,49 @@ def _run_flags(pdf: pd.DataFrame, first_of_month: bool) -> np.ndarray:
     return flags
 
 
-def _run_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
-    device, period = key
-    done = _fold(pd.concat(list(batches), ignore_index=True), state, _run_flags,
-                 lambda d: np.floor(d / 60_000_000))
-    if done is None:
-        return
-    run, down, running, last_us = done
-    yield pd.DataFrame([{"device_id": device, "period": period, "run_min": int(run),
-                         "down_min": int(down), "status": 0 if running else 1,
-                         "last_time": pd.Timestamp(last_us, unit="us")}])
+def _fold_run(pdf: pd.DataFrame, before: tuple) -> tuple:
+    return _fold(pdf, before, _run_flags, lambda d: np.floor(d / 60_000_000))
+
 
+def _show_run(key: tuple, now: tuple, last: pd.Series, late: int) -> tuple:
+    last_us, running, run, down = now
+    return (*key, int(run), int(down), 0 if running else 1, pd.Timestamp(last_us, unit="us"))
 
-def run_ledger_stream(readings: DataFrame) -> DataFrame:
+
+def run_ledger_stream(readings: DataFrame, delay: str = "24 hours") -> DataFrame:
     """Monthly run and down minutes per MV device on a stream of readings; one updated row
-    per device and month touched by a micro-batch."""
+    per device and month touched by a micro-batch. Readings may arrive up to ``delay`` behind
+    the latest one."""
     rows = readings.select(
         "device_id", "event_time", "seq",
         ((F.col("a_phase_current") + F.col("b_phase_current") + F.col("c_phase_current")) / 3)
         .alias("m"), month_label(F.col("event_time")).alias("period")).where(F.col("m").isNotNull())
-    return rows.groupBy("device_id", "period").applyInPandasWithState(
-        _run_group, "device_id string, period string, run_min long, down_min long, status int, "
-                    "last_time timestamp", LEDGER_STATE, "update", GroupStateTimeout.NoTimeout)
+    return fold_so_far(timed(rows, "event_time", delay), ["device_id", "period"], _fold_run, _show_run,
+                       NOTHING_YET, LEDGER_STATE,
+                       "device_id string, period string, run_min long, down_min long, status int, "
+                       "last_time timestamp", ["event_time", "seq"], ["seq"])
+
+
+def _fold_faults(pdf: pd.DataFrame, before: tuple) -> tuple:
+    return _fold(pdf, before, lambda rows, first: rows["value"].to_numpy() == 1,
+                 lambda d: d / 60_000_000.0)
 
 
-def _fault_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
-    device, period = key
-    done = _fold(pd.concat(list(batches), ignore_index=True), state,
-                 lambda pdf, first: pdf["value"].to_numpy() == 1, lambda d: d / 60_000_000.0)
-    if done is None:
-        return
-    down, _, faulted, _ = done
-    yield pd.DataFrame([{"device_id": device, "period": period, "down_min": down,
-                         "status": 1 if faulted else 0}])
+def _show_faults(key: tuple, now: tuple, last: pd.Series, late: int) -> tuple:
+    _, faulted, down, _ = now
+    return (*key, down, 1 if faulted else 0)
 
 
-def fault_ledger_stream(signals: DataFrame, variable: str) -> DataFrame:
+def fault_ledger_stream(signals: DataFrame, variable: str, delay: str = "24 hours") -> DataFrame:
     """Fault minutes per device and month from one status signal on a stream; settle them
-    into the seeded ledger with :func:`settle`."""
+    into the seeded ledger with :func:`settle`. Signals may arrive up to ``delay`` behind the
+    latest one."""
     rows = signals.where((F.col("variable") == variable) & F.col("value").isNotNull()).select(
         "device_id", "event_time", "seq", "value", month_label(F.col("event_time")).alias("period"))
-    return rows.groupBy("device_id", "period").applyInPandasWithState(
-        _fault_group, "device_id string, period string, down_min double, status int",
-        LEDGER_STATE, "update", GroupStateTimeout.NoTimeout)
+    return fold_so_far(timed(rows, "event_time", delay), ["device_id", "period"], _fold_faults,
+                       _show_faults, NOTHING_YET, LEDGER_STATE,
+                       "device_id string, period string, down_min double, status int",
+                       ["event_time", "seq"], ["seq"])
 
 
 def settle(seed: DataFrame, faults: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Streaming forms of the order-dependent sequence jobs, kept in Spark's state store.
 
 State per key is a handful of counters (the open purchase path's counts, a running count, a
-partial count window, the two latest heartbeat bits); a key's history is never kept. Within a
-micro-batch a key's rows are sorted by event time; rows behind the key's last processed
-position are late and go uncounted in the state (the history tables keep them).
+partial count window, the two latest heartbeat bits) and the rows that wait for the watermark; a
+key's history is never kept. Paths, windows and heartbeats are folded in event-time order once the
+watermark has passed them, so late and redelivered rows give what the batch jobs give.
 """
 
 from __future__ import annotations
@@ -16,65 +16,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from switchyard.streaming.held import AT, fold_settled, timed
+
 KINDS = ("VIEW_PRODUCT", "ADD_TO_CART", "REMOVE_FROM_CART", "PURCHASE")
 PATH_OUTPUT = ("user_id string, channel string, purchase_time long, path_length int, "
                "view_count int, add_count int, remove_count int, purchase_count int")
-PATH_STATE = ("length int, views int, adds int, removes int, purchases int, last_time long, "
-              "closed_time long")
-
-
-def _path_group(limit_of, key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
-    user, channel = key
-    pdf = pd.concat(list(batches), ignore_index=True)
-    length, views, adds, removes, purchases, last_time, closed = (
-        state.get if state.exists else (0, 0, 0, 0, 0, None, None))
-    # a purchase sorts after the other events of its millisecond: they belong to it
-    pdf = pdf.assign(_p=(pdf["event_type"] == "PURCHASE").astype(int)).sort_values(
-        ["event_time", "_p"], kind="mergesort")
-    past, limit = limit_of(channel)
-    out = []
-    times = pdf["event_time"].to_numpy().astype(np.int64)
-    kinds = pdf["event_type"].to_numpy()
-    for i, (t, kind) in enumerate(zip(times, kinds)):
-        t = int(t)
-        if closed is not None and t < closed:
-            continue
-        length += 1
-        views += kind == "VIEW_PRODUCT"
-        adds += kind == "ADD_TO_CART"
-        removes += kind == "REMOVE_FROM_CART"
-        purchases += kind == "PURCHASE"
-        last_time = t
-        tied = i + 1 < len(times) and int(times[i + 1]) == t and kinds[i + 1] == "PURCHASE"
-        if kind == "PURCHASE" and not tied:
-            if length > limit and past < 10:
-                out.append((user, channel, t, int(length), int(views), int(adds), int(removes),
-                            int(purchases)))
-            length = views = adds = removes = purchases = 0
-            closed = t + 1
-    state.update((length, views, adds, removes, purchases, last_time, closed))
-    if out:
-        yield pd.DataFrame(out, columns=["user_id", "channel", "purchase_time", "path_length",
-                                         "view_count", "add_count", "remove_count",
-                                         "purchase_count"])
+PATH_STATE = "length int, views int, adds int, removes int, purchases int"
 
 
 def purchase_paths_stream(actions: DataFrame, configs: dict[str, tuple[int, int]],
                           default: tuple[int, int] = (0, 3), delay: str = "24 hours") -> DataFrame:
     """Closed purchase paths longer than their channel's limit, on a stream of user actions.
     ``configs`` maps a channel to ``(past_purchases, max_path_length)`` (the latest
-    configuration, broadcast with the function); the event-time watermark bounds lateness."""
-    rows = (actions.where(F.col("event_type").isin(*KINDS))
-            .withColumn("_ts", F.timestamp_millis("event_time")).withWatermark("_ts", delay)
-            .dropDuplicatesWithinWatermark()
-            .select("user_id", "channel", "event_type", "event_time"))
-
-    def limit_of(channel):
-        return configs.get(channel, default)
-
-    return rows.groupBy("user_id", "channel").applyInPandasWithState(
-        lambda k, it, s: _path_group(limit_of, k, it, s), PATH_OUTPUT, PATH_STATE, "append",
-        GroupStateTimeout.NoTimeout)
+    configuration, sent with the function). Paths leave once the watermark, ``delay`` behind
+    the latest event, has passed their purchase."""
+    rows = timed(actions.where(F.col("event_type").isin(*KINDS))
+                 .withColumn("_ts", F.timestamp_millis("event_time")), "_ts", delay)
+    rows = rows.dropDuplicatesWithinWatermark().select(
+        "user_id", "channel", "event_type", "event_time", "_ts", AT,
+        # a purchase comes after the other events of its millisecond: they belong to it
+        (F.col("event_type") == "PURCHASE").cast("int").alias("_last"))
+
+    def fold(key: tuple, pdf: pd.DataFrame, before: tuple):
+        past, limit = configs.get(key[1], default)
+        length, views, adds, removes, purchases = before
+        out = []
+        times, kinds = pdf["event_time"].tolist(), pdf["event_type"].tolist()
+        for i, (t, kind) in enumerate(zip(times, kinds)):
+            length += 1
+            views += kind == "VIEW_PRODUCT"
+            adds += kind == "ADD_TO_CART"
+            removes += kind == "REMOVE_FROM_CART"
+            purchases += kind == "PURCHASE"
+            tied = i + 1 < len(times) and times[i + 1] == t and kinds[i + 1] == "PURCHASE"
+            if kind == "PURCHASE" and not tied:
+                if length > limit and past < 10:
+                    out.append((*key, t, length, views, adds, removes, purchases))
+                length = views = adds = removes = purchases = 0
+        return (length, views, adds, removes, purchases), out
+
+    return fold_settled(rows, ["user_id", "channel"], fold, (0,) * 5, PATH_STATE, PATH_OUTPUT,
+                        ["event_time", "_last"], [])
 
 
 def _changelog_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
@@ -95,45 +77,37 @@ def count_changelog_stream(actions: DataFrame, key: str = "user_id") -> DataFram
         GroupStateTimeout.NoTimeout)
 
 
-WINDOW_STATE = ("rows long, first_time timestamp, first_seq long, total double, filled int")
+WINDOW_STATE = "rows long, first_time timestamp, first_seq long, total double, filled int"
 
 
-def _window_group(size: int, key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
-    (device,) = key
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["event_time", "seq"],
-                                                                   kind="mergesort")
-    pdf = pdf.drop_duplicates(["seq"])
-    rows, first_t, first_seq, total, filled = state.get if state.exists else (0, None, None, 0.0, 0)
-    out = []
-    for t, seq, v in zip(pdf["event_time"], pdf["seq"], pdf["value"]):
-        if filled == 0:
-            first_t, first_seq, total = t, int(seq), 0.0
-        total += 0.0 if pd.isna(v) else float(v)
-        filled += 1
-        rows += 1
-        if filled == size:
-            out.append((device, rows // size, first_t, first_seq, total))
-            filled = 0
-    state.update((rows, first_t, first_seq, total, filled))
-    if out:
-        yield pd.DataFrame(out, columns=["device_id", "window_no", "event_time", "seq", "value"])
-
-
-def count_window_sums(readings: DataFrame, column: str, size: int = 3) -> DataFrame:
-    """Sum of ``column`` over every ``size`` consecutive readings per device, on a stream;
-    the state holds only the open window's first row, running sum and fill."""
+def count_window_sums(readings: DataFrame, column: str, size: int = 3,
+                      delay: str = "24 hours") -> DataFrame:
+    """Sum of ``column`` over every ``size`` consecutive readings per device, on a stream. A
+    window leaves once the watermark, ``delay`` behind the latest reading, has passed it."""
     rows = readings.select("device_id", "event_time", "seq", F.col(column).cast("double").alias("value"))
-    return rows.groupBy("device_id").applyInPandasWithState(
-        lambda k, it, s: _window_group(size, k, it, s),
-        "device_id string, window_no long, event_time timestamp, seq long, value double",
-        WINDOW_STATE, "append", GroupStateTimeout.NoTimeout)
-
 
-def _liveness_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
-    (device,) = key
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(
-        ["event_time", "seq", "variable"], kind="mergesort").drop_duplicates(["seq", "variable"])
-    b1, b2 = state.get if state.exists else (None, None)
+    def fold(key: tuple, pdf: pd.DataFrame, before: tuple):
+        rows, first_t, first_seq, total, filled = before
+        out = []
+        for t, seq, v in zip(pdf["event_time"], pdf["seq"], pdf["value"]):
+            if filled == 0:
+                first_t, first_seq, total = t, int(seq), 0.0
+            total += 0.0 if pd.isna(v) else float(v)
+            filled += 1
+            rows += 1
+            if filled == size:
+                out.append((*key, rows // size, first_t, first_seq, total))
+                filled = 0
+        return (rows, first_t, first_seq, total, filled), out
+
+    return fold_settled(timed(rows, "event_time", delay), ["device_id"], fold, (0, None, None, 0.0, 0),
+                        WINDOW_STATE,
+                        "device_id string, window_no long, event_time timestamp, seq long, value double",
+                        ["event_time", "seq"], ["seq"])
+
+
+def _fold_liveness(key: tuple, pdf: pd.DataFrame, before: tuple):
+    b1, b2 = before
     out = []
     for t, seq, var, v in zip(pdf["event_time"], pdf["seq"], pdf["variable"], pdf["value"]):
         if var == "LifeBit1":
@@ -141,16 +115,16 @@ def _liveness_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
         else:
             b2 = int(v)
         if b1 is not None and b2 is not None:
-            out.append((device, t, int(seq), b1 | b2))
-    state.update((b1, b2))
-    if out:
-        yield pd.DataFrame(out, columns=["device_id", "event_time", "seq", "life_bit"])
+            out.append((*key, t, int(seq), b1 | b2))
+    return (b1, b2), out
 
 
-def liveness_stream(signals: DataFrame) -> DataFrame:
-    """One liveness value per heartbeat event once both bits are known, on a stream."""
+def liveness_stream(signals: DataFrame, delay: str = "24 hours") -> DataFrame:
+    """One liveness value per heartbeat event once both bits are known, on a stream. A value
+    leaves once the watermark, ``delay`` behind the latest signal, has passed its event."""
     rows = signals.where(F.col("variable").isin("LifeBit1", "LifeBit2") & F.col("value").isNotNull()
                          ).select("device_id", "event_time", "seq", "variable", "value")
-    return rows.groupBy("device_id").applyInPandasWithState(
-        _liveness_group, "device_id string, event_time timestamp, seq long, life_bit int",
-        "b1 int, b2 int", "append", GroupStateTimeout.NoTimeout)
+    return fold_settled(timed(rows, "event_time", delay), ["device_id"], _fold_liveness, (None, None),
+                        "b1 int, b2 int",
+                        "device_id string, event_time timestamp, seq long, life_bit int",
+                        ["event_time", "seq", "variable"], ["seq", "variable"])

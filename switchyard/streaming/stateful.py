@@ -1,14 +1,13 @@
 """Stateful streaming operators kept in Spark's state store.
 
 * :func:`live_scores` keeps each device's live health score and worst level across
-  micro-batches. Within a batch a device's rows are sorted by ``(event_time, seq,
-  variable)`` and folded with numpy (the same closed form as the batch fold). Rows at or
-  behind the device's last folded position are late: they are skipped and counted in
-  ``late_rows``; the signal history keeps them.
+  micro-batches. Rows are folded in order of ``(event_time, seq, variable)`` with numpy (the
+  same closed form as the batch fold); a row that arrives late, but within the watermark's
+  delay, still takes its place. Rows behind it are counted in ``late_rows``.
 * :func:`running_word_counts` emits, for every word occurrence, the word's count so far.
 * :func:`latest_rows` is the whole-row upsert: a streaming ``max_by`` aggregation.
 
-State holds a few numbers per key, never a key's history.
+State holds a few numbers per key and the rows that wait for the watermark, never a key's history.
 """
 
 from __future__ import annotations
@@ -22,11 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from switchyard.functions.catalogue import FLOOR, PENALTY
+from switchyard.streaming.held import fold_so_far, timed
 
 SCORE_OUTPUT = ("device_id string, score int, worst_level int, variable string, value int, "
                 "event_time timestamp, late_rows long")
-SCORE_STATE = ("started boolean, score long, worst int, last_time timestamp, last_seq long, "
-               "last_variable string, late long")
 _PEN = np.array([0, PENALTY[1], PENALTY[2], PENALTY[3]])
 _FLOOR = np.array([0, FLOOR[1], FLOOR[2], FLOOR[3]])
 
@@ -51,46 +49,28 @@ def fold_scores(levels: np.ndarray, raised: np.ndarray, score: int | None, worst
     return int(p[-1] + best), int(h[-1])
 
 
-def _score_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
-    (device,) = key
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        started, score, worst, last_t, last_seq, last_var, late = state.get
-    else:
-        started, score, worst, last_t, last_seq, last_var, late = False, None, None, None, None, None, 0
-    pdf = pdf.sort_values(["event_time", "seq", "variable"], kind="mergesort")
-    if last_t is not None:
-        behind = (pdf["event_time"] < last_t) | (
-            (pdf["event_time"] == last_t) & ((pdf["seq"] < last_seq) | (
-                (pdf["seq"] == last_seq) & (pdf["variable"] <= last_var))))
-        late += int(behind.sum())
-        pdf = pdf[~behind]
-    pdf = pdf.drop_duplicates(["seq", "variable"])
-    if pdf.empty:
-        state.update((started, score, worst, last_t, last_seq, last_var, late))
-        return
-    folded = fold_scores(pdf["level"].to_numpy(dtype=int), (pdf["value"] == 1).to_numpy(),
-                         score if started else None, worst if started else None)
-    last = pdf.iloc[-1]
-    last_t, last_seq, last_var = last["event_time"], int(last["seq"]), last["variable"]
-    if folded is None:
-        state.update((False, None, None, last_t, last_seq, last_var, late))
-        return
-    score, worst = folded
-    state.update((True, score, worst, last_t, last_seq, last_var, late))
-    yield pd.DataFrame([{"device_id": device, "score": score, "worst_level": worst,
-                         "variable": last["variable"], "value": int(last["value"]),
-                         "event_time": last_t, "late_rows": late}])
-
-
-def live_scores(signals: DataFrame) -> DataFrame:
+def _fold_rows(rows: pd.DataFrame, before: tuple) -> tuple:
+    return fold_scores(rows["level"].to_numpy(dtype=int), (rows["value"] == 1).to_numpy(),
+                       *before) or (None, None)
+
+
+def _show_score(key: tuple, now: tuple, last: pd.Series, late: int):
+    score, worst = now
+    if score is None:
+        return None
+    return (key[0], score, worst, last["variable"], int(last["value"]), last["event_time"], late)
+
+
+def live_scores(signals: DataFrame, delay: str = "24 hours") -> DataFrame:
     """Live health score per device over a stream of signal rows (``device_id, event_time,
-    seq, variable, value, level``); one updated row per device and micro-batch."""
+    seq, variable, value, level``); one updated row per device and micro-batch. Rows may
+    arrive up to ``delay`` behind the latest event."""
     rows = signals.where(F.col("level").isNotNull() & F.col("value").isNotNull()).select(
-        "device_id", "event_time", "seq", "variable", F.col("value").cast("int"),
-        F.col("level").cast("int"))
-    return rows.groupBy("device_id").applyInPandasWithState(
-        _score_group, SCORE_OUTPUT, SCORE_STATE, "update", GroupStateTimeout.NoTimeout)
+        "device_id", "event_time", "seq", "variable", F.col("value").cast("int").alias("value"),
+        F.col("level").cast("int").alias("level"))
+    return fold_so_far(timed(rows, "event_time", delay), ["device_id"], _fold_rows, _show_score,
+                       (None, None), "score long, worst int", SCORE_OUTPUT,
+                       ["event_time", "seq", "variable"], ["seq", "variable"])
 
 
 def _count_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):

@@ -21,7 +21,7 @@ def _final(sink, keys=2):
 
 
 def test_run_ledger_stream_equals_batch(spark):
-    sink = _run(spark, stream_ledgers.run_ledger_stream(_stream(spark, "mv_history", "event_time", 4)),
+    sink = _run(spark, stream_ledgers.run_ledger_stream(_stream(spark, "mv_history", "event_time", 4, True)),
                 "update")
     want = [tuple(r) for r in state.mv_run_ledger_month(spark, SMALL).collect()]
     assert_same_rows(_final(sink), want)
@@ -29,7 +29,7 @@ def test_run_ledger_stream_equals_batch(spark):
 
 def test_fan_ledger_stream_settles_to_batch(spark):
     sink = _run(spark, stream_ledgers.fault_ledger_stream(
-        _stream(spark, "signal_history", "event_time", 4), "FanOperationStatus"), "update")
+        _stream(spark, "signal_history", "event_time", 4, True), "FanOperationStatus"), "update")
     faults = spark.createDataFrame(_final(sink), "device_id string, period string, down_min double, "
                                                  "status int")
     seed = seed_fault_ledger(spark.read.parquet(os.path.join(SMALL, "assets.parquet"))
