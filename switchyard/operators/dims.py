@@ -2,8 +2,8 @@
 
 A dimension is broadcast only after its row count has been checked against a bound; above
 the bound the join is left to a shuffle join (and to adaptive execution, which may still
-broadcast at run time when the measured size allows it). The outcome of a check is kept per
-session and dimension plan, so a job touching the same register several times counts it once.
+broadcast at run time when the measured size allows it). Every use checks again, as a table may
+have grown since.
 """
 
 from __future__ import annotations
@@ -14,14 +14,8 @@ from pyspark.sql import functions as F
 # Largest dimension, in rows, that is hinted for broadcast.
 BROADCAST_ROW_LIMIT = 1_000_000
 
-_checked: dict[tuple[str, int, int], bool] = {}
-
 
 def bounded_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``dim`` with a broadcast hint if it holds at most ``limit`` rows, else unchanged."""
-    key = (dim.sparkSession.sparkContext.applicationId, dim.semanticHash(), limit)
-    small = _checked.get(key)
-    if small is None:
-        small = dim.limit(limit + 1).count() <= limit
-        _checked[key] = small
+    small = dim.limit(limit + 1).count() <= limit
     return F.broadcast(dim) if small else dim

@@ -54,8 +54,11 @@ def marker_segments(signals: DataFrame, keys: Sequence[str] = ("device_id",),
                     order: Sequence[str] = ("event_time", "seq", "variable")) -> DataFrame:
     """Segments of non-marker rows (value other than 1) closed by a marker (value 1): at each
     marker, ``n`` = the non-marker rows since the previous marker and ``items`` = their
-    variable names in order, space-joined. Empty segments and the open tail emit nothing."""
+    variable names in order, space-joined. Empty segments and the open tail emit nothing; rows
+    after a key's last marker, all rows of a key without one, leave before anything is collected."""
     rows = signals.where(F.col("value").isNotNull())
+    last = rows.where("value = 1").groupBy(*keys).agg(F.max(F.struct(*order)).alias("_last_marker"))
+    rows = rows.join(last, list(keys)).where(F.struct(*order) <= F.col("_last_marker")).drop("_last_marker")
     rows = drop_copies(rows, keys, order, ["seq", "variable"])
     marker = F.col("value") == 1
     rows = running(rows, keys, order, [("_m", "sum", marker.cast("int"))])

@@ -52,8 +52,11 @@ def cabinet_of(asset_type: Column) -> Column:
 
 def metric_value(params: Column, wire: str, fill: float | None = 0.0) -> Column:
     """Number of the first parameter named ``wire``; ``fill`` (0.0 by default, as the
-    devices' own store does) when absent or not a number, or null with ``fill=None``."""
-    hit = F.get(F.filter(params, lambda p: p["variable"] == wire), 0)["value"].try_cast("double")
+    devices' own store does) when absent or not a finite number, or null with ``fill=None``."""
+    text = F.get(F.filter(params, lambda p: p["variable"] == wire), 0)["value"]
+    # With a suffix of its own, a text like "NaN" or "12d" is no number to the cast any more.
+    number = F.concat(F.trim(text), F.lit("d")).try_cast("double")
+    hit = F.get(F.filter(F.array(number), lambda n: F.abs(n) < float("inf")), 0)
     return hit if fill is None else F.coalesce(hit, F.lit(float(fill)))
 
 

@@ -125,7 +125,14 @@ def lv_alarm_live_score(spark: SparkSession, folder: str) -> DataFrame:
     stored = attach(read_table(spark, folder, "signal_history").select(
         "device_id", "event_time", "seq", "variable", "value", "level"), lv, ())
     derived = derive_alarms(_lv_readings_with_assets(spark, folder))
-    return fold_health(cut_lineage(stored.unionByName(derived)), ["device_id"], SIGNAL_ORDER)
+    return score_with_alarms(stored, derived)
+
+
+def score_with_alarms(stored: DataFrame, derived: DataFrame) -> DataFrame:
+    """Live health score over stored signals and derived alarms. The two number their rows
+    separately, so a row is known by where it comes from too."""
+    rows = stored.withColumn("derived", F.lit(False)).unionByName(derived.withColumn("derived", F.lit(True)))
+    return fold_health(cut_lineage(rows), ["device_id"], (*SIGNAL_ORDER, "derived"), ("seq", "variable", "derived"))
 
 
 def asset_publish(spark: SparkSession, folder: str) -> DataFrame:

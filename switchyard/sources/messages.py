@@ -20,6 +20,7 @@ from switchyard.operators.dims import bounded_broadcast
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+JSON_RULES = {"allowSingleQuotes": "false"}
 # Asset attributes copied onto every enriched message.
 ASSET_COLUMNS = ("asset_type", "model", "parent_id", "location", "rating", "section",
                  "score_weight", "load_weight")
@@ -43,15 +44,22 @@ def parse_envelopes(raw: DataFrame, payload: str = "payload") -> DataFrame:
     (array of ``(variable, value)`` with the JSON value as text) and ``is_valid``.
     """
     text = _trimmed(F.col(payload))
+    # The parser stops after a first value, so the payload is read as the only item of an array:
+    # a second object or trailing text then shows.
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", JSON_RULES)
     obj = F.when(text.startswith("{") & text.endswith("}"),
-                 F.from_json(text, "map<string,string>"))
+                 F.get(F.filter(F.array(items), lambda found: F.size(found) == 1), 0)[0])
     # Each step reads the column made by the step before, so the payload is parsed once.
     out = (raw.withColumn("_obj", obj)
            .withColumn("device_id", _field(F.col("_obj"), "iedname"))
            .withColumn("kind", _field(F.col("_obj"), "cktype"))
            .withColumn("_time", _field(F.col("_obj"), "coltime"))
            .withColumn("_params", _field(F.col("_obj"), "iedparam")))
-    elements = F.from_json(F.col("_params"), "array<map<string,string>>")
+    # One entry that is no object makes the whole list null; then entries are read one by one.
+    elements = F.coalesce(
+        F.from_json(F.col("_params"), "array<map<string,string>>"),
+        F.transform(F.from_json(F.col("_params"), "array<string>"),
+                    lambda entry: F.from_json(entry, "map<string,string>")))
     params = F.transform(elements, lambda p: F.struct(
         _field(p, "variablename").alias("variable"), _field(p, "value").alias("value")))
     event_time = F.when(F.col("_time").rlike(_TIME_SHAPE),
