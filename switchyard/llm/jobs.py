@@ -55,7 +55,7 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its class of copies and near copies and its number of links."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return similar.similar_texts(docs).drop("text_key")
+    return similar.similar_texts(docs).drop("text_key", "class_key")
 
 
 def rendered_conversations(spark: SparkSession, folder: str) -> DataFrame:

@@ -151,12 +151,14 @@ def compare_groups(members: DataFrame, threshold: float) -> DataFrame:
 
 def similar_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, text: str = "text",
                   doc_id: str = "doc_id", trees: int = TREES, recall: float = RECALL) -> DataFrame:
-    """For every row of ``docs``: ``doc_id``, ``text_key``, ``class_id``, ``n_links``, ``n_copies``.
+    """For every row of ``docs``: ``doc_id``, ``text_key``, ``class_key``, ``class_id``, ``n_links``,
+    ``n_copies``.
 
     Two texts are linked if the Jaccard similarity of their sets of ``words``-word runs is at least
     ``threshold``; texts with fewer words have one run, all their words. ``n_links`` counts the
-    other texts a text is linked to, ``n_copies`` the rows with the very same text. ``class_id`` is
-    the least id among all rows reached by links and copies. Texts without words have no links,
+    other texts a text is linked to, ``n_copies`` the rows with the very same text. ``class_key`` is
+    the ``text_key`` of one text of the class, all that links and copies reach, and tells classes
+    apart where ids are null or repeated. ``class_id`` is the least id among the class's rows. Texts without words have no links,
     but equal ones are copies; a null text counts as the empty one. Repeated rows are copies. If
     all ids of a class are null, so is its ``class_id``.
 
@@ -184,10 +186,10 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, words: int = 5, text:
     classed = (texts.drop("_prefixes").join(roots, texts["text_key"] == roots["node"], "left")
                .join(links, texts["text_key"] == links["_key"], "left")
                .select("text_key", "_least", "n_copies", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                       F.coalesce("root", "text_key").alias("_class")))
-    least = classed.groupBy("_class").agg(F.min("_least").alias("class_id"))
-    return (sketched.select("doc_id", "text_key").join(classed.join(least, "_class"), "text_key")
-            .select("doc_id", "text_key", "class_id", "n_links", "n_copies"))
+                       F.coalesce("root", "text_key").alias("class_key")))
+    least = classed.groupBy("class_key").agg(F.min("_least").alias("class_id"))
+    return (sketched.select("doc_id", "text_key").join(classed.join(least, "class_key"), "text_key")
+            .select("doc_id", "text_key", "class_key", "class_id", "n_links", "n_copies"))
 
 
 def keep_one_of_each(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", **options) -> DataFrame:
@@ -195,8 +197,8 @@ def keep_one_of_each(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     the class's least id stays. Of rows equal in id and text one stays."""
     classes = similar_texts(docs, text=text, doc_id=doc_id, **options)
     first = (classes.where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-             .groupBy("class_id").agg(F.min(F.struct("doc_id", "text_key")).alias("_first"))
-             .select("_first.*"))
-    first = first.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    kept = docs.join(first, docs[doc_id].eqNullSafe(first["_id"]) & (text_key(docs[text]) == first["_key"]), "left_semi")
-    return kept.dropDuplicates([doc_id])
+             .groupBy("class_key").agg(F.min(F.struct("doc_id", "text_key")).alias("_first"))
+             .select(F.col("_first.doc_id").alias("_id"), F.col("_first.text_key").alias("_first_key")))
+    keyed = docs.withColumn("_text_key", text_key(docs[text]))
+    kept = keyed.join(first, keyed[doc_id].eqNullSafe(first["_id"]) & (keyed["_text_key"] == first["_first_key"]), "left_semi")
+    return kept.dropDuplicates([doc_id, "_text_key"]).drop("_text_key")

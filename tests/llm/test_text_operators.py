@@ -59,6 +59,16 @@ def test_classes_links_and_copies(odd):
     assert sorted(str(r.doc_id) for r in similar.keep_one_of_each(odd).collect()) == ["1", "3", "4", "7", "8", "None"]
 
 
+def test_unlike_texts_stay_under_null_and_repeated_ids(spark):
+    # made-up rows: near copies under a null id and under id 7, besides texts of their own
+    near = LONG.replace("w59", "other")
+    rows = [(None, "one clean text"), (None, "another clean text"), (7, "a third"), (7, "a fourth"), (7, "a fourth"),
+            (None, LONG), (None, near), (7, " ".join(WORDS[100:160])), (8, " ".join(WORDS[100:159]))]
+    kept = [tuple(r) for r in similar.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert len(kept) == 6 and len({(None, LONG), (None, near)} & set(kept)) == 1
+    assert {*rows[:4], rows[7]} <= set(kept)
+
+
 def test_repeated_runs_of_lines_go(spark):
     rows = [(1, "a\nb\nc"), (2, "x\na\n\nb\ny"), (3, None), (4, ""), (5, "a\nz"), (6, "L" * 70), (7, "q\n" + "L" * 70)]
     got = {r.doc_id: (r.text, r.n_lines_removed) for r in lines.remove_repeated_lines(
