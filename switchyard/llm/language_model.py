@@ -3,7 +3,8 @@
 The probability of a word after another mixes three estimates: how often the pair follows the
 first word, how often the word occurs at all, and an even share for every known word and one
 unknown. The mixture depends on how often the first word was seen, in steps of powers of two; its
-weights are learned by expectation-maximisation on documents that the counts leave out.
+weights are learned by expectation-maximisation on the same documents as the counts, each taken
+out of the counts while it is looked at, as if it were new.
 """
 
 from __future__ import annotations
@@ -38,12 +39,26 @@ def _keys(batch: Batch) -> list[tuple[np.ndarray, np.ndarray]]:
             (pairs, learned * counts)]
 
 
-def _estimates(batch: Batch, counts: list[np.ndarray], total: int):
-    """For each word its count, its context's count, and the pair and word estimates."""
+def _in_own_text(batch: Batch, codes: np.ndarray) -> np.ndarray:
+    """For each word how often its text holds the same of ``codes``, which has one for each word."""
+    texts = np.repeat(np.arange(len(batch.bounds) - 1), np.diff(batch.bounds))
+    _, which, counts = np.unique(texts * (int(codes.max()) + 1) + codes, return_inverse=True, return_counts=True)
+    return counts[which]
+
+
+def _estimates(batch: Batch, counts: list[np.ndarray], total: int, as_new: bool = False):
+    """For each word its count, its context's count, and the pair and word estimates; ``as_new``
+    takes what the word's own text brought off all counts."""
     pairs, before = _pairs(batch)
-    both = counts[1][np.unique(pairs, return_inverse=True)[1]]
-    context = counts[0][before]
-    return counts[0][batch.codes], context, both / np.maximum(context, 1), counts[0][batch.codes] / max(total, 1)
+    which = np.unique(pairs, return_inverse=True)[1]
+    word, context, both = counts[0][batch.codes], counts[0][before], counts[1][which]
+    if as_new:
+        own, lengths = _in_own_text(batch, batch.codes), np.diff(batch.bounds)
+        own_before = np.roll(own, 1)
+        own_before[batch.bounds[:-1]] = 1  # a text has one end
+        word, context, both = word - own, context - own_before, both - _in_own_text(batch, which)
+        total = total - np.repeat(lengths, lengths)
+    return word, context, both / np.maximum(context, 1), word / np.maximum(total, 1)
 
 
 def _bucket(context: np.ndarray) -> np.ndarray:
@@ -67,11 +82,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``, ``held_out``): ``doc_id``, ``held_out``,
     ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
-    Tokens are the runs without white space, A-Z lower-cased, and one end. All counts come from all
-    rows that are not held out, the mixture from all that are. ``score`` is the model's log10
+    Tokens are the runs without white space, A-Z lower-cased, and one end. All counts and the
+    mixture come from all rows that are not held out. ``score`` is the model's log10
     probability of the whole text, ``base_score`` that of single words with 0.1 added to every
     count. Null and empty texts are an end only. Repeated rows count, and are scored, as often as
-    they occur. Without held-out rows the three estimates weigh the same."""
+    they occur. If all rows are held out, the three estimates weigh the same."""
     stored = store_batches(docs, BLANK_SEPARATED, END)
     answers = count_keys(stored, _keys)
     sums = answers.where("batch < 0 and kind = 0").agg(F.sum("total"), F.sum("n_keys")).first()
@@ -79,13 +94,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
     even = 1 / (known + 1)
 
     def cells(batch: Batch, counts: list[np.ndarray]) -> pa.Table:
-        _, context, pair, word = _estimates(batch, counts, total)
+        _, context, pair, word = _estimates(batch, counts, total, as_new=True)
         steps = [np.where(x > 0, np.round(np.log2(np.maximum(x, 1e-30)) * _STEPS), 1).astype(np.int64) for x in (pair, word)]
         found, number = np.unique(np.column_stack([_bucket(context), *steps]), axis=0, return_counts=True)
         return pa.table({"bucket": found[:, 0], "pair": found[:, 1], "word": found[:, 2], "n": number})
 
-    held = with_counts(stored.where("held_out"), answers, cells, "bucket long, pair long, word long, n long", 2)
-    grid = held.groupBy("bucket", "pair", "word").agg(F.sum("n").cast("double")).collect()
+    seen = with_counts(stored.where("not held_out"), answers, cells, "bucket long, pair long, word long, n long", 2)
+    grid = seen.groupBy("bucket", "pair", "word").agg(F.sum("n").cast("double")).collect()
     grid = np.array([tuple(row) for row in grid], float).reshape(-1, 4)
     grid[:, 1:3] = np.where(grid[:, 1:3] > 0, 0, 2 ** (grid[:, 1:3] / _STEPS))
     weights = _learn(grid, even)

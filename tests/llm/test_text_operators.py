@@ -96,6 +96,18 @@ def test_language_model_knows_learned_texts(spark):
     assert (got[99].n_tokens, got[99].n_known, got[98].n_known) == (1, 1, 1)
 
 
+def test_held_out_texts_do_not_shape_the_model(spark):
+    learned = [(k, " ".join(WORDS[k % 7:k % 7 + 9]), False) for k in range(30)]
+    others = [(100 + k, "w3 w1 w2 w9 w4 " * 5, True) for k in range(20)]
+
+    def score(rows):
+        scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"))
+        return scored.where("doc_id = 99").first().score
+
+    one = (99, "w1 w2 w3 w8 unknown", True)
+    assert score([*learned, one]) == pytest.approx(score([*learned, *others, one]), abs=1e-9)
+
+
 def test_toxic_words_are_learned_from_labels(spark, odd):
     # made-up labelled texts: the toxic ones hold a word that the others lack
     draw = np.random.default_rng(1)
