@@ -126,6 +126,30 @@ def test_licence_notices(spark):
     assert got == {1: ["MIT"], 2: [], 3: [], 4: ["CC-BY-NC-4.0"]}
 
 
+def test_licences_are_told_apart_by_version_and_variant(spark):
+    header = ("under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the "
+              "License, or (at your option) any later version. You should have received a copy of the GNU General Public License")
+    texts = {
+        "Licensed under the MIT License": ["MIT"],
+        "Licensed under the GNU General Public License, version 3": ["GPL-3.0"],
+        "This work is licensed under the GNU General Public License, version 2": ["GPL-2.0"],
+        "released under the GPL": ["GPL"], "It is licensed under GPLv3.": ["GPL-3.0"],
+        header.format("General Public License", "2"): ["GPL-2.0"],
+        header.format("Lesser General Public License", "3"): ["LGPL-3.0"],
+        header.format("Affero General Public License", "3"): ["AGPL-3.0"],
+        "distributed under the LGPL version 2.1": ["LGPL-2.1"],
+        "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": ["CC-BY-SA-4.0"],
+        "under a Creative Commons Attribution-NonCommercial 4.0 International License": ["CC-BY-NC-4.0"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": ["ISC"],
+        "To the extent possible under law, we waive nothing. Released under CC0 1.0": ["CC0-1.0"],
+        "the license of the general public under version 3": [],
+    }
+    rows = [(f"{'x ' * 20}{t} {'y ' * 20}",) for t in texts]
+    got = {r.text: [x.licence for x in r.licences] for r in licences.find_licences(
+        spark.createDataFrame(rows, "text string")).collect()}
+    assert [got[text] for text, in rows] == list(texts.values())
+
+
 def test_only_whole_conversations_are_rendered(spark):
     # made-up chat turns: 1 begins 2, 3 equals 2, 4 stands alone
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "yo <|im_end|>"), (3, 0, "user", "hi"),
