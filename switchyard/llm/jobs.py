@@ -7,9 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from switchyard.llm import (bpe, chat, decontaminate, language_model, licences, lines, passages, quality, similar,
-                            toxicity)
-from switchyard.session import cut_lineage
+from switchyard.llm import (bpe, chat, decontaminate, language_model, licences, lines, passages, quality, search, similar,
+                            suffixes, toxicity)
+from switchyard.session import cut_lineage, scratch_path
 from switchyard.sources.tables import read_table
 
 
@@ -88,3 +88,18 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """The passages that documents share, each with the document that keeps it."""
     return passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that score highest for each benchmark item."""
+    path = scratch_path(spark, "search-index")
+    search.build_index(read_table(spark, folder, "documents"), path)
+    return search.search(spark, path, read_table(spark, folder, "benchmark"), 50)
+
+
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document an earlier one holds too, and a digest of the rest."""
+    found = suffixes.remove_repeats(read_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
