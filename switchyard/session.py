@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +54,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/switchyard/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def finished_shuffles_deleted(spark: SparkSession) -> Iterator[None]:
+    """Within this block Spark deletes a job's shuffle files as soon as the job ends, instead of when
+    the driver collects garbage. For jobs whose result is stored and needs them no more."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` into the shared checkpoint folder and return the checkpointed frame.
 
@@ -60,4 +75,5 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint(eager=True)
+    with finished_shuffles_deleted(df.sparkSession):
+        return df.select("*").checkpoint(eager=True)  # planned anew, under that setting
