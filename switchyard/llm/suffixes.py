@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from switchyard.llm.words import text_blocks
-from switchyard.session import scratch_path
+from switchyard.session import finished_shuffles_deleted, scratch_path
 
 WIDTH = 50
 PIECE = 16
@@ -89,9 +89,11 @@ def _anchors_seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         known = np.repeat(counts > 1, counts)
         shared = anchor[first[counts > 1]]
         at = np.append(batch.column("at").to_numpy()[owner], np.zeros(len(shared), np.int64))
+        # a document's rows together: its id then takes little room in the shuffle
+        order = np.append(np.argsort(owner, kind="stable"), np.arange(len(anchor), len(at)))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(anchor, shared)), pa.array(at, mask=np.arange(len(at)) >= len(anchor)),
-             pa.array(np.append(known, np.zeros(len(shared), bool)))], ["anchor", "at", "known"])
+            [pa.array(np.append(anchor, shared)[order]), pa.array(at[order], mask=np.arange(len(at)) >= len(anchor)),
+             pa.array(np.append(known, np.zeros(len(shared), bool))[order])], ["anchor", "at", "known"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,8 +251,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 .groupBy("at").agg(F.collect_list("anchor").alias("anchors")))
     path = scratch_path(spark, "segments")
     keyed = texts.withColumn("text_key", F.xxhash64("text"))
-    keyed.select("at", "text_key", "text").join(repeated, "at").mapInArrow(
-        _cut, "anchor long, segment binary, at long, text_key long, start long").write.parquet(path)
+    with finished_shuffles_deleted(spark):
+        keyed.select("at", "text_key", "text").join(repeated, "at").mapInArrow(
+            _cut, "anchor long, segment binary, at long, text_key long, start long").write.parquet(path)
     cut = spark.read.parquet(path)
     distinct = cut.groupBy("anchor", "segment").agg(F.min("at").alias("first"))
     merged = (distinct.withColumn("name", F.xxhash64("segment")).repartition("anchor").sortWithinPartitions("anchor")
