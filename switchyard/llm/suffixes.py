@@ -198,9 +198,9 @@ def _merge_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     def flush():
         found = held_before([r["segment"] for r in held], np.array([r["first"] for r in held], np.int64))
         return pa.RecordBatch.from_arrays(
-            [pa.array([r[n] for r in held], pa.int64()) for n in ("anchor", "name", "first")]
+            [pa.array([r[n] for r in held], pa.int64()) for n in ("anchor", "name", "first", "times")]
             + [pa.array([[{"a": a, "b": b} for a, b in spans] for spans in found], pa.list_(pa.struct(
-                [("a", pa.int64()), ("b", pa.int64())])))], ["anchor", "name", "first", "spans"])
+                [("a", pa.int64()), ("b", pa.int64())])))], ["anchor", "name", "first", "times", "spans"])
 
     for batch in batches:
         for row in batch.to_pylist():
@@ -249,15 +249,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     repeated = (seen.withColumn("times", F.count(F.lit(1)).over(one_anchor))
                 .where(F.col("at").isNotNull() & (F.col("known") | (F.col("times") > 1)))
                 .groupBy("at").agg(F.collect_list("anchor").alias("anchors")))
-    path = scratch_path(spark, "segments")
+    path = scratch_path(spark, "repeats")
     keyed = texts.withColumn("text_key", F.xxhash64("text"))
     with finished_shuffles_deleted(spark):
         keyed.select("at", "text_key", "text").join(repeated, "at").mapInArrow(
-            _cut, "anchor long, segment binary, at long, text_key long, start long").write.parquet(path)
-    cut = spark.read.parquet(path)
-    distinct = cut.groupBy("anchor", "segment").agg(F.min("at").alias("first"))
-    merged = (distinct.withColumn("name", F.xxhash64("segment")).repartition("anchor").sortWithinPartitions("anchor")
-              .mapInArrow(_merge_groups, "anchor long, name long, first long, spans array<struct<a: long, b: long>>"))
+            _cut, "anchor long, segment binary, at long, text_key long, start long").write.parquet(f"{path}/segments")
+    cut = spark.read.parquet(f"{path}/segments")
+    distinct = cut.groupBy("anchor", "segment").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("times"))
+    with finished_shuffles_deleted(spark):
+        (distinct.withColumn("name", F.xxhash64("segment")).repartition("anchor").sortWithinPartitions("anchor")
+         .mapInArrow(_merge_groups, "anchor long, name long, first long, times long, spans array<struct<a: long, b: long>>")
+         .where((F.size("spans") > 0) | (F.col("times") > 1)).drop("times").write.parquet(f"{path}/merged"))
+    merged = spark.read.parquet(f"{path}/merged")
     places = cut.select("anchor", F.xxhash64("segment").alias("name"), "at", "text_key", "start",
                         F.octet_length("segment").cast("long").alias("length"))
     whole = F.array(F.struct(F.lit(0).cast("long").alias("a"), F.col("length").alias("b")))
