@@ -65,7 +65,8 @@ class Store:
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Store rows in a new folder: the folder of each partition."""
         folder = f"data/{uuid.uuid4().hex}"
-        rows.withColumn(PART, self.part).write.partitionBy(PART).parquet(f"{self.path}/{folder}")
+        # a partition's rows meet first, in more than one task only where they are many
+        rows.withColumn(PART, self.part).hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self.path}/{folder}")
         return {n.split("=", 1)[1]: f"{folder}/{n}" for n in self._names(f"{self.path}/{folder}") if n.startswith(PART)}
 
     def parts(self) -> list[str]:

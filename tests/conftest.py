@@ -25,7 +25,7 @@ ODD = os.path.join(DATA, "odd")
 
 TABLES = ("assets", "device_messages", "mv_history", "lv_history", "signal_history",
           "user_actions", "channel_configs", "goods", "shop_orders", "binlog_changes",
-          "sync_flows", "app_usage", "documents")
+          "sync_flows", "app_usage", "documents", "maintenance_log")
 
 
 @pytest.fixture(scope="session")
