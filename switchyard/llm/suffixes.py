@@ -172,6 +172,8 @@ def merged_order(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def held_before(parts: list[bytes], at: np.ndarray) -> list[list[tuple[int, int]]]:
     """For each part, the byte ranges covered by strings that a part of a smaller ``at`` holds too."""
+    if not parts:
+        return []
     starts, differs = merged_order(parts)
     lengths = np.fromiter(map(len, parts), np.int64, len(parts)) + 1
     owner = np.repeat(np.arange(len(parts)), lengths)[starts]
@@ -196,7 +198,13 @@ def _merge_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     size = 0
 
     def flush():
-        found = held_before([r["segment"] for r in held], np.array([r["first"] for r in held], np.int64))
+        _, at, times = np.unique([r["anchor"] for r in held], return_inverse=True, return_counts=True)
+        # equal strings have equal anchors, so the only segment of an anchor has none to be merged with
+        several = np.flatnonzero(times[at] > 1).tolist()
+        found: list[list[tuple[int, int]]] = [[] for _ in held]
+        for k, spans in zip(several, held_before([held[k]["segment"] for k in several],
+                                                 np.array([held[k]["first"] for k in several], np.int64))):
+            found[k] = spans
         return pa.RecordBatch.from_arrays(
             [pa.array([r[n] for r in held], pa.int64()) for n in ("anchor", "name", "first", "times")]
             + [pa.array([[{"a": a, "b": b} for a, b in spans] for spans in found], pa.list_(pa.struct(
