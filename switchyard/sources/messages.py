@@ -37,6 +37,22 @@ def _trimmed(payload: Column) -> Column:
     return F.regexp_replace(payload, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
 
 
+# The next number outside strings, after whole strings and anything that holds no digit.
+_NUMBER = (r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+           r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[\s,}\]])')
+
+
+def _sole_object(text: Column) -> Column:
+    """The JSON object that ``text`` is, as a map of texts, or null. Numbers keep the digits they came with."""
+    # The parser would write numbers anew and stops after a first value. So numbers become strings, and the
+    # text is followed by a mark of its own: if the mark isn't the second item, something else follows the object.
+    mark = F.xxhash64(text).cast("string")
+    quoted = F.regexp_replace(text, _NUMBER, '$1"$2"')
+    items = F.from_json(F.concat(F.lit("["), quoted, F.lit(',{"'), mark, F.lit('":""}]')), "array<map<string,string>>", JSON_RULES)
+    whole = F.filter(F.array(items), lambda found: (F.size(found) == 2) & F.map_contains_key(F.get(found, F.lit(1)), mark))
+    return F.when(text.startswith("{") & text.endswith("}"), F.get(whole, 0)[0])
+
+
 def parse_envelopes(raw: DataFrame, payload: str = "payload") -> DataFrame:
     """Add the typed envelope columns and ``is_valid`` to topic rows.
 
@@ -44,11 +60,7 @@ def parse_envelopes(raw: DataFrame, payload: str = "payload") -> DataFrame:
     (array of ``(variable, value)`` with the JSON value as text) and ``is_valid``.
     """
     text = _trimmed(F.col(payload))
-    # The parser stops after a first value, so the payload is read as the only item of an array:
-    # a second object or trailing text then shows.
-    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", JSON_RULES)
-    obj = F.when(text.startswith("{") & text.endswith("}"),
-                 F.get(F.filter(F.array(items), lambda found: F.size(found) == 1), 0)[0])
+    obj = _sole_object(text)
     # Each step reads the column made by the step before, so the payload is parsed once.
     out = (raw.withColumn("_obj", obj)
            .withColumn("device_id", _field(F.col("_obj"), "iedname"))

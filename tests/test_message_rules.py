@@ -22,6 +22,8 @@ def _parsed(spark, payload):
     (GOOD % ENTRY + GOOD % ENTRY, False),
     (GOOD % ENTRY + "," + GOOD % ENTRY, False),
     (GOOD % ENTRY + " rest}", False),
+    (GOOD % ENTRY + '] junk [{"b": 1}', False),
+    ((GOOD % ENTRY).replace('"7"', "01"), False),
     ((GOOD % ENTRY).replace('"', "'"), False),
     ("[" + GOOD % ENTRY + "]", False),
     ("{}", False), ("", False), (None, False),
@@ -30,6 +32,12 @@ def test_a_message_is_one_json_object(spark, payload, valid):
     assert _parsed(spark, payload)["is_valid"] is valid
 
 
+def test_numbers_stay_as_written(spark):
+    numbers = ["1.50", "1e3", "-0.0", "12345678901234567890", "7"]
+    entries = ", ".join(f'{{"VariableName": "a, 1: \\"2", "Value":{n}}}' for n in numbers)
+    assert [tuple(p) for p in _parsed(spark, GOOD % entries)["params"]] == [('a, 1: "2', n) for n in numbers]
+
+
 def test_an_odd_entry_leaves_the_others(spark):
     params = _parsed(spark, GOOD % f"{ENTRY}, 5, {ENTRY}")["params"]
     assert [tuple(p) for p in params] == [("P", "7"), (None, None), ("P", "7")]
