@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from switchyard.plans import streams, streams_sql
 from switchyard.session import scratch_path
 from switchyard.streaming import paths, tables
-from tests.conftest import ODD, SMALL, assert_same_rows, check_against_sql, duck, rows_of_spark
+from tests.conftest import SMALL, assert_same_rows, check_against_sql, duck, rows_of_spark
 
 JOBS = ("signal_store_compaction", "device_status_stream", "message_to_mv_run_ledger", "ats_event_log", "purchase_paths_stream")
 
