@@ -25,8 +25,8 @@ from switchyard.session import finished_shuffles_deleted, scratch_path
 WIDTH = 50
 PIECE = 16
 SYMBOL = 5  # bytes by which one refinement lengthens the common order; divides WIDTH
-SHARD_BYTES = 1 << 18
-GROUP_BYTES = 1 << 21
+SHARD_BYTES = 1 << 17
+GROUP_BYTES = 1 << 19  # the arrays for so many bytes fit a processor's cache
 BLOCK_BYTES = 1 << 20
 NO_ID = -(1 << 63)
 
@@ -149,16 +149,17 @@ def merged_order(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     cuts = ends[np.flatnonzero(np.diff(ends // SHARD_BYTES, prepend=0))]
     cuts = np.unique(np.concatenate([[0], cuts, [len(data)]]))
     rows = np.concatenate([a + _suffix_order(data[a:b], left[a:b]) for a, b in zip(cuts, cuts[1:])])
-    row_of = np.empty(len(data), np.int64)
-    row_of[rows] = np.arange(len(data))
+    kind = np.int32 if len(data) < 1 << 31 else np.int64
+    row_of = np.empty(len(data), kind)
+    row_of[rows] = np.arange(len(data), dtype=kind)
     # the transform: the symbol before each row's suffix, and the row of the suffix that begins with it
     has_symbol = (rows - SYMBOL) >= begin[rows]
     previous = np.maximum(rows - SYMBOL, 0)
-    symbols = _ranks(_words_at(data, ">")[previous] >> np.uint64(8 * (8 - SYMBOL)))
+    symbols = _ranks(_words_at(data, ">")[previous] >> np.uint64(8 * (8 - SYMBOL))).astype(kind)
     previous = row_of[previous]
-    merged, differs = np.arange(len(data)), np.zeros(len(data), bool)
+    merged, differs = np.arange(len(data), dtype=kind), np.zeros(len(data), bool)
     for _ in range(WIDTH // SYMBOL):
-        group = np.cumsum(differs)
+        group = np.cumsum(differs, dtype=kind)
         kept = has_symbol[merged]
         merged, group = merged[kept], group[kept]
         codes = symbols[merged]
