@@ -46,10 +46,11 @@ def read_topic_files(spark: SparkSession, path: str, files_per_batch: int | None
     return reader.parquet(path)
 
 
-def read_topic_kafka(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """Stream of topic rows from Kafka (needs the Kafka connector on the classpath)."""
+def read_topic_kafka(spark: SparkSession, servers: str, topic: str, start: str = "earliest") -> DataFrame:
+    """Stream of topic rows from Kafka (needs the Kafka connector on the classpath). A first run begins at
+    ``start``, with the messages that the topic holds already; later ones go on from their checkpoint."""
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-           .option("subscribe", topic).option("startingOffsets", "latest").load())
+           .option("subscribe", topic).option("startingOffsets", start).load())
     return raw.select(F.col("partition").alias("topic_partition"),
                       F.col("offset").alias("topic_offset"),
                       F.col("timestamp").alias("received_at"),
