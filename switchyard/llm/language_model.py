@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from switchyard.llm.tokens import Batch, count_keys, store_batches, with_counts
 from switchyard.llm.words import BLANK_SEPARATED, mix
+from switchyard.session import finished_shuffles_deleted
 
 END = 0x5BD1E995A5A5A5A5
 # Learning sees estimates in steps of a quarter of a power of two.
@@ -100,7 +101,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
         return pa.table({"bucket": found[:, 0], "pair": found[:, 1], "word": found[:, 2], "n": number})
 
     seen = with_counts(stored.where("not held_out"), answers, cells, "bucket long, pair long, word long, n long", 2)
-    grid = seen.groupBy("bucket", "pair", "word").agg(F.sum("n").cast("double")).collect()
+    with finished_shuffles_deleted(docs.sparkSession):  # scoring shuffles the batches once more
+        grid = seen.groupBy("bucket", "pair", "word").agg(F.sum("n").cast("double")).collect()
     grid = np.array([tuple(row) for row in grid], float).reshape(-1, 4)
     grid[:, 1:3] = np.where(grid[:, 1:3] > 0, 0, 2 ** (grid[:, 1:3] / _STEPS))
     weights = _learn(grid, even)
