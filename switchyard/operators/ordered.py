@@ -110,26 +110,25 @@ _WITHIN = {
 }
 
 
-def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-            specs: Sequence[tuple[str, str, Column]], descending: bool = False,
-            peers: bool = False, slicer=None) -> DataFrame:
-    """Running aggregates per key in ``order``, from the key's first row to the current one.
+Specs = Sequence[tuple[str, str, Column]]
 
-    ``specs`` holds ``(name, kind, column)`` with kind ``sum``, ``count``, ``min``, ``max`` or
-    ``last`` (the latest non-null value). With ``descending`` the run goes from the key's last
-    row backwards, which gives suffix aggregates. With ``peers`` rows tied on the first order
-    column are included, as in a RANGE frame; then ``order`` must hold that column only.
-    """
-    df = _with_slice(df, keys, order, slicer)
-    part = [*keys, SLICE]
+
+def running_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], specs: Specs,
+                   descending: bool = False, peers: bool = False) -> DataFrame:
+    """The part of :func:`running` that a slice gives alone: ``df``, which has its slice column,
+    with one more column ``_in_<name>`` for each spec."""
     sort = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
-    w = Window.partitionBy(*part).orderBy(*sort)
+    w = Window.partitionBy(*keys, SLICE).orderBy(*sort)
     w = (w.rangeBetween(Window.unboundedPreceding, Window.currentRow) if peers
          else w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = df
     for name, kind, col in specs:
-        out = out.withColumn(f"_in_{name}", _WITHIN[kind](col).over(w))
+        df = df.withColumn(f"_in_{name}", _WITHIN[kind](col).over(w))
+    return df
+
 
+def slice_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], specs: Specs,
+                 descending: bool = False) -> DataFrame:
+    """What a slice passes on to the following ones: one row per key and slice."""
     ordering = F.struct(*order)
     slice_aggs = []
     for name, kind, col in specs:
@@ -139,7 +138,12 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             slice_aggs.append(pick.alias(f"_tot_{name}"))
         else:
             slice_aggs.append(_WITHIN[kind](col).alias(f"_tot_{name}"))
-    totals = df.groupBy(*part).agg(*slice_aggs)
+    return df.groupBy(*keys, SLICE).agg(*slice_aggs)
+
+
+def running_across(rows: DataFrame, totals: DataFrame, keys: Sequence[str], specs: Specs,
+                   descending: bool = False) -> DataFrame:
+    """Whole running aggregates from the rows of :func:`running_within` and all :func:`slice_totals`."""
     slice_sort = F.col(SLICE).desc() if descending else F.col(SLICE).asc()
     wk = Window.partitionBy(*keys).orderBy(slice_sort).rowsBetween(Window.unboundedPreceding, -1)
     before = []
@@ -148,8 +152,7 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         agg = {"sum": F.sum(tot), "count": F.sum(tot), "min": F.min(tot), "max": F.max(tot),
                "last": F.last(tot, ignorenulls=True)}[kind]
         before.append(agg.over(wk).alias(f"_bf_{name}"))
-    totals = totals.select(*part, *before)
-    out = out.join(totals, part, "inner")
+    out = rows.join(totals.select(*keys, SLICE, *before), [*keys, SLICE], "inner")
     for name, kind, _ in specs:
         within, prior = F.col(f"_in_{name}"), F.col(f"_bf_{name}")
         value = {
@@ -161,3 +164,17 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         }[kind]
         out = out.withColumn(name, value).drop(f"_in_{name}", f"_bf_{name}")
     return out
+
+
+def running(df: DataFrame, keys: Sequence[str], order: Sequence[str], specs: Specs,
+            descending: bool = False, peers: bool = False, slicer=None) -> DataFrame:
+    """Running aggregates per key in ``order``, from the key's first row to the current one.
+
+    ``specs`` holds ``(name, kind, column)`` with kind ``sum``, ``count``, ``min``, ``max`` or
+    ``last`` (the latest non-null value). With ``descending`` the run goes from the key's last
+    row backwards, which gives suffix aggregates. With ``peers`` rows tied on the first order
+    column are included, as in a RANGE frame; then ``order`` must hold that column only.
+    """
+    df = _with_slice(df, keys, order, slicer)
+    return running_across(running_within(df, keys, order, specs, descending, peers),
+                          slice_totals(df, keys, order, specs, descending), keys, specs, descending)

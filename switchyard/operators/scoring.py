@@ -167,3 +167,50 @@ def _compose_slices(per_slice: DataFrame, keys: Sequence[str]) -> DataFrame:
                     F.least("_wf", "_later_min").cast("int").alias("worst_level"),
                     F.col("last.variable").alias("variable"), F.col("last.value").alias("value"),
                     F.col("last.event_time").alias("event_time"))
+
+
+def score_slices(signals: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """What the rows of each key and slice do to a live score, whatever came before them.
+
+    ``signals`` has its slice column, non-null levels and values, and no copies. ``after`` holds
+    the score's change ``s -> D + max(s, M)`` for each worst level 1 to 3 that may come in, and
+    ``alone`` that of a slice with the key's first raise. :func:`live_scores_of` joins slices, so
+    a slice that changes is the only one to work out anew."""
+    from switchyard.operators.ordered import SLICE
+
+    w = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    level, raised, ordering = F.col("level"), F.col("value") == 1, F.struct(*order)
+    rows = signals.withColumn("_c", F.sum(raised.cast("int")).over(w))
+    started = F.col("_c") >= 1
+    worst = {"alone": F.min(F.when(started, level)).over(w)}
+    worst |= {f"after{n}": F.least(F.lit(n), F.min(level).over(w)) for n in (1, 2, 3)}
+    rows = rows.select("*", *[h.alias(f"_h_{n}") for n, h in worst.items()])
+    # the first raise sets the score, so it is no step of a slice that has it
+    counts = {n: started & ~(raised & (F.col("_c") == 1)) if n == "alone" else F.lit(True) for n in worst}
+    rows = rows.select("*", *[
+        F.when(counts[n], F.when(raised, -_penalty(F.col(f"_h_{n}"))).otherwise(_penalty(F.col(f"_h_{n}"))))
+        .otherwise(0).alias(f"_d_{n}") for n in worst])
+    rows = rows.select("*", *[F.sum(f"_d_{n}").over(w).alias(f"_p_{n}") for n in worst])
+    last = F.struct(F.col("variable").alias("variable"), F.col("value").alias("value"),
+                    F.col(order[0]).alias("event_time"))
+    return rows.groupBy(*keys, SLICE).agg(
+        *[F.struct(F.sum(f"_d_{n}").alias("D"), F.max(F.when(counts[n], _floor(F.col(f"_h_{n}")) - F.col(f"_p_{n}")))
+                   .alias("M")).alias(n) for n in worst],
+        F.max_by(last, ordering).alias("last"), F.max(raised.cast("int")).alias("_has_raise"),
+        F.min_by(level, F.when(raised, ordering)).alias("_l0"), F.min("_h_alone").alias("_worst"),
+        F.min("level").alias("_min_level"))
+
+
+def live_scores_of(slices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The result of :func:`live_health_score` from all :func:`score_slices`."""
+    from switchyard.operators.ordered import SLICE
+
+    wk = Window.partitionBy(*keys)
+    s = slices.withColumn("_first", F.min(F.when(F.col("_has_raise") == 1, F.col(SLICE))).over(wk))
+    s = s.where(F.col(SLICE) >= F.col("_first")).withColumn("_is_first", F.col(SLICE) == F.col("_first"))
+    s = s.withColumn("_w_first", F.max(F.when(F.col("_is_first"), F.col("_worst"))).over(wk))
+    before = wk.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    s = s.withColumn("_w_in", F.least("_w_first", F.min(F.when(~F.col("_is_first"), F.col("_min_level"))).over(before)))
+    step = F.when(F.col("_is_first"), F.col("alone")).when(F.col("_w_in") == 1, F.col("after1")).when(
+        F.col("_w_in") == 2, F.col("after2")).otherwise(F.col("after3"))
+    return _compose_slices(s.withColumn("_step", step).select("*", "_step.D", "_step.M"), keys)

@@ -8,31 +8,68 @@ the only per-key collections are the output rows themselves (a segment, a list).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from switchyard.operators.ordered import SLICE, drop_copies, running
+from switchyard.operators.ordered import SLICE, Specs, drop_copies, running
 
 # Rows generated per task when one key expands into many output rows.
 EXPAND_CHUNK = 100_000
 
 
+class OrderedRule(NamedTuple):
+    """An operator over each key's rows in order: the rows it takes, the aggregates that run along
+    them, and what it makes of the rows with these. Rows equal in ``identity`` are copies."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    identity: Sequence[str]
+    takes: Column
+    specs: Specs
+    finish: Callable[[DataFrame], DataFrame]
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        rows = drop_copies(df.where(self.takes), self.keys, self.order, self.identity)
+        return self.finish(running(rows, self.keys, self.order, self.specs))
+
+
+def count_window_rule(keys: Sequence[str], order: Sequence[str], size: int, value: Column,
+                      identity: Sequence[str] = ("seq",)) -> OrderedRule:
+    """The rule of :func:`count_windows`."""
+
+    def finish(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("window_no", F.floor((F.col("_rn") - 1) / size).cast("long") + 1)
+        first = F.min_by(F.struct(*order), F.struct(*order))
+        g = rows.groupBy(*keys, "window_no").agg(F.count(F.lit(1)).alias("_k"),
+                                                 first.alias("_first"), value.alias("value"))
+        return g.where(F.col("_k") == size).select(
+            *keys, "window_no", *[F.col("_first")[c].alias(c) for c in order], "value")
+
+    return OrderedRule(keys, order, identity, F.lit(True), [("_rn", "count", F.lit(1))], finish)
+
+
 def count_windows(df: DataFrame, keys: Sequence[str], order: Sequence[str], size: int,
                   value: Column, identity: Sequence[str] = ("seq",)) -> DataFrame:
     """Number each key's rows 1, 2, ... in ``order`` and aggregate every full window of
     ``size`` consecutive rows (rows 1..size, size+1..2*size, ...). ``value`` is an aggregate
     expression over the window's rows; incomplete last windows emit nothing. Returns keys,
     ``window_no`` (1-based), the first row's order columns and ``value``."""
-    rows = drop_copies(df, keys, order, identity)
-    rows = running(rows, keys, order, [("_rn", "count", F.lit(1))])
-    rows = rows.withColumn("window_no", F.floor((F.col("_rn") - 1) / size).cast("long") + 1)
-    first = F.min_by(F.struct(*order), F.struct(*order))
-    g = rows.groupBy(*keys, "window_no").agg(F.count(F.lit(1)).alias("_k"),
-                                             first.alias("_first"), value.alias("value"))
-    return g.where(F.col("_k") == size).select(
-        *keys, "window_no", *[F.col("_first")[c].alias(c) for c in order], "value")
+    return count_window_rule(keys, order, size, value, identity).apply(df)
+
+
+def liveness_rule(keys: Sequence[str] = ("device_id",), bits: tuple[str, str] = ("LifeBit1", "LifeBit2"),
+                  order: Sequence[str] = ("event_time", "seq", "variable")) -> OrderedRule:
+    """The rule of :func:`merge_liveness`."""
+    specs = [(name, "last", F.when(F.col("variable") == bit, F.col("value"))) for name, bit in zip(("_b1", "_b2"), bits)]
+
+    def finish(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("_b1").isNotNull() & F.col("_b2").isNotNull()).select(
+            *keys, "event_time", "seq", F.col("_b1").bitwiseOR(F.col("_b2")).cast("int").alias("life_bit"))
+
+    return OrderedRule(keys, order, ("seq", "variable"), F.col("variable").isin(*bits) & F.col("value").isNotNull(), specs, finish)
 
 
 def merge_liveness(signals: DataFrame, keys: Sequence[str] = ("device_id",),
@@ -40,14 +77,33 @@ def merge_liveness(signals: DataFrame, keys: Sequence[str] = ("device_id",),
                    order: Sequence[str] = ("event_time", "seq", "variable")) -> DataFrame:
     """For every heartbeat row, once the key has seen both bits, the bitwise OR of the
     latest value of each bit (this row included)."""
-    first, second = bits
-    rows = signals.where(F.col("variable").isin(*bits) & F.col("value").isNotNull())
-    rows = drop_copies(rows, keys, order, ["seq", "variable"])
-    rows = running(rows, keys, order, [
-        ("_b1", "last", F.when(F.col("variable") == first, F.col("value"))),
-        ("_b2", "last", F.when(F.col("variable") == second, F.col("value")))])
-    return rows.where(F.col("_b1").isNotNull() & F.col("_b2").isNotNull()).select(
-        *keys, "event_time", "seq", F.col("_b1").bitwiseOR(F.col("_b2")).cast("int").alias("life_bit"))
+    return liveness_rule(keys, bits, order).apply(signals)
+
+
+def _up_to_last_marker(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    last = rows.where("value = 1").groupBy(*keys).agg(F.max(F.struct(*order)).alias("_last_marker"))
+    return rows.join(last, list(keys)).where(F.struct(*order) <= F.col("_last_marker")).drop("_last_marker")
+
+
+def segment_rule(keys: Sequence[str] = ("device_id",),
+                 order: Sequence[str] = ("event_time", "seq", "variable")) -> OrderedRule:
+    """The rule of :func:`marker_segments`."""
+    marker = F.col("value") == 1
+
+    def finish(rows: DataFrame) -> DataFrame:
+        rows = _up_to_last_marker(rows, keys, order).withColumn("_seg", F.col("_m") - marker.cast("int"))
+        item = F.struct(*[F.col(c) for c in order], F.col("variable").alias("_name"))
+        g = rows.groupBy(*keys, "_seg").agg(
+            F.max_by(F.struct(F.col("seq").alias("seq"), F.col("event_time").alias("t")),
+                     F.when(marker, F.struct(*order))).alias("_marker"),
+            F.count_if(~marker).alias("n"),
+            F.array_sort(F.collect_list(F.when(~marker, item))).alias("_items"))
+        g = g.where(F.col("_marker").isNotNull() & (F.col("n") >= 1))
+        return g.select(*keys, F.col("_marker.seq").alias("marker_seq"),
+                        F.col("_marker.t").alias("marker_time"), F.col("n").cast("int").alias("n"),
+                        F.array_join(F.transform("_items", lambda x: x["_name"]), " ").alias("items"))
+
+    return OrderedRule(keys, order, ("seq", "variable"), F.col("value").isNotNull(), [("_m", "sum", marker.cast("int"))], finish)
 
 
 def marker_segments(signals: DataFrame, keys: Sequence[str] = ("device_id",),
@@ -56,23 +112,7 @@ def marker_segments(signals: DataFrame, keys: Sequence[str] = ("device_id",),
     marker, ``n`` = the non-marker rows since the previous marker and ``items`` = their
     variable names in order, space-joined. Empty segments and the open tail emit nothing; rows
     after a key's last marker, all rows of a key without one, leave before anything is collected."""
-    rows = signals.where(F.col("value").isNotNull())
-    last = rows.where("value = 1").groupBy(*keys).agg(F.max(F.struct(*order)).alias("_last_marker"))
-    rows = rows.join(last, list(keys)).where(F.struct(*order) <= F.col("_last_marker")).drop("_last_marker")
-    rows = drop_copies(rows, keys, order, ["seq", "variable"])
-    marker = F.col("value") == 1
-    rows = running(rows, keys, order, [("_m", "sum", marker.cast("int"))])
-    rows = rows.withColumn("_seg", F.col("_m") - marker.cast("int"))
-    item = F.struct(*[F.col(c) for c in order], F.col("variable").alias("_name"))
-    g = rows.groupBy(*keys, "_seg").agg(
-        F.max_by(F.struct(F.col("seq").alias("seq"), F.col("event_time").alias("t")),
-                 F.when(marker, F.struct(*order))).alias("_marker"),
-        F.count_if(~marker).alias("n"),
-        F.array_sort(F.collect_list(F.when(~marker, item))).alias("_items"))
-    g = g.where(F.col("_marker").isNotNull() & (F.col("n") >= 1))
-    return g.select(*keys, F.col("_marker.seq").alias("marker_seq"),
-                    F.col("_marker.t").alias("marker_time"), F.col("n").cast("int").alias("n"),
-                    F.array_join(F.transform("_items", lambda x: x["_name"]), " ").alias("items"))
+    return segment_rule(keys, order).apply(signals)
 
 
 def newest_first_lists(df: DataFrame, keys: Sequence[str], order: Sequence[str],

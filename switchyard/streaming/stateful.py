@@ -1,13 +1,11 @@
-"""Stateful streaming operators kept in Spark's state store.
+"""Stateful streaming operators kept in Spark's state store, for results that need no order of event times.
 
-* :func:`live_scores` keeps each device's live health score and worst level across
-  micro-batches. Rows are folded in order of ``(event_time, seq, variable)`` with numpy (the
-  same closed form as the batch fold); a row that arrives late, but within the watermark's
-  delay, still takes its place. Rows behind it are counted in ``late_rows``.
 * :func:`running_word_counts` emits, for every word occurrence, the word's count so far.
+* :func:`count_changelog_stream` emits a running count per key as retract/add rows.
 * :func:`latest_rows` is the whole-row upsert: a streaming ``max_by`` aggregation.
 
-State holds a few numbers per key and the rows that wait for the watermark, never a key's history.
+State holds one count or row per key. Results that depend on the order of rows are kept in stored tables
+instead (:mod:`switchyard.streaming.tables`), where a row may come at any time.
 """
 
 from __future__ import annotations
@@ -20,59 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from switchyard.functions.catalogue import FLOOR, PENALTY
-from switchyard.streaming.held import fold_so_far, timed
-
-SCORE_OUTPUT = ("device_id string, score int, worst_level int, variable string, value int, "
-                "event_time timestamp, late_rows long")
-_PEN = np.array([0, PENALTY[1], PENALTY[2], PENALTY[3]])
-_FLOOR = np.array([0, FLOOR[1], FLOOR[2], FLOOR[3]])
-
-
-def fold_scores(levels: np.ndarray, raised: np.ndarray, score: int | None, worst: int | None):
-    """Fold rows (already ordered) into (score, worst) from an optional previous state.
-    Returns None while no raise has been seen."""
-    if score is None:
-        hits = np.flatnonzero(raised)
-        if hits.size == 0:
-            return None
-        first = hits[0]
-        worst = int(levels[first])
-        score = 100 - int(_PEN[worst])
-        levels, raised = levels[first + 1:], raised[first + 1:]
-    if levels.size == 0:
-        return score, worst
-    h = np.minimum.accumulate(np.minimum(levels, worst))
-    d = np.where(raised, -_PEN[h], _PEN[h])
-    p = np.cumsum(d)
-    best = max(score, int(np.max(_FLOOR[h] - p)))
-    return int(p[-1] + best), int(h[-1])
-
-
-def _fold_rows(rows: pd.DataFrame, before: tuple) -> tuple:
-    return fold_scores(rows["level"].to_numpy(dtype=int), (rows["value"] == 1).to_numpy(),
-                       *before) or (None, None)
-
-
-def _show_score(key: tuple, now: tuple, last: pd.Series, late: int):
-    score, worst = now
-    if score is None:
-        return None
-    return (key[0], score, worst, last["variable"], int(last["value"]), last["event_time"], late)
-
-
-def live_scores(signals: DataFrame, delay: str = "24 hours") -> DataFrame:
-    """Live health score per device over a stream of signal rows (``device_id, event_time,
-    seq, variable, value, level``); one updated row per device and micro-batch. Rows may
-    arrive up to ``delay`` behind the latest event."""
-    rows = signals.where(F.col("level").isNotNull() & F.col("value").isNotNull()).select(
-        "device_id", "event_time", "seq", "variable", F.col("value").cast("int").alias("value"),
-        F.col("level").cast("int").alias("level"))
-    return fold_so_far(timed(rows, "event_time", delay), ["device_id"], _fold_rows, _show_score,
-                       (None, None), "score long, worst int", SCORE_OUTPUT,
-                       ["event_time", "seq", "variable"], ["seq", "variable"])
-
-
 def _count_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
     (word,) = key
     k = sum(len(b) for b in batches)
@@ -87,6 +32,24 @@ def running_word_counts(words: DataFrame) -> DataFrame:
         _count_group, "word string, n long", "seen long", "append", GroupStateTimeout.NoTimeout)
 
 
+def _changelog_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
+    (user,) = key
+    k = sum(len(b) for b in batches)
+    seen = state.get[0] if state.exists else 0
+    state.update((seen + k,))
+    adds = np.arange(seen + 1, seen + k + 1, dtype=np.int64)
+    retracts = np.arange(max(seen, 1), seen + k, dtype=np.int64)
+    yield pd.DataFrame({"is_add": np.r_[np.ones(len(adds), bool), np.zeros(len(retracts), bool)],
+                        "user_id": user, "n": np.r_[adds, retracts]})
+
+
+def count_changelog_stream(actions: DataFrame, key: str = "user_id") -> DataFrame:
+    """Running count per key as retract/add rows, one pair per new row."""
+    return actions.select(key).groupBy(key).applyInPandasWithState(
+        _changelog_group, f"is_add boolean, {key} string, n long", "seen long", "append",
+        GroupStateTimeout.NoTimeout)
+
+
 def latest_rows(stream: DataFrame, keys: Sequence[str], order: Sequence[str],
                 columns: Sequence[str]) -> DataFrame:
     """Whole-row upsert per key on a stream: the row with the greatest ``order`` so far

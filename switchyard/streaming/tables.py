@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from switchyard.operators.latest import first_by
+from switchyard.operators.ledgers import fault_ledger, seed_fault_ledger
+from switchyard.operators.ordered import SLICE, running_across, running_within, slice_of, slice_totals
+from switchyard.operators.scoring import live_scores_of, score_slices
+from switchyard.operators.sequences import OrderedRule
 from switchyard.operators.widen import is_ats, is_mv, metric_value
 from switchyard.sources import messages
 from switchyard.sources.store import Store
@@ -242,3 +246,85 @@ def switch_log(spark: SparkSession, root: str, assets: Callable[[], DataFrame],
             F.max_by(F.col(t) + F.col(f"before_{t}"), "day").alias(t) for t in TOTALS])
 
     return update, read_log, read_totals
+
+
+def keep_by_date(spark: SparkSession, root: str, job: Callable[[DataFrame], DataFrame], once: Sequence[str] = ("seq",),
+                 column: str | Column = "event_time", result: str = "period", unit: str = "month"):
+    """Keep the result of a job whose rows each come from the rows of one ``unit`` alone, such as a monthly
+    ledger. ``result`` names the column with the date of a result row. Rows without a time are left out. Returns the handler of
+    micro-batches and the result's table."""
+    history = by_date(spark, f"{root}/rows", column, unit)
+    kept = Store(spark, f"{root}/result", F.substring(F.col(result).cast("string"), 1, {"day": 10, "month": 7}[unit]))
+
+    def handle(batch: DataFrame, number: int) -> None:
+        rows = batch.where(history.part.isNotNull())
+        history.append(rows, TOPIC, number, once=once)
+        touched = history.parts_of(rows)
+        kept.replace(job(history.read(touched)), touched, TOPIC, number)
+
+    return handle, kept
+
+
+def keep_fault_ledger(spark: SparkSession, root: str, devices: Callable[[], DataFrame], variable: str, first: str, last: str):
+    """Keep the monthly fault ledger of ``devices`` for the months ``first`` to ``last``, from the status signal
+    ``variable``. Returns the handler of micro-batches and a function that reads the ledger."""
+    def seed() -> DataFrame:
+        return seed_fault_ledger(devices().select("device_id"), first, last)
+
+    def settle(signals: DataFrame) -> DataFrame:
+        months = signals.select(F.date_format("event_time", "yyyy-MM").alias("period")).distinct()
+        return fault_ledger(signals, seed().join(months, "period", "left_semi"), variable)
+
+    handle, kept = keep_by_date(spark, root, settle)
+
+    def read() -> DataFrame:
+        settled = kept.read()
+        if settled is None:
+            return seed()
+        return settled.unionByName(seed().join(settled, ["device_id", "period"], "left_anti"))
+
+    return lambda batch, number: handle(batch.where(F.col("variable") == variable), number), read
+
+
+def keep_in_order(spark: SparkSession, root: str, rule: OrderedRule, unit: str = "day"):
+    """Keep the rows of ``rule`` in order although they come in any. A day's rows are stored with what runs
+    along them within that day, and each day with what it passes on, so a late row rewrites its own day only.
+    Returns the handler of micro-batches and a function that reads the result (None before the first batch)."""
+    history = by_date(spark, f"{root}/rows", rule.order[0], unit)
+    ordered, days = (by_date(spark, f"{root}/{n}", SLICE, unit) for n in ("ordered", "days"))
+
+    def handle(batch: DataFrame, number: int) -> None:
+        rows = batch.where(rule.takes & F.col(rule.order[0]).isNotNull())
+        history.append(rows, TOPIC, number, once=rule.identity)
+        touched = history.parts_of(rows)
+        found = history.read(touched).withColumn(SLICE, slice_of(F.col(rule.order[0])))
+        ordered.replace(running_within(found, rule.keys, rule.order, rule.specs), touched, TOPIC, number)
+        days.replace(slice_totals(found, rule.keys, rule.order, rule.specs), touched, TOPIC, number)
+
+    def read() -> DataFrame | None:
+        totals = days.read()
+        return None if totals is None else rule.finish(running_across(ordered.read(), totals, rule.keys, rule.specs))
+
+    return handle, read
+
+
+def keep_live_scores(spark: SparkSession, root: str, unit: str = "day"):
+    """Keep the live health score of every device from its catalogued signals (``device_id, event_time, seq,
+    variable, value, level``). Returns the handler of micro-batches and a function that reads the scores (None
+    before the first batch); it reads one row per device and day."""
+    order = ["event_time", "seq", "variable"]
+    history, days = by_date(spark, f"{root}/signals", unit=unit), by_date(spark, f"{root}/days", SLICE, unit)
+
+    def handle(batch: DataFrame, number: int) -> None:
+        rows = batch.where("level IS NOT NULL AND value IS NOT NULL AND event_time IS NOT NULL").select(
+            "device_id", *order, "value", "level")
+        history.append(rows, TOPIC, number, once=["seq", "variable"])
+        touched = history.parts_of(rows)
+        found = history.read(touched).withColumn(SLICE, slice_of(F.col("event_time")))
+        days.replace(score_slices(found, ["device_id"], order), touched, TOPIC, number)
+
+    def read() -> DataFrame | None:
+        slices = days.read()
+        return None if slices is None else live_scores_of(slices, ["device_id"])
+
+    return handle, read

@@ -8,11 +8,10 @@ import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-import pytest
 
 from switchyard.functions.metrics import MV_METRICS
 from switchyard.operators import scoring
-from switchyard.plans import ingest, state, text
+from switchyard.plans import ingest, text
 from switchyard.streaming import ingest as stream_ingest
 from switchyard.streaming import stateful
 from tests.conftest import SMALL, assert_same_rows
@@ -77,45 +76,6 @@ def test_ingest_stream_equals_batch_across_restart(spark):
     assert_same_rows([tuple(r) for r in cur.collect()], [tuple(r) for r in want.collect()])
 
 
-def _score_stream(spark, src, ckpt, sink):
-    schema = spark.read.parquet(os.path.join(SMALL, "signal_history.parquet")).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
-    q = (stateful.live_scores(stream).writeStream.outputMode("update")
-         .option("checkpointLocation", ckpt).trigger(availableNow=True)
-         .foreachBatch(lambda df, bid: sink.extend((bid, tuple(r)) for r in df.collect()))
-         .start())
-    q.awaitTermination()
-
-
-def test_live_scores_stream_equals_batch_fold(spark):
-    work = tempfile.mkdtemp(prefix="score-stream-")
-    src, ckpt = os.path.join(work, "src"), os.path.join(work, "ckpt")
-    os.makedirs(src)
-    table = pq.read_table(os.path.join(SMALL, "signal_history.parquet"))
-    _land(table, "event_time", src, 4, stop=3)
-    sink = []
-    _score_stream(spark, src, ckpt, sink)
-    _land(table, "event_time", src, 4, start=3)
-    _score_stream(spark, src, ckpt, sink)
-    final = {}
-    for bid, row in sorted(sink, key=lambda x: x[0]):
-        final[row[0]] = row
-    want = {r["device_id"]: r for r in state.live_health_score(spark, SMALL).collect()}
-    assert set(final) == set(want)
-    for device, row in final.items():
-        assert (row[1], row[2]) == (want[device]["score"], want[device]["worst_level"]), device
-
-
-@pytest.mark.parametrize("levels,raised,expected", [
-    ([3, 2, 3, 2, 1, 3, 3], [1, 1, 1, 1, 1, 0, 0], (110, 1)),
-    ([2, 1], [0, 1], (60, 1)),
-])
-def test_fold_scores_example(levels, raised, expected):
-    import numpy as np
-
-    assert stateful.fold_scores(np.array(levels), np.array(raised, dtype=bool), None, None) == expected
-
-
 def test_fold_matches_batch_operator_on_made_up_rows(spark):
     # made-up signal rows for the test: one device, the documented example sequence
     rows = [("d", i, lv, 1 if r else 0) for i, (lv, r) in

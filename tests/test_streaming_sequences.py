@@ -3,13 +3,9 @@
 import os
 import tempfile
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from switchyard.plans import clicks, state
-from switchyard.streaming import sequences as seqs
 from switchyard.streaming import stateful
 from tests.conftest import SMALL, assert_same_rows
 from tests.test_streaming import _land
@@ -25,70 +21,20 @@ def _run(spark, frame, mode="append"):
     return sink
 
 
-def _disordered(table, column, closing=None):
-    """``table`` with an order of arrival: rows come up to ten hours late, and every fifth one is
-    delivered again up to ten hours later. With ``closing``, made-up rows of another key (that
-    column's value) follow a year later and move the watermark past all others."""
-    hour = 3_600_000 if pa.types.is_integer(table[column].type) else 3_600_000_000
-    times = table[column].cast("int64").to_numpy()
-    if not pa.types.is_integer(table[column].type) and table[column].type.unit == "ns":
-        hour *= 1000
-    random = np.random.default_rng(7)
-    arrival = times + random.integers(0, 10 * hour, len(times))
-    again = table.take(np.arange(0, len(times), 5))
-    parts = [table.append_column("_arrival", pa.array(arrival)),
-             again.append_column("_arrival", pa.array(arrival[::5] + random.integers(0, 10 * hour, len(again))))]
-    if closing:
-        end = int(times.max()) + 366 * 24 * hour
-        at = table.column_names.index(column)
-        last = table.set_column(at, table.schema.field(at), pa.array(np.full(len(times), end)).cast(table[column].type))
-        at = table.column_names.index(closing)
-        last = last.set_column(at, table.schema.field(at), pa.array(["closing"] * len(times), table[closing].type))
-        parts.append(last.append_column("_arrival", pa.array(np.full(len(times), end))))
-    return pa.concat_tables(parts)
-
-
-def _stream(spark, table, column, parts=3, disorder=False, closing=None):
+def _stream(spark, table, column, parts=3):
     src = tempfile.mkdtemp(prefix="seq-src-")
-    rows = pq.read_table(os.path.join(SMALL, f"{table}.parquet"))
-    if disorder:
-        rows = _disordered(rows.filter(pc.is_valid(rows[column])), column, closing)
-    _land(rows, "_arrival" if disorder else column, src, parts)
+    _land(pq.read_table(os.path.join(SMALL, f"{table}.parquet")), column, src, parts)
     schema = spark.read.parquet(os.path.join(SMALL, f"{table}.parquet")).schema
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
 
 
-def test_purchase_paths_stream(spark):
-    configs = {r["channel"]: (r["past_purchases"], r["max_path_length"])
-               for r in clicks.latest_configs(spark.read.parquet(
-                   os.path.join(SMALL, "channel_configs.parquet"))).collect()}
-    got = [row for _, row in _run(spark, seqs.purchase_paths_stream(
-        _stream(spark, "user_actions", "event_time", 5, True, "user_id"), configs))]
-    want = [tuple(r) for r in clicks.purchase_paths(spark, SMALL).collect()]
-    assert_same_rows(got, want)
-
-
 def test_changelog_stream(spark):
-    got = [row for _, row in _run(spark, seqs.count_changelog_stream(
+    got = [row for _, row in _run(spark, stateful.count_changelog_stream(
         _stream(spark, "user_actions", "event_time")))]
     want = [tuple(r) for r in clicks.action_count_changelog(spark, SMALL).collect()]
     assert_same_rows(got, want)
 
 
-def test_count_window_stream(spark):
-    got = [row for _, row in _run(spark, seqs.count_window_sums(
-        _stream(spark, "mv_history", "event_time", 5, True, "device_id"), "active_power"))]
-    want = [tuple(r) for r in state.mv_power_count_window_sum(spark, SMALL).collect()]
-    assert_same_rows(got, want)
-
-
-def test_liveness_stream(spark):
-    got = [row for _, row in _run(spark, seqs.liveness_stream(
-        _stream(spark, "signal_history", "event_time", 5, True, "device_id")))]
-    want = [tuple(r) for r in state.liveness_merge(spark, SMALL).collect()]
-    assert_same_rows(got, want)
-
-
 def test_latest_readings_upsert_stream(spark):
     from switchyard.functions.metrics import MV_METRICS
 
@@ -120,11 +66,3 @@ def test_stream_sql_projection(spark):
     got = [row for _, row in _run(spark, frame)]
     want = [tuple(r) for r in clicks.purchase_actions_stream_sql(spark, SMALL).collect()]
     assert_same_rows(got, want)
-
-
-def test_live_scores_of_late_and_redelivered_signals(spark):
-    frame = stateful.live_scores(_stream(spark, "signal_history", "event_time", 5, True))
-    final = {row[0]: row[:3] for _, row in sorted(_run(spark, frame, "update"), key=lambda x: x[0])}
-    want = {r["device_id"]: (r["device_id"], r["score"], r["worst_level"])
-            for r in state.live_health_score(spark, SMALL).collect()}
-    assert final == want

@@ -23,14 +23,13 @@ def _table(spark, name):
     return spark.read.parquet(os.path.join(SMALL, f"{name}.parquet"))
 
 
-def _in_any_order(spark, name, handle, batches=3):
-    """Give the table's rows in random batches; the first comes again, as after a restart, and a third of
-    its rows once more with the last."""
-    rows = _table(spark, name)
+def in_any_order(rows, handle, batches=3, copies=True):
+    """Give the rows in random batches; the first comes again, as after a restart, and with ``copies`` a third
+    of its rows once more with the last."""
     dealt = rows.withColumn("_batch", F.pmod(F.xxhash64(*rows.columns), F.lit(batches))).persist()
     for number in [0, 0, *range(1, batches)]:
         rows = dealt.where(F.col("_batch") == number).drop("_batch")
-        if number == batches - 1:
+        if copies and number == batches - 1:
             rows = rows.unionByName(dealt.where(F.col("_batch") == 0).drop("_batch").where("pmod(xxhash64(*), 3) = 0"))
         handle(rows, number)
     dealt.unpersist()
@@ -50,7 +49,7 @@ def test_late_and_repeated_rows_change_nothing(spark, name):
     else:
         handle, read, published = paths.purchase_paths(spark, root, configs, unit="month")
     source = {"ats_event_log": "signal_history", "purchase_paths_stream": "user_actions"}.get(name, "device_messages")
-    _in_any_order(spark, source, handle)
+    in_any_order(_table(spark, source), handle)
     want = duck(SMALL).execute(getattr(streams_sql, f"{name.upper()}_SQL")).fetchall()
     assert_same_rows(rows_of_spark(read()), want)
     if name == "ats_event_log":
