@@ -2,24 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchyard.session import finished_shuffles_deleted, scratch_path
-
-
-def _stored(links: DataFrame, path: str) -> DataFrame:
-    """``links`` written to ``path`` and read from there."""
-    with finished_shuffles_deleted(links.sparkSession):
-        links.select("*").write.parquet(path)  # planned anew, under that setting
-    return links.sparkSession.read.schema(links.schema).parquet(path)
-
-
-def _delete(links: DataFrame, path: str) -> None:
-    folder = links.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(links.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
+from switchyard.session import cut_lineage
 
 
 def _least(links: DataFrame) -> DataFrame:
@@ -33,20 +19,17 @@ def components(links: DataFrame) -> DataFrame:
 
     Large-star and small-star steps alternate: links are hung on the least neighbour until every
     node hangs on its root. The number of links never grows, no node's links meet in one row, and
-    each round is stored in the shared folder in place of the one before. Links of a node to itself
-    and null nodes are ignored."""
+    each round is checkpointed. Links of a node to itself and null nodes are ignored."""
     links = links.select("a", "b").where("a <> b").distinct()
-    root, before = scratch_path(links.sparkSession, "components"), None
-    for number in count():
+    before = None
+    while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = (both.join(_least(both), "a").where(F.col("b") > F.col("a"))
                  .select(F.col("b").alias("a"), F.col("root").alias("b")).where("a <> b").distinct())
         low = _least(large)
         small = (large.join(low, "a").where(F.col("b") != F.col("root"))
                  .select(F.col("b").alias("a"), F.col("root").alias("b")))
-        links = _stored(small.union(low.select("a", F.col("root").alias("b"))).where("a <> b").distinct(), f"{root}/{number}")
-        if number:
-            _delete(links, f"{root}/{number - 1}")
+        links = cut_lineage(small.union(low.select("a", F.col("root").alias("b"))).where("a <> b").distinct())
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break
