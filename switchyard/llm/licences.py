@@ -33,7 +33,13 @@ _NAMES = {
     "CC0-1.0": ["CC0", "Creative Commons Zero", "Creative Commons CC0"],
     "Unlicense": ["Unlicense"],
     "Apache-2.0": ["Apache 2.0", "Apache-2.0", "Apache v2"],
+    "BSL-1.0": ["Boost Software License", "Boost License", "BSL-1.0"],
+    "Zlib": ["zlib License", "zlib/libpng License"],
 }
+# Names so short that only these words before or after them make a notice.
+_SHORT = ("MIT", "ISC", "BSD", "Apache", "Zlib")
+_AROUND = ("SPDX-License-Identifier: {}", "licensed under {}", "released under {}", "distributed under {}", "available under {}",
+           "is {} licensed", "The {0} License ({0})")
 _VERSIONED = {
     "Apache": (["2.0"], ["Apache License", "Apache Software License"]),
     "MPL": (["1.1", "2.0"], ["Mozilla Public License", "MPL"]),
@@ -41,6 +47,8 @@ _VERSIONED = {
     "GPL": (["2", "3"], ["GNU General Public License", "GNU General Public License (GPL)", "GNU GPL", "GPL"]),
     "LGPL": (["2", "2.1", "3"], ["GNU Lesser General Public License", "GNU Lesser General Public License (LGPL)",
                                  "GNU Library General Public License", "GNU LGPL", "LGPL"]),
+    "Artistic": (["1.0", "2.0"], ["Artistic License"]),
+    "EUPL": (["1.1", "1.2"], ["European Union Public Licence", "European Union Public License", "EUPL"]),
     "AGPL": (["3"], ["GNU Affero General Public License", "GNU Affero General Public License (AGPL)", "GNU AGPL", "AGPL"]),
 }
 _COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
@@ -65,6 +73,7 @@ _LONG = {
                 "*Mozilla Public License Version 2.0* 1. Definitions"],
     "CC0-1.0": ["has waived all copyright and related or neighboring rights to", "*CC0 1.0 Universal*",
                 "*creativecommons.org/publicdomain/zero/1.0*"],
+    "Artistic-2.0": ["*SPDX-License-Identifier: Artistic-2.0*"],
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
 }
 
@@ -77,6 +86,8 @@ def _usual_notices() -> dict[str, list[str]]:
 
     for licence, names in _NAMES.items():
         add(licence, names)
+    for name in _SHORT:
+        notices[name] += [f"*{words.format(name)}*" for words in _AROUND]
     for family, (versions, names) in _VERSIONED.items():
         add(family, names)
         for version in versions:

@@ -150,6 +150,20 @@ def test_licences_are_told_apart_by_version_and_variant(spark):
     assert [got[text] for text, in rows] == list(texts.values())
 
 
+def test_short_notices_and_rarer_licences(spark):
+    """Notices as they stand in source files and read-me texts, and texts that name no licence."""
+    wanted = {
+        "// SPDX-License-Identifier: MIT": ["MIT"], "Licensed under MIT.": ["MIT"], "The MIT License (MIT)": ["MIT"],
+        "This project is MIT licensed": ["MIT"], "SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
+        "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+        "This code is released under the zlib License": ["Zlib"], "SPDX-License-Identifier: Artistic-2.0": ["Artistic-2.0"],
+        "Licensed under the EUPL, version 1.2": ["EUPL-1.2"],
+        "She studied at MIT and worked under the artistic director": [], "published under MIT Press": []}
+    docs = spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")
+    found = {r["text"]: [x["licence"] for x in r["licences"]] for r in licences.find_licences(docs).collect()}
+    assert found == wanted
+
+
 def test_only_whole_conversations_are_rendered(spark):
     # made-up chat turns: 1 begins 2, 3 equals 2, 4 stands alone
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "yo <|im_end|>"), (3, 0, "user", "hi"),
