@@ -23,8 +23,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.window import Window
 
 from switchyard.llm.words import LETTERS_AND_DIGITS, split_words, text_blocks
+from switchyard.session import cut_lineage, small_arrow_batches
 
 BLOCK_BYTES = 1 << 22
+FILE_BLOCKS = 8  # Parquet's writer and reader hold up to a whole file's blocks in memory
 QUERY_TERMS = 100_000  # terms of the queries in one block
 INDEX = {"ids": "long", "lengths": "long", "terms": "long", "sizes": "long", "members": "int", "counts": "int"}
 NO_ID = np.iinfo(np.int64).min
@@ -62,7 +64,7 @@ def build_index(docs: DataFrame, path: str) -> None:
                 yield pa.RecordBatch.from_arrays(columns, list(INDEX))
 
     layout = ", ".join(f"{name} array<{kind}>" for name, kind in INDEX.items())
-    docs.select("doc_id", "text").mapInArrow(run, layout).write.parquet(path)
+    docs.select("doc_id", "text").mapInArrow(run, layout).write.option("maxRecordsPerFile", FILE_BLOCKS).parquet(path)
 
 
 def _query_terms(queries: DataFrame) -> DataFrame:
@@ -202,5 +204,6 @@ def search(spark: SparkSession, path: str, queries: DataFrame, k: int = 50) -> D
 
     ranked = index.crossJoin(blocks).mapInArrow(run, output)
     order = Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id")
-    return ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "item_id", "rank", "doc_id", "score")
+    with small_arrow_batches(spark):
+        return cut_lineage(ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+            "item_id", "rank", "doc_id", "score"))

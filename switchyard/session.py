@@ -55,16 +55,25 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 @contextmanager
-def finished_shuffles_deleted(spark: SparkSession) -> Iterator[None]:
-    """Within this block Spark deletes a job's shuffle files as soon as the job ends, instead of when
-    the driver collects garbage. For jobs whose result is stored and needs them no more."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting, "false")
-    spark.conf.set(setting, "true")
+def _setting(spark: SparkSession, name: str, value: str, default: str) -> Iterator[None]:
+    before = spark.conf.get(name, default)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        spark.conf.set(name, before)
+
+
+def finished_shuffles_deleted(spark: SparkSession):
+    """Within this block Spark deletes a job's shuffle files as soon as the job ends, instead of when
+    the driver collects garbage. For jobs whose result is stored and needs them no more."""
+    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true", "false")
+
+
+def small_arrow_batches(spark: SparkSession):
+    """Jobs run within this block pass rows to Python a few MB at a time. For rows that are large
+    themselves, of which both sides would hold many."""
+    return _setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m", "64m")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

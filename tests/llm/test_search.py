@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from switchyard.llm import search
 from switchyard.session import scratch_path
@@ -72,3 +73,20 @@ def test_stored_documents_and_empty_tables(spark):
     want = _expected([tuple(r) for r in docs.collect()], [(r.item_id, r.text) for r in items.collect()], 50)
     assert _search(spark, docs, items, 50) == want
     assert _search(spark, docs.limit(0), items, 50) == _search(spark, docs, items.limit(0), 50) == []
+
+
+def test_index_files_hold_few_blocks(spark):
+    docs = [(i, f"common word{i % 7} only{i}") for i in range(30)]
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 1)  # a block for each text
+    try:
+        path = scratch_path(spark, "index")
+        search.build_index(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1), path)
+    finally:
+        spark.conf.set(setting, before)
+    files = [r["count"] for r in spark.read.parquet(path).groupBy(F.input_file_name()).count().collect()]
+    assert sum(files) == len(docs) and max(files) <= search.FILE_BLOCKS
+    items = [("a", "common word3"), ("b", "only5")]
+    got = search.search(spark, path, spark.createDataFrame(items, "item_id string, text string"), 10)
+    assert sorted(tuple(r) for r in got.collect()) == _expected(docs, items, 10)
