@@ -126,8 +126,10 @@ def _suffix_order(data: np.ndarray, left: np.ndarray) -> np.ndarray:
     for step in (8, 16, 32):
         then = np.zeros(len(data), np.int64)
         then[:-step] = np.where(left[:-step] > step, rank[step:] + 1, 0)
-        rank = _ranks(rank * (len(data) + 2) + then)
-    return np.argsort(rank, kind="stable")
+        then += rank * (len(data) + 2)
+        if step < 32:
+            rank = _ranks(then)
+    return np.argsort(then)
 
 
 def _stable_order(codes: np.ndarray) -> np.ndarray:
@@ -138,9 +140,10 @@ def _stable_order(codes: np.ndarray) -> np.ndarray:
     return order
 
 
-def merged_order(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def merged_order(parts: list[bytes], repeated: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Start positions of all strings of ``WIDTH`` bytes inside one part, equal ones side by side, and for
-    each whether it differs from the one before. Positions count one more byte after each part."""
+    each whether it differs from the one before. Positions count one more byte after each part. With
+    ``repeated``, strings that occur once are left out, each as soon as it is the only one of its kind."""
     data = np.frombuffer(b"\0".join([*parts, b""]), np.uint8)
     lengths = np.fromiter(map(len, parts), np.int64, len(parts)) + 1
     ends = np.cumsum(lengths)
@@ -166,8 +169,10 @@ def merged_order(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         order = _stable_order(codes)
         codes, group = codes[order], group[order]
         merged = previous[merged[order]]
-        differs = np.ones(len(merged), bool)
-        differs[1:] = (codes[1:] != codes[:-1]) | (group[1:] != group[:-1])
+        differs = np.ones(len(merged) + 1, bool)
+        differs[1:-1] = (codes[1:] != codes[:-1]) | (group[1:] != group[:-1])
+        several = ~(differs[:-1] & differs[1:]) if repeated else slice(None)
+        merged, differs = merged[several], differs[:-1][several]
     return rows[merged], differs
 
 
@@ -175,7 +180,7 @@ def held_before(parts: list[bytes], at: np.ndarray) -> list[list[tuple[int, int]
     """For each part, the byte ranges covered by strings that a part of a smaller ``at`` holds too."""
     if not parts:
         return []
-    starts, differs = merged_order(parts)
+    starts, differs = merged_order(parts, repeated=True)
     lengths = np.fromiter(map(len, parts), np.int64, len(parts)) + 1
     owner = np.repeat(np.arange(len(parts)), lengths)[starts]
     first = np.flatnonzero(differs)
@@ -262,7 +267,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     keyed = texts.withColumn("text_key", F.xxhash64("text"))
     with finished_shuffles_deleted(spark):
         keyed.select("at", "text_key", "text").join(repeated, "at").mapInArrow(
-            _cut, "anchor long, segment binary, at long, text_key long, start long").write.parquet(f"{path}/segments")
+            _cut, "anchor long, segment binary, at long, text_key long, start long").write.parquet(
+                f"{path}/segments", compression="zstd")
     cut = spark.read.parquet(f"{path}/segments")
     distinct = cut.groupBy("anchor", "segment").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("times"))
     with finished_shuffles_deleted(spark):

@@ -45,6 +45,19 @@ def test_merged_order_joins_equal_strings(monkeypatch):
     assert differs.tolist() == [not k or strings[k] != strings[k - 1] for k in range(len(strings))]
 
 
+def test_merged_order_leaves_out_strings_found_once(monkeypatch):
+    monkeypatch.setattr(suffixes, "SHARD_BYTES", 300)
+    pick = random.Random(4)
+    shared = "".join(pick.choices("abc", k=70))
+    parts = [("".join(pick.choices("abc", k=n)) + shared[n:]).encode() for n in (0, 5, 11, 60)]
+    data = b"\0".join([*parts, b""])
+    every, _ = suffixes.merged_order(parts)
+    strings = [data[s:s + 50] for s in every]
+    starts, differs = suffixes.merged_order(parts, repeated=True)
+    assert sorted(starts) == sorted(s for s, x in zip(every, strings) if strings.count(x) > 1)
+    assert 0 < len(starts) < len(every) and differs.sum() == len({data[s:s + 50] for s in starts})
+
+
 def test_repeated_strings_are_removed(spark):
     # Made-up texts: shared passages with other edges, copies, periodic and odd ones, repeated and missing ids.
     pick = random.Random(5)
