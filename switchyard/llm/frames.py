@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from switchyard.llm.words import text_blocks
+from switchyard.llm.words import BLOCK_BYTES, text_blocks
 
 
 def text_key(text: Column) -> Column:
@@ -24,11 +24,12 @@ def without(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def add_block_columns(df: DataFrame, text: str, added: Sequence[T.StructField],
-                      compute: Callable[..., Sequence[pa.Array]], also: Sequence[str] = ()) -> DataFrame:
+                      compute: Callable[..., Sequence[pa.Array]], also: Sequence[str] = (),
+                      block_bytes: int = 4 * BLOCK_BYTES) -> DataFrame:
     """``df`` with the columns ``added``, which ``compute`` makes from blocks of column ``text``
     and of the columns ``also``.
 
-    Rows stay where they are (no shuffle). Blocks hold a few MB of text or one long text, so a
+    Rows stay where they are (no shuffle). Blocks hold ``block_bytes`` of text or one long text, so a
     task's memory does not follow the size of a partition. Columns of the same names are
     replaced."""
     read = {text.lower(), *(n.lower() for n in also)}
@@ -40,7 +41,7 @@ def add_block_columns(df: DataFrame, text: str, added: Sequence[T.StructField],
 
     def run(batches):
         for batch in batches:
-            for first, texts in text_blocks(batch.column(text)):
+            for first, texts in text_blocks(batch.column(text), block_bytes):
                 rows = batch.slice(first, len(texts))
                 made = compute(texts, *[rows.column(n) for n in also])
                 yield pa.RecordBatch.from_arrays([rows.column(n) for n in names] + list(made), every)

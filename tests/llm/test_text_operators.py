@@ -1,7 +1,9 @@
 """The text operators on small made-up rows, against plain Python and the tokenizers library."""
 
 import os
+import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -39,6 +41,25 @@ def test_tokens_equal_the_tokenizers_library_and_decode_back(odd, tokenizer_file
         assert decoded == library.decode(np.frombuffer(ids, "<u4").tolist(), skip_special_tokens=False)
 
 
+def test_encoding_many_different_words_keeps_little_in_memory(tokenizer_file):
+    library = Tokenizer.from_file(tokenizer_file)
+    with open(tokenizer_file, encoding="utf-8") as f:
+        vocabulary = bpe.Vocabulary(f.read())
+    pick = random.Random(5)
+    # made-up words, some of which no token ends, some longer than most
+    words = ["".join(pick.choices("abcdeinorstuxzAÉ😂'7!", k=pick.choice((3, 8, 12, 400)))) for _ in range(3_000)]
+    vocabulary.encode_words([b"first"])  # what every task needs, whatever its words
+    tracemalloc.start()
+    flat, bounds = vocabulary.encode_words([w.encode() for w in words])
+    for first in range(0, 40_000, 10_000):
+        vocabulary.encode_words([b"%x" % (k * 0x9E3779B97F) for k in range(first, first + 10_000)])
+    kept = tracemalloc.get_traced_memory()[0] - flat.nbytes - bounds.nbytes
+    tracemalloc.stop()
+    assert kept < 2_000_000
+    for k in range(0, len(words), 7):
+        assert flat[bounds[k]:bounds[k + 1]].tolist() == library.encode(words[k], add_special_tokens=False).ids
+
+
 def test_benchmark_windows_are_found_and_cut(spark, odd):
     items = spark.createDataFrame([(1, " ".join(WORDS[10:25])), (2, "a lone text"), (3, None), (1, " ".join(WORDS[10:25]))],
                                   "item_id long, text string")
