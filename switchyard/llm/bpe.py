@@ -30,6 +30,8 @@ KNOWN_PAIRS = 1 << 19
 WALKS = 1 << 16
 # Text, in bytes, that is encoded at once: each of its distinct words once.
 ENCODED_BYTES = 2 << 20
+# Token ids, in bytes, that are decoded at once; their text is about as long and needs far larger arrays.
+DECODED_BYTES = 1 << 19
 # Longer pieces are encoded one by one: the others would be done long before them.
 LONG_PIECE = 256
 # No piece holds white space, so it can mark a piece's end, a special token's begin and a word's end.
@@ -325,4 +327,5 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
         places = np.concatenate([[0], np.cumsum(lengths)])
         return [_binary(spellings.letters[_runs(starts, lengths)], places[of_text], pa.string())]
 
-    return add_block_columns(encoded, "ids", [T.StructField("decoded", T.StringType())], block)
+    return add_block_columns(encoded, "ids", [T.StructField("decoded", T.StringType())], block,
+                             block_bytes=DECODED_BYTES)
