@@ -256,6 +256,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     empty. Documents without an id come before all others; documents that share an id (or have none)
     remove nothing from each other. Other columns are ignored."""
     spark = docs.sparkSession
+    path = scratch_path(spark, "repeats")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` as a table; the shuffles behind them are gone before the next step begins."""
+        with finished_shuffles_deleted(spark):
+            rows.write.parquet(f"{path}/{name}", compression="zstd")
+        return spark.read.parquet(f"{path}/{name}")
+
     texts = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("at"), "text")
     seen = texts.select("at", "text").mapInArrow(_anchors_seen, "anchor long, at long, known boolean")
     # What a batch knows is dealt by document, the rest by anchor.
@@ -263,19 +271,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     repeated = (seen.withColumn("times", F.count(F.lit(1)).over(one_anchor))
                 .where(F.col("at").isNotNull() & (F.col("known") | (F.col("times") > 1)))
                 .groupBy("at").agg(F.collect_list("anchor").alias("anchors")))
-    path = scratch_path(spark, "repeats")
+    repeated = stored(repeated, "anchors")
     keyed = texts.withColumn("text_key", F.xxhash64("text"))
-    with finished_shuffles_deleted(spark):
-        keyed.select("at", "text_key", "text").join(repeated, "at").mapInArrow(
-            _cut, "anchor long, segment binary, at long, text_key long, start long").write.parquet(
-                f"{path}/segments", compression="zstd")
-    cut = spark.read.parquet(f"{path}/segments")
-    distinct = cut.groupBy("anchor", "segment").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("times"))
-    with finished_shuffles_deleted(spark):
-        (distinct.withColumn("name", F.xxhash64("segment")).repartition("anchor").sortWithinPartitions("anchor")
-         .mapInArrow(_merge_groups, "anchor long, name long, first long, times long, spans array<struct<a: long, b: long>>")
-         .where((F.size("spans") > 0) | (F.col("times") > 1)).drop("times").write.parquet(f"{path}/merged"))
-    merged = spark.read.parquet(f"{path}/merged")
+    cut = stored(keyed.select("at", "text_key", "text").join(repeated, "at").mapInArrow(
+        _cut, "anchor long, segment binary, at long, text_key long, start long"), "segments")
+    distinct = stored(cut.groupBy("anchor", "segment").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("times")),
+                      "distinct")
+    merged = stored(
+        distinct.withColumn("name", F.xxhash64("segment")).repartition("anchor").sortWithinPartitions("anchor")
+        .mapInArrow(_merge_groups, "anchor long, name long, first long, times long, spans array<struct<a: long, b: long>>")
+        .where((F.size("spans") > 0) | (F.col("times") > 1)).drop("times"), "merged")
     places = cut.select("anchor", F.xxhash64("segment").alias("name"), "at", "text_key", "start",
                         F.octet_length("segment").cast("long").alias("length"))
     whole = F.array(F.struct(F.lit(0).cast("long").alias("a"), F.col("length").alias("b")))
@@ -285,6 +290,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                                                             .otherwise(F.col("spans"))).alias("s"))
               .groupBy("at", "text_key").agg(F.collect_list(F.struct(
                   (F.col("start") + F.col("s.a")).alias("a"), (F.col("start") + F.col("s.b")).alias("b"))).alias("ranges")))
+    ranges = stored(ranges, "ranges")
     names = ["doc_id", "spans", "kept"]
     return keyed.join(ranges, ["at", "text_key"], "left").select("doc_id", "text", "ranges").mapInArrow(
         lambda batches: _without(batches, names), "doc_id long, spans array<struct<start: long, end: long>>, kept binary")

@@ -74,3 +74,12 @@ def test_repeated_strings_are_removed(spark):
 def test_stored_documents(spark):
     docs = spark.read.parquet(os.path.join(STORED, "documents.parquet")).select("doc_id", "text")
     assert _found(docs) == _expected([tuple(r) for r in docs.collect()])
+
+
+def test_the_shuffles_that_find_repeats_are_over_when_texts_are_read(spark):
+    rows = [(1, "a passage of made-up text that stands in both of the documents"), (2, None),
+            (3, "x a passage of made-up text that stands in both of the documents")]
+    found = suffixes.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1 and "Aggregate" not in plan
+    assert {r.doc_id: bytes(r.kept) for r in found.collect()} == {1: rows[0][1].encode(), 2: b"", 3: b"x "}
