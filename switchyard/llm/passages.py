@@ -2,8 +2,9 @@
 
 Texts are cut into overlapping *paragraphs* whose ends depend on the words around them only, not on
 line breaks or places: a repeated passage falls into the same paragraphs in every document. Any
-stretch of 50 words contains one. Paragraphs of different documents that share a band of MinHash
-values are compared exactly, and linked ones form classes, of which one copy stays.
+stretch of 50 words contains one. Paragraphs most of whose five-word runs occur in several documents
+are compared if they share one of their rarest runs, which all similar ones do, and linked ones form
+classes, of which one copy stays.
 """
 
 from __future__ import annotations
@@ -14,20 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.llm.components import components
-from switchyard.llm.similar import candidate_groups, compare_groups
-from switchyard.llm.tokens import Batch, count_keys, store_batches, with_counts
+from switchyard.llm.tokens import Batch, count_keys, pack, store_batches, with_counts
 from switchyard.llm.words import LETTERS_AND_DIGITS, mix
-from switchyard.session import cut_lineage
+from switchyard.session import finished_shuffles_deleted, scratch_path
 
 SHINGLE = 5
 # A paragraph runs from one break to the first that is LEAST words on; breaks are at most GAP apart.
 LEAST, GAP = 20, 12
-# Each band is one MinHash value with a paragraph's first two words (three bands) or last two (two
-# bands), which keeps overlapping neighbours apart. Of paragraphs of similarity 0.8 that begin alike
-# 99 % share a band, of those that end alike 96 %.
-BANDS = 5
-_FACTORS = mix(np.arange(101, 101 + BANDS, dtype=np.uint64)) | np.uint64(1)
-_FOUND = "_key binary, doc_id long, first_word long, n_words long, _prefixes array<long>, _set binary, _size long"
+# Runs are told apart by the upper 48 bits of their hashes.
+_NAME = np.uint64(0xFFFFFFFFFFFF0000)
+_COMMON = 0x7FFF  # runs in more texts than this are equally common
+_PLACES = "_key long, _key_2 long, doc_id long, first_word long, n_words long, batch long, _at long"
+_SETS = "node long, _runs array<long>, _bits long, _bits_2 long"
+_LISTED = "kind int, part int, batch long, counts binary, n_keys long, total long"
 
 
 def _reach(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -68,56 +68,107 @@ def paragraphs(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return text[inside], first[inside], end[inside]
 
 
-def _banded(batch: Batch):
-    """The batch's paragraphs and, one row for each, the keys of their bands."""
-    words = batch.words
-    text, first, end = paragraphs(words, batch.bounds)
-    shingles = _shingled(words)
-    keys = np.empty((len(first), BANDS), np.uint64)
-    width = LEAST - SHINGLE + 1
-    for band in range(BANDS if len(first) else 0):
-        least = _reach(shingles * _FACTORS[band], width, np.minimum)
-        # two stretches of the least width cover a paragraph
-        value = np.minimum(least[first], least[end - SHINGLE + 1 - width])
-        edge = first if band < 3 else end - 2
-        keys[:, band] = mix(mix(mix(value + np.uint64(band)) + words[edge]) + words[edge + 1])
-    return text, first, end, shingles, keys
-
-
-def _documents(text: np.ndarray, keys: np.ndarray):
-    """Distinct keys, in how many texts each is, and the place of every key among them."""
-    found, which = np.unique(keys.ravel(), return_inverse=True)
-    both = np.unique(which.ravel().astype(np.int64) * (int(text.max(initial=0)) + 1) + np.repeat(text, keys.shape[1]))
-    return found, np.bincount(both // (int(text.max(initial=0)) + 1), minlength=len(found)), which.reshape(keys.shape)
+def _runs(batch: Batch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The batch's distinct runs, ascending, and in how many of its texts each begins; for every run in
+    order of words its place among them, and whether a paragraph may hold it earlier too."""
+    runs = _shingled(batch.words) & _NAME
+    order = np.argsort(runs, kind="stable")
+    ordered = runs[order]
+    new = np.ones(len(runs), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    text = np.repeat(np.arange(len(batch.bounds) - 1), np.diff(batch.bounds))[order]
+    place = np.cumsum(new) - 1
+    texts = np.bincount(place[new | (np.diff(text, prepend=-1) != 0)], minlength=int(new.sum()))
+    which, again = np.empty(len(runs), np.int64), np.empty(len(runs), bool)
+    which[order] = place
+    again[order] = ~new & (np.diff(order, prepend=0) < LEAST + GAP)
+    return ordered[new], texts, which, again
 
 
 def _keys(batch: Batch) -> list[tuple[np.ndarray, np.ndarray]]:
-    text, _, _, _, keys = _banded(batch)
-    return [_documents(text, keys)[:2]]
-
-
-def _colliding(batch: Batch, counts: list[np.ndarray]) -> pa.Table:
-    """The paragraphs that share a band with another document; the first of equal ones brings its
-    shingles."""
-    text, first, end, shingles, keys = _banded(batch)
-    shared = (counts[0][_documents(text, keys)[2]] > 1).any(axis=1) if len(text) else np.zeros(0, bool)
-    text, first, end, keys = text[shared], first[shared], end[shared], keys[shared]
-    sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles * np.uint64(k)), dtype=np.uint64)]) for k in (1, 3)]
-    last = end - SHINGLE + 1
-    identity = np.column_stack([s[last] - s[first] for s in sums]) if len(first) else np.zeros((0, 2), np.uint64)
-    names = [row.tobytes() for row in identity]
-    seen, sets, prefixes = set(), [], []
-    for name, a, b, bands in zip(names, first.tolist(), last.tolist(), keys.view(np.int64).tolist()):
-        new = name not in seen
-        seen.add(name)
-        sets.append(np.unique(shingles[a:b]) if new else None)
-        prefixes.append(bands if new else None)
+    return [_runs(batch)[:2]]
+
+
+def _shared(threshold: float):
+    """The paragraphs that may repeat. One similar to another document's has ``threshold`` of its runs
+    there; one similar to such a paragraph still lacks at most twice as many."""
+
+    def use(batch: Batch, counts: list[np.ndarray]) -> pa.Table:
+        text, first, end = paragraphs(batch.words, batch.bounds)
+        _, _, which, again = _runs(batch)
+        lone = np.concatenate([[0], np.cumsum((counts[0][which] < 2) & ~again)])
+        last = end - SHINGLE + 1
+        at = np.flatnonzero(lone[last] - lone[first] <= 2 * (1 - threshold) * (last - first) + 1e-9)
+        text, first, end, last = text[at], first[at], end[at], last[at]
+        shingles = _shingled(batch.words)
+        sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles * np.uint64(k)), dtype=np.uint64)])
+                for k in (1, 3)]
+        return pa.table({
+            "_key": (sums[0][last] - sums[0][first]).view(np.int64),
+            "_key_2": (sums[1][last] - sums[1][first]).view(np.int64),
+            "doc_id": pa.array(batch.ids, pa.int64()).take(pa.array(text)),
+            "first_word": first - batch.bounds[text], "n_words": end - first,
+            "batch": np.full(len(at), batch.id), "_at": at})
+
+    return use
+
+
+def _listed(rows: pa.Table) -> pa.Table:
+    """The chosen paragraphs of one batch as two packed lists: their places and their nodes."""
+    return pa.table({
+        "kind": pa.array([1, 2], pa.int32()), "part": pa.array([0, 0], pa.int32()),
+        "batch": rows.column("batch").slice(0, 1).to_pylist() * 2,
+        "counts": pa.array([pack(rows.column(c).to_numpy()) for c in ("_at", "node")], pa.binary()),
+        "n_keys": pa.array([0, 0], pa.int64()), "total": pa.array([0, 0], pa.int64())})
+
+
+def _sets(batch: Batch, counts: list[np.ndarray]) -> pa.Table:
+    """The distinct runs of the chosen paragraphs, those in the fewest texts first, and 128 bits of
+    which each run sets one."""
+    in_texts, at, nodes = counts
+    _, first, end = paragraphs(batch.words, batch.bounds)
+    found, _, which, _ = _runs(batch)
+    ranked = (np.minimum(in_texts, _COMMON).astype(np.uint64) << np.uint64(48) | found >> np.uint64(16)).view(np.int64)
+    first, last = first[at], end[at] - SHINGLE + 1
+    none = np.iinfo(np.int64).max
+    slots = first[:, None] + np.arange(int((last - first).max(initial=0)))
+    runs = np.where(slots < last[:, None], ranked[which[np.minimum(slots, len(which) - 1)]] if len(at) else none, none)
+    runs.sort(axis=1)
+    kept = runs != none
+    kept[:, 1:] &= runs[:, 1:] != runs[:, :-1]
+    bit = np.where(kept, np.int64(1) << (runs & 63), 0)
+    upper = (runs & 64) > 0
     return pa.table({
-        "_key": pa.array(names, pa.binary()), "doc_id": pa.array([batch.ids[t] for t in text.tolist()], pa.int64()),
-        "first_word": pa.array(first - batch.bounds[text], pa.int64()), "n_words": pa.array(end - first, pa.int64()),
-        "_prefixes": pa.array(prefixes, pa.list_(pa.int64())),
-        "_set": pa.array([None if x is None else x.tobytes() for x in sets], pa.binary()),
-        "_size": pa.array([0 if x is None else len(x) for x in sets], pa.int64())})
+        "node": nodes, "_runs": pa.ListArray.from_arrays(
+            pa.array(np.concatenate([[0], np.cumsum(kept.sum(axis=1))]), pa.int32()), pa.array(runs[kept])),
+        "_bits": np.bitwise_or.reduce(np.where(upper, 0, bit), axis=1),
+        "_bits_2": np.bitwise_or.reduce(np.where(upper, bit, 0), axis=1)})
+
+
+def _near(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of nodes that may be similar, with all that are.
+
+    Two similar sets share one of the first runs of both, as the others are too few. The bits in
+    which two sets differ are at most as many as the runs in which they do."""
+    size = F.size("_runs")
+    begun = sets.select("node", size.alias("_size"), "_bits", "_bits_2", F.explode(F.slice(
+        "_runs", F.lit(1), (size - F.ceil(size * threshold - 1e-9) + 1).cast("int"))).alias("_run"))
+    a, b = begun.alias("a"), begun.alias("b")
+    apart = F.bit_count(F.col("a._bits").bitwiseXOR(F.col("b._bits"))) + F.bit_count(
+        F.col("a._bits_2").bitwiseXOR(F.col("b._bits_2")))
+    both = F.col("a._size") + F.col("b._size")
+    return a.join(b, (F.col("a._run") == F.col("b._run")) & (F.col("a.node") < F.col("b.node"))
+                  & (apart <= both * ((1 - threshold) / (1 + threshold)) + 1e-9)).select(
+        F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+
+
+def _links(near: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of ``near`` whose sets have a Jaccard similarity of ``threshold``."""
+    left = sets.select(F.col("node").alias("a"), F.col("_runs").alias("_left"))
+    right = sets.select(F.col("node").alias("b"), F.col("_runs").alias("_right"))
+    common = F.size(F.array_intersect("_left", "_right"))
+    return near.join(left, "a").join(right, "b").where(
+        common >= threshold * (F.size("_left") + F.size("_right") - common) - 1e-9).select("a", "b")
 
 
 def repeated_passages(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -129,21 +180,31 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     a Jaccard similarity of ``threshold`` of their five-word runs. Removing all ``removed`` stretches
     leaves every passage once. Texts of fewer than 20 words, empty and null ones have no paragraph.
     Rows of the same id are one document and do not repeat each other."""
+    spark = docs.sparkSession
+    path = scratch_path(spark, "passages")
+
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        with finished_shuffles_deleted(spark):
+            rows.write.parquet(f"{path}/{name}", compression="zstd")
+        return spark.read.parquet(f"{path}/{name}")
+
     stored = store_batches(docs.select("doc_id", "text", F.lit(False).alias("held_out")), LETTERS_AND_DIGITS)
-    found = cut_lineage(with_counts(stored, count_keys(stored, _keys), _colliding, _FOUND, 1))
-    # Candidate groups only say what to compare, so a 64-bit name will do for them.
-    contents = found.where("_set is not null").dropDuplicates(["_key"]).withColumn("_name", F.xxhash64("_key"))
-    groups = candidate_groups(contents.select(F.col("_name").alias("_key"), F.explode("_prefixes").alias("_prefix")))
-    members = contents.join(groups, contents["_name"] == groups["node"]).select("_key", "root", "_set", "_size")
-    linked = compare_groups(members, threshold)
-    roots = components(linked.select(F.col("_key").alias("a"), F.col("_root").alias("b")))
-    places = found.select("_key", "doc_id", "first_word", "n_words")
-    placed = places.join(roots, places["_key"] == roots["node"], "left").select(
-        F.coalesce("root", "_key").alias("_class"), "doc_id", "first_word", "n_words")
-    classes = placed.groupBy("_class").agg(F.min(F.struct("doc_id", "first_word")).alias("_first"),
-                                           F.max(F.struct("doc_id")).alias("_last"))
-    classes = classes.where(~F.col("_first.doc_id").eqNullSafe(F.col("_last.doc_id")))
-    return placed.join(classes, "_class").select(
-        "doc_id", "first_word", "n_words", F.col("_first.doc_id").alias("kept_doc_id"),
-        F.col("_first.first_word").alias("kept_first_word"),
-        (~F.col("doc_id").eqNullSafe(F.col("_first.doc_id"))).alias("removed"))
+    counts = count_keys(stored, _keys)
+    places = kept(with_counts(stored, counts, _shared(threshold), _PLACES, 1), "places")
+    # Equal paragraphs are one node; one of them brings its runs.
+    key = ["_key", "_key_2"]
+    nodes = kept(places.groupBy(*key).agg(
+        F.min(F.struct("doc_id", "first_word")).alias("_first"), F.max(F.struct("doc_id")).alias("_last"),
+        F.min(F.struct("batch", "_at")).alias("_chosen")).withColumn("node", F.monotonically_increasing_id()), "nodes")
+    chosen = nodes.select("_chosen.*", "node").groupBy("batch").applyInArrow(_listed, _LISTED)
+    sets = kept(with_counts(stored, counts.unionByName(chosen), _sets, _SETS, 3), "sets")
+    near = kept(_near(sets, threshold), "near")
+    roots = components(kept(_links(near, sets, threshold), "links")).withColumnRenamed("root", "_root")
+    classed = nodes.join(roots, "node", "left").withColumn("_class", F.coalesce("_root", "node"))
+    classes = classed.groupBy("_class").agg(F.min("_first").alias("_kept"), F.max("_last").alias("_end"))
+    classes = classes.where(~F.col("_kept.doc_id").eqNullSafe(F.col("_end.doc_id")))
+    repeated = kept(classed.select(*key, "_class").join(classes, "_class").select(*key, "_kept"), "repeated")
+    return places.join(repeated, key).select(
+        "doc_id", "first_word", "n_words", F.col("_kept.doc_id").alias("kept_doc_id"),
+        F.col("_kept.first_word").alias("kept_first_word"),
+        (~F.col("doc_id").eqNullSafe(F.col("_kept.doc_id"))).alias("removed"))
