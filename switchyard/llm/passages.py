@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.llm.components import components
-from switchyard.llm.tokens import Batch, count_keys, pack, store_batches, with_counts
+from switchyard.llm.tokens import Batch, ascending, count_keys, pack, store_batches, with_counts
 from switchyard.llm.words import LETTERS_AND_DIGITS, mix
 from switchyard.session import finished_shuffles_deleted, scratch_path
 
@@ -24,6 +24,7 @@ SHINGLE = 5
 LEAST, GAP = 20, 12
 # Runs are told apart by the upper 48 bits of their hashes.
 _NAME = np.uint64(0xFFFFFFFFFFFF0000)
+_CACHED = 1 << 15  # so many hashes at a time stay in a core's cache
 _COMMON = 0x7FFF  # runs in more texts than this are equally common
 _PLACES = "_key long, _key_2 long, doc_id long, first_word long, n_words long, batch long, _at long"
 _SETS = "node long, _runs array<long>, _bits long, _bits_2 long"
@@ -42,8 +43,11 @@ def _reach(values: np.ndarray, width: int, pick) -> np.ndarray:
 
 def _shingled(words: np.ndarray) -> np.ndarray:
     out = np.zeros(max(len(words) - SHINGLE + 1, 0), np.uint64)
-    for k in range(SHINGLE):
-        out = mix(out + words[k:len(out) + k])
+    for at in range(0, len(out), _CACHED):
+        some = out[at:at + _CACHED]
+        for k in range(SHINGLE):
+            some = mix(some + words[at + k:at + k + len(some)])
+        out[at:at + _CACHED] = some
     return out
 
 
@@ -68,25 +72,23 @@ def paragraphs(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return text[inside], first[inside], end[inside]
 
 
-def _runs(batch: Batch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The batch's distinct runs, ascending, and in how many of its texts each begins; for every run in
-    order of words its place among them, and whether a paragraph may hold it earlier too."""
-    runs = _shingled(batch.words) & _NAME
-    order = np.argsort(runs, kind="stable")
+def _runs(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct runs, ascending; the places of all runs in that order, and for each of these the
+    number of its run."""
+    runs = shingles & _NAME
+    order = ascending(runs)
     ordered = runs[order]
     new = np.ones(len(runs), bool)
     new[1:] = ordered[1:] != ordered[:-1]
-    text = np.repeat(np.arange(len(batch.bounds) - 1), np.diff(batch.bounds))[order]
-    place = np.cumsum(new) - 1
-    texts = np.bincount(place[new | (np.diff(text, prepend=-1) != 0)], minlength=int(new.sum()))
-    which, again = np.empty(len(runs), np.int64), np.empty(len(runs), bool)
-    which[order] = place
-    again[order] = ~new & (np.diff(order, prepend=0) < LEAST + GAP)
-    return ordered[new], texts, which, again
+    return ordered[new], order, np.cumsum(new) - 1
 
 
 def _keys(batch: Batch) -> list[tuple[np.ndarray, np.ndarray]]:
-    return [_runs(batch)[:2]]
+    """The batch's runs and in how many of its texts each begins."""
+    found, order, number = _runs(_shingled(batch.words))
+    text = np.repeat(np.arange(len(batch.bounds) - 1), np.diff(batch.bounds))[order]
+    first = (np.diff(number, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0)
+    return [(found, np.bincount(number[first], minlength=len(found)))]
 
 
 def _shared(threshold: float):
@@ -94,13 +96,18 @@ def _shared(threshold: float):
     there; one similar to such a paragraph still lacks at most twice as many."""
 
     def use(batch: Batch, counts: list[np.ndarray]) -> pa.Table:
-        text, first, end = paragraphs(batch.words, batch.bounds)
-        _, _, which, again = _runs(batch)
-        lone = np.concatenate([[0], np.cumsum((counts[0][which] < 2) & ~again)])
+        words = batch.words
+        text, first, end = paragraphs(words, batch.bounds)
+        shingles = _shingled(words)
+        _, order, number = _runs(shingles)
+        # a paragraph may hold the run earlier too
+        again = (np.diff(number, prepend=-1) == 0) & (np.diff(order, prepend=0) < LEAST + GAP)
+        alone = np.empty(len(order), bool)
+        alone[order] = (counts[0] < 2)[number] & ~again
+        lone = np.concatenate([[0], np.cumsum(alone)])
         last = end - SHINGLE + 1
         at = np.flatnonzero(lone[last] - lone[first] <= 2 * (1 - threshold) * (last - first) + 1e-9)
         text, first, end, last = text[at], first[at], end[at], last[at]
-        shingles = _shingled(batch.words)
         sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles * np.uint64(k)), dtype=np.uint64)])
                 for k in (1, 3)]
         return pa.table({
@@ -108,31 +115,32 @@ def _shared(threshold: float):
             "_key_2": (sums[1][last] - sums[1][first]).view(np.int64),
             "doc_id": pa.array(batch.ids, pa.int64()).take(pa.array(text)),
             "first_word": first - batch.bounds[text], "n_words": end - first,
-            "batch": np.full(len(at), batch.id), "_at": at})
+            "batch": np.full(len(at), batch.id), "_at": first})
 
     return use
 
 
 def _listed(rows: pa.Table) -> pa.Table:
-    """The chosen paragraphs of one batch as two packed lists: their places and their nodes."""
+    """The chosen paragraphs of one batch as packed lists: their places, lengths and nodes."""
     return pa.table({
-        "kind": pa.array([1, 2], pa.int32()), "part": pa.array([0, 0], pa.int32()),
-        "batch": rows.column("batch").slice(0, 1).to_pylist() * 2,
-        "counts": pa.array([pack(rows.column(c).to_numpy()) for c in ("_at", "node")], pa.binary()),
-        "n_keys": pa.array([0, 0], pa.int64()), "total": pa.array([0, 0], pa.int64())})
+        "kind": pa.array([1, 2, 3], pa.int32()), "part": pa.array([0] * 3, pa.int32()),
+        "batch": rows.column("batch").slice(0, 1).to_pylist() * 3,
+        "counts": pa.array([pack(rows.column(c).to_numpy()) for c in ("_at", "n_words", "node")], pa.binary()),
+        "n_keys": pa.array([0] * 3, pa.int64()), "total": pa.array([0] * 3, pa.int64())})
 
 
 def _sets(batch: Batch, counts: list[np.ndarray]) -> pa.Table:
     """The distinct runs of the chosen paragraphs, those in the fewest texts first, and 128 bits of
     which each run sets one."""
-    in_texts, at, nodes = counts
-    _, first, end = paragraphs(batch.words, batch.bounds)
-    found, _, which, _ = _runs(batch)
+    in_texts, first, n_words, nodes = counts
+    found, order, number = _runs(_shingled(batch.words))
     ranked = (np.minimum(in_texts, _COMMON).astype(np.uint64) << np.uint64(48) | found >> np.uint64(16)).view(np.int64)
-    first, last = first[at], end[at] - SHINGLE + 1
+    run = np.empty(len(order), np.int64)
+    run[order] = ranked[number]
+    last = first + n_words - SHINGLE + 1
     none = np.iinfo(np.int64).max
     slots = first[:, None] + np.arange(int((last - first).max(initial=0)))
-    runs = np.where(slots < last[:, None], ranked[which[np.minimum(slots, len(which) - 1)]] if len(at) else none, none)
+    runs = np.where(slots < last[:, None], run[np.minimum(slots, len(run) - 1)] if len(first) else none, none)
     runs.sort(axis=1)
     kept = runs != none
     kept[:, 1:] &= runs[:, 1:] != runs[:, :-1]
@@ -195,16 +203,16 @@ def repeated_passages(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     key = ["_key", "_key_2"]
     nodes = kept(places.groupBy(*key).agg(
         F.min(F.struct("doc_id", "first_word")).alias("_first"), F.max(F.struct("doc_id")).alias("_last"),
-        F.min(F.struct("batch", "_at")).alias("_chosen")).withColumn("node", F.monotonically_increasing_id()), "nodes")
+        F.min(F.struct("batch", "_at", "n_words")).alias("_chosen")).withColumn("node", F.monotonically_increasing_id()), "nodes")
     chosen = nodes.select("_chosen.*", "node").groupBy("batch").applyInArrow(_listed, _LISTED)
-    sets = kept(with_counts(stored, counts.unionByName(chosen), _sets, _SETS, 3), "sets")
+    sets = kept(with_counts(stored, counts.unionByName(chosen), _sets, _SETS, 4), "sets")
     near = kept(_near(sets, threshold), "near")
     roots = components(kept(_links(near, sets, threshold), "links")).withColumnRenamed("root", "_root")
-    classed = nodes.join(roots, "node", "left").withColumn("_class", F.coalesce("_root", "node"))
+    classed = nodes.join(roots.hint("shuffle_hash"), "node", "left").withColumn("_class", F.coalesce("_root", "node"))
     classes = classed.groupBy("_class").agg(F.min("_first").alias("_kept"), F.max("_last").alias("_end"))
     classes = classes.where(~F.col("_kept.doc_id").eqNullSafe(F.col("_end.doc_id")))
-    repeated = kept(classed.select(*key, "_class").join(classes, "_class").select(*key, "_kept"), "repeated")
-    return places.join(repeated, key).select(
+    repeated = kept(classed.select(*key, "_class").join(classes.hint("shuffle_hash"), "_class").select(*key, "_kept"), "repeated")
+    return places.join(repeated.hint("shuffle_hash"), key).select(
         "doc_id", "first_word", "n_words", F.col("_kept.doc_id").alias("kept_doc_id"),
         F.col("_kept.first_word").alias("kept_first_word"),
         (~F.col("doc_id").eqNullSafe(F.col("_kept.doc_id"))).alias("removed"))

@@ -133,7 +133,7 @@ def candidate_groups(prefixes: DataFrame) -> DataFrame:
     ``prefixes`` has ``_key`` and ``_prefix``."""
     shared = (prefixes.groupBy("_prefix").agg(F.min("_key").alias("b"), F.max("_key").alias("_last"))
               .where("b <> _last").select("_prefix", "b"))
-    return components(prefixes.join(shared, "_prefix").select(F.col("_key").alias("a"), "b"))
+    return components(prefixes.join(shared, "_prefix").select(F.col("_key").alias("a"), "b").where("a <> b").distinct())
 
 
 def compare_groups(members: DataFrame, threshold: float) -> DataFrame:

@@ -51,6 +51,35 @@ def unpack_sorted(packed: bytes) -> np.ndarray:
     return np.cumsum(unpack(packed), dtype=np.uint64)
 
 
+def ascending(values: np.ndarray) -> np.ndarray:
+    """The places of 64-bit hashes in ascending order, those of equal ones in order.
+
+    Plain numbers sort several times faster than places by their values, so each hash is sorted with
+    its place in its lower bits. Where hashes differ in the bits lost only, all are sorted by value."""
+    if not len(values):
+        return np.zeros(0, np.int64)
+    places, least = len(values).bit_length(), values.min()
+    lost = max(0, int(values.max() - least).bit_length() + places - 64)
+    joined = (values - least) >> np.uint64(lost) << np.uint64(places)
+    joined |= np.arange(len(values), dtype=np.uint64)
+    joined.sort()
+    joined &= np.uint64((1 << places) - 1)
+    order = joined.view(np.int64)
+    ordered = values[order]
+    return np.argsort(values, kind="stable") if (ordered[1:] < ordered[:-1]).any() else order
+
+
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit hashes among ``values``, ascending, and each value's place among them."""
+    order = ascending(values)
+    ordered = values[order]
+    new = np.ones(len(values), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    which = np.empty(len(values), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return ordered[new], which
+
+
 class Batch:
     """One stored batch: ``words`` are the hashes of all its words, text after text."""
 
@@ -79,7 +108,7 @@ def store_batches(docs: DataFrame, word_bytes: np.ndarray, last: int | None = No
             ids, counts, words = (sum((x[0] for x in waiting[held]), []), np.concatenate([x[1] for x in waiting[held]]),
                                   np.concatenate([x[2] for x in waiting[held]]))
             waiting[held] = []
-            vocabulary, codes = np.unique(words, return_inverse=True)
+            vocabulary, codes = numbered(words)
             made += 1
             return pa.RecordBatch.from_pylist([{
                 "batch": (task << 32) + made, "held_out": held, "ids": ids,
@@ -142,7 +171,7 @@ def count_keys(stored: DataFrame, keys: Keys) -> DataFrame:
     def add(key, rows):
         asked = [unpack_sorted(x) for x in rows.column("keys").to_pylist()]
         brought = np.concatenate([unpack(x) for x in rows.column("counts").to_pylist()]).astype(np.int64)
-        _, which = np.unique(np.concatenate(asked), return_inverse=True)
+        _, which = numbered(np.concatenate(asked))
         totals = np.bincount(which, brought).astype(np.int64)
         answers = np.split(totals[which], np.cumsum([len(x) for x in asked])[:-1])
         n = len(asked)
